@@ -40,14 +40,16 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
     """
     counts = _class_counts(scored, score, label)
     cum = cumulative_sums(counts, score, ["neg"], descending=True)
+    # Pairs won = P*N - sum(pos * negatives at or above) + half the ties.
+    sums = cum.agg(F.sum(F.col("pos") * F.col("cum_neg")).alias("s_above"),
+                   F.sum(F.col("pos") * F.col("neg")).alias("s_tied"))
+    above = sums.select("s_above").scalar()
+    tied = sums.select("s_tied").scalar()
     totals = scored.agg(F.count_if(F.col(label) == 1).alias("n_pos"),
                         F.count_if(F.col(label) == 0).alias("n_neg"))
-    n_neg = totals.select("n_neg").scalar()
-    pairs = cum.agg(F.sum(F.col("pos") * (n_neg - F.col("cum_neg") + 0.5 * F.col("neg")))
-                    .alias("_won"))
-    won = pairs.scalar()
-    return totals.select("n_pos", "n_neg", F.try_divide(
-        won, (F.col("n_pos") * F.col("n_neg")).cast("double")).alias("auc"))
+    pairs = (F.col("n_pos") * F.col("n_neg")).cast("double")
+    return totals.select("n_pos", "n_neg",
+                         F.try_divide(pairs - above + 0.5 * tied, pairs).alias("auc"))
 
 
 def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label",

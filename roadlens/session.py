@@ -8,6 +8,7 @@ that setting gets a private folder only when it runs in local mode.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 import tempfile
@@ -70,6 +71,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "roadlens", app, *parts])
 
 
+def artifact_dir(spark: SparkSession, source: str, *parts: str) -> str:
+    """A folder for artifacts derived from one data source (models, selections).
+
+    Unlike ``work_dir`` it is shared by later runs on the same source, so a
+    saved model can be loaded by a scoring run that did not train it.
+    """
+    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
+    return "/".join([shared_dir(spark), "roadlens", "artifacts", key, *parts])
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
