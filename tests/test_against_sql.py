@@ -18,6 +18,8 @@ from roadlens.plans import evaluation as ev
 from roadlens.plans import evaluation_sql as ev_sql
 from roadlens.plans import labels as lab
 from roadlens.plans import labels_sql as lab_sql
+from roadlens.plans import quality as qa
+from roadlens.plans import quality_sql as qa_sql
 from roadlens.plans import telemetry as tel
 from roadlens.plans import telemetry_sql as tel_sql
 
@@ -63,6 +65,9 @@ CASES = [
     (ev.confusion_matrix, ev_sql.CONFUSION_MATRIX_SQL),
     (ev.trim_outliers, ev_sql.TRIM_OUTLIERS_SQL),
     (ev.trimmed_histogram, ev_sql.TRIMMED_HISTOGRAM_SQL),
+    (qa.telemetry_ingest, qa_sql.TELEMETRY_INGEST_SQL),
+    (qa.late_readings, qa_sql.LATE_READINGS_SQL),
+    (qa.telemetry_quality_report, qa_sql.TELEMETRY_QUALITY_REPORT_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
