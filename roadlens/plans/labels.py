@@ -117,18 +117,22 @@ def label_ingest_job(spark: SparkSession, data_dir: str, split: str = "train",
                      out_dir: str | None = None) -> DataFrame:
     """Resolve a split's label feed and write the label table (overwrite).
 
-    Logs the row counts before and after removing repeats and the ids that
-    occur more than once.
+    Logs the row counts before and after removing repeats. The ids that occur
+    more than once are written in full as a table beside the labels
+    (``<split>_repeated``: id and number of reports), so the list stays
+    distributed however long it is; the log names that table and its size.
     """
     feed = label_feed(spark, data_dir, split)
     labels = resolve_first(feed, with_counts=False).select(TRIP, "label")
-    path = f"{out_dir or work_dir(spark, 'labels')}/{split}"
+    base = out_dir or work_dir(spark, "labels")
+    path = f"{base}/{split}"
     labels.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
-    repeated = normalized_feed(feed, keep_null_labels=True).groupBy(TRIP).count().where(
-        F.col("count") > 1)
-    log.info("label feed %s: %d rows read, %d trips kept, %d ids reported more than once",
-             split, feed.count(), written.count(), repeated.count())
-    for row in repeated.orderBy(TRIP).limit(100).collect():
-        log.info("repeated label id %s (%d reports)", row[TRIP], row["count"])
+    repeated = normalized_feed(feed, keep_null_labels=True).groupBy(TRIP).agg(
+        F.count(F.lit(1)).alias("n_reports")).where(F.col("n_reports") > 1)
+    repeated_path = f"{base}/{split}_repeated"
+    repeated.write.mode("overwrite").parquet(repeated_path)
+    log.info("label feed %s: %d rows read, %d trips kept; %d ids reported more than once "
+             "(listed in %s)", split, feed.count(), written.count(),
+             spark.read.parquet(repeated_path).count(), repeated_path)
     return written

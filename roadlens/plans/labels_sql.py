@@ -24,6 +24,9 @@ SELECT r.bookingID, r.label, c.n_reports FROM resolved r JOIN (
   SELECT bookingID, COUNT(*) AS n_reports FROM feed WHERE label IS NOT NULL GROUP BY bookingID
 ) c ON r.bookingID = c.bookingID"""
 
+LABEL_INGEST_JOB_SQL = "WITH" + FEED + """
+SELECT bookingID, label FROM resolved"""
+
 LABEL_CONSISTENT_SQL = "WITH" + FEED + """
 SELECT bookingID, MIN(label) AS label FROM feed WHERE label IS NOT NULL
 GROUP BY bookingID HAVING MIN(label) = MAX(label)"""

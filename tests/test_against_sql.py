@@ -51,6 +51,7 @@ CASES = [
     (tel.trip_feature_job, tel_sql.TRIP_FEATURE_JOB_SQL),
     (tel.trip_feature_job_corrected, tel_sql.TRIP_FEATURE_JOB_CORRECTED_SQL),
     (lab.label_first, lab_sql.LABEL_FIRST_SQL),
+    (lab.label_ingest_job, lab_sql.LABEL_INGEST_JOB_SQL),
     (lab.label_consistent, lab_sql.LABEL_CONSISTENT_SQL),
     (lab.duplicate_labels, lab_sql.DUPLICATE_LABELS_SQL),
     (lab.join_labels, lab_sql.JOIN_LABELS_SQL),
