@@ -2,11 +2,15 @@
 
 A trip's rows are ordered by second with NULL first, and "k rows before"
 counts rows, not seconds. All lags of one call share one window node.
+
+The earlier value comes from ``window_lag`` by default. A caller that has
+the earlier rows as columns already (the path for oversized trips joins them
+in by position) passes its own ``previous(column, k)``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,27 +20,36 @@ from roadlens.operators.windows import trip_order
 from roadlens.schema import ORDER, TRIP
 
 
+Previous = Callable[[str, int], Column]
+
+
+def window_lag(col: str, k: int) -> Column:
+    """The value of ``col`` k rows earlier in the trip (NULL before the start)."""
+    return F.lag(col, k).over(trip_order())
+
+
 def lag_change(col: str, k: int, source: str | None = None,
-               circular: bool = False) -> Column:
+               circular: bool = False, previous: Previous = window_lag) -> Column:
     """``|col - source k rows before|``, 0 when missing or NULL.
 
     ``source`` defaults to ``col``; naming another column compares with that
     column's earlier value. ``circular`` measures angles the short way round.
     """
-    diff = F.abs(F.col(col) - F.lag(source or col, k).over(trip_order()))
+    diff = F.abs(F.col(col) - previous(source or col, k))
     if circular:
         diff = circular_difference(diff)
     return F.coalesce(diff, F.lit(0.0))
 
 
-def elapsed(k: int, order: str = ORDER) -> Column:
+def elapsed(k: int, order: str = ORDER, previous: Previous = window_lag) -> Column:
     """``second - second k rows before``, 0 when missing or NULL."""
-    return F.coalesce(F.col(order) - F.lag(order, k).over(trip_order()), F.lit(0.0))
+    return F.coalesce(F.col(order) - previous(order, k), F.lit(0.0))
 
 
 def lag_changes(df: DataFrame, columns: Sequence[str], k: int = 5,
                 lag_of: Mapping[str, str] | None = None,
-                circular: Sequence[str] = (), suffix: str | None = None) -> DataFrame:
+                circular: Sequence[str] = (), suffix: str | None = None,
+                previous: Previous = window_lag) -> DataFrame:
     """Add ``<col>_sub_t<k>`` for each column and ``second_sub_t<k>``.
 
     ``lag_of`` maps a column to the column whose earlier value it is compared
@@ -44,8 +57,9 @@ def lag_changes(df: DataFrame, columns: Sequence[str], k: int = 5,
     """
     suffix = suffix or f"_sub_t{k}"
     lag_of = dict(lag_of or {})
-    new = {f"{c}{suffix}": lag_change(c, k, lag_of.get(c), c in circular) for c in columns}
-    new[f"{ORDER}{suffix}"] = elapsed(k)
+    new = {f"{c}{suffix}": lag_change(c, k, lag_of.get(c), c in circular, previous)
+           for c in columns}
+    new[f"{ORDER}{suffix}"] = elapsed(k, previous=previous)
     return df.withColumns(new)
 
 

@@ -61,13 +61,39 @@ def threshold_count_aggs(counted: Sequence[str], threshold_of: Mapping[str, str]
     return out
 
 
-def profile_aggs(compat: bool = True) -> list[Column]:
-    """The 32 per-trip profile aggregates over prepared per-second rows.
+# The profile's exact percentiles: output name -> (column, percentile).
+PROFILE_PERCENTILES = {
+    "speed_med": ("speed", 0.5), "speed_80perc": ("speed", 0.8),
+    "speed_90perc": ("speed", 0.9), "speed_max": ("speed", 0.99),
+    "speed_sub_t5_med": ("speed_rate", 0.5), "speed_sub_t5_80perc": ("speed_rate", 0.8),
+    "speed_sub_t5_90perc": ("speed_rate", 0.9), "speed_sub_t5_max": ("speed_rate", 0.99),
+    "disp_sub_t5_80perc": ("disp", 0.8), "disp_sub_t5_90perc": ("disp", 0.9),
+    "disp_sub_t5_max": ("disp", 0.99),
+    "gyrox_med": ("gyrox", 0.5), "gyroy_med": ("gyroy", 0.5), "gyroz_med": ("gyroz", 0.5),
+    "accx_max": ("accx", 0.99), "accy_max": ("accy", 0.99), "accz_max": ("accz", 0.99),
+    "accx_sub_t5_med": ("accx_rate", 0.5),
+}
+
+
+def percentile_aggs(specs: Mapping[str, tuple[str, float]]) -> list[Column]:
+    """Named exact percentiles, one aggregate buffer per column."""
+    by_column: dict[str, dict[str, float]] = {}
+    for name, (col, p) in specs.items():
+        by_column.setdefault(col, {})[name] = p
+    out = []
+    for col, probs in by_column.items():
+        out += quantile_columns(col, probs)
+    return out
+
+
+def profile_plain_aggs(compat: bool = True) -> list[Column]:
+    """The profile's aggregates other than percentiles (max, mean, spread, counts).
 
     Expects per-second rows with calibrated axes, ``<x>_sub_t5`` changes,
     ``speed_rate``, ``accx_rate`` and ``disp`` rates, and ``_thr`` thresholds
     of the counted changes. In compatibility mode speed changes are counted
-    against the accx threshold, as the feature file does.
+    against the accx threshold, as the feature file does. All of them merge
+    partial results, so a long trip is aggregated in many tasks.
     """
     counted = ["accx", "accy", "accz", "speed", "gyrox", "gyroy"]
     threshold_of = {"speed": "accx"} if compat else {}
@@ -78,19 +104,12 @@ def profile_aggs(compat: bool = True) -> list[Column]:
             F.stddev_samp("speed_rate").alias("speed_sub_t5_std"),
             F.avg("disp").alias("disp_sub_t5_avg"),
             F.stddev_samp("disp").alias("disp_sub_t5_std")]
-    aggs += quantile_columns("speed", {"speed_med": 0.5, "speed_80perc": 0.8,
-                                       "speed_90perc": 0.9, "speed_max": 0.99})
-    aggs += quantile_columns("speed_rate", {
-        "speed_sub_t5_med": 0.5, "speed_sub_t5_80perc": 0.8,
-        "speed_sub_t5_90perc": 0.9, "speed_sub_t5_max": 0.99})
-    aggs += quantile_columns("disp", {"disp_sub_t5_80perc": 0.8,
-                                      "disp_sub_t5_90perc": 0.9,
-                                      "disp_sub_t5_max": 0.99})
-    aggs += [F.percentile(g, 0.5).alias(f"{g}_med") for g in ("gyrox", "gyroy", "gyroz")]
-    aggs += [F.percentile(a, 0.99).alias(f"{a}_max") for a in ("accx", "accy", "accz")]
-    aggs += [F.percentile("accx_rate", 0.5).alias("accx_sub_t5_med")]
-    aggs += threshold_count_aggs(counted, threshold_of)
-    return aggs
+    return aggs + threshold_count_aggs(counted, threshold_of)
+
+
+def profile_aggs(compat: bool = True) -> list[Column]:
+    """The 32 per-trip profile aggregates over prepared per-second rows."""
+    return profile_plain_aggs(compat) + percentile_aggs(PROFILE_PERCENTILES)
 
 
 def threshold_signals(compat: bool = True) -> list[str]:

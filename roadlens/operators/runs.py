@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import sign_int
+from roadlens.operators.changes import Previous, window_lag
 from roadlens.operators.windows import trip_order, trip_so_far, whole_trip
 from roadlens.schema import RUN_SIGNALS
 
@@ -24,7 +25,8 @@ CHANGE_SIGNALS = ("accx", "accy", "accz", "gyrox", "gyroy", "gyroz")
 COMPAT_SIGN_SOURCE = {"accz": "accy"}
 
 
-def step_sign(col: str, compat: bool, source: str | None = None) -> Column:
+def step_sign(col: str, compat: bool, source: str | None = None,
+              previous: Previous = window_lag) -> Column:
     """Sign of the change of ``col`` against the previous row.
 
     Corrected form: ``sign(x - previous x)``, NULL on the first row or when
@@ -32,7 +34,7 @@ def step_sign(col: str, compat: bool, source: str | None = None) -> Column:
     (so the first row compares with 0), and change signals take the sign of
     the absolute difference, i.e. they mark change rather than rise.
     """
-    prev = F.lag(source or col, 1).over(trip_order())
+    prev = previous(source or col, 1)
     if not compat:
         return sign_int(F.col(col) - prev)
     diff = F.col(col) - F.coalesce(prev, F.lit(0.0))
@@ -41,27 +43,59 @@ def step_sign(col: str, compat: bool, source: str | None = None) -> Column:
 
 def with_step_signs(df: DataFrame, signals: Sequence[str] = RUN_SIGNALS,
                     compat: bool = False, with_seq: bool = True,
-                    sources: Mapping[str, str] | None = None) -> DataFrame:
+                    sources: Mapping[str, str] | None = None,
+                    previous: Previous = window_lag) -> DataFrame:
     """Add ``seq`` (position from 1) and ``sgn_<signal>`` for each signal."""
     if sources is None:
-        sources = COMPAT_SIGN_SOURCE if compat else {}
-    new = {f"sgn_{s}": step_sign(s, compat, sources.get(s)) for s in signals}
+        sources = sign_sources(compat)
+    new = {f"sgn_{s}": step_sign(s, compat, sources.get(s), previous) for s in signals}
     if with_seq:
         new = {"seq": F.row_number().over(trip_order()), **new}
     return df.withColumns(new)
 
 
+def sign_sources(compat: bool) -> dict[str, str]:
+    """Columns whose previous value a signal's sign compares with, when not its own."""
+    return dict(COMPAT_SIGN_SOURCE) if compat else {}
+
+
+def run_length(signal: str, last_break: Column) -> Column:
+    """Length of the rising stretch ending at this row, NULL if it does not rise."""
+    return F.when(F.col(f"sgn_{signal}").eqNullSafe(1),
+                  F.col("seq") - F.coalesce(last_break, F.lit(0)))
+
+
+def break_position(signal: str) -> Column:
+    """``seq`` on rows that do not rise (NULL sign included), else NULL."""
+    return F.when(~F.col(f"sgn_{signal}").eqNullSafe(1), F.col("seq"))
+
+
+def rank_in_sign(sign: Column, counts: Mapping[str, Column]) -> Column:
+    """Running count of rows with this row's sign, from running counts per sign."""
+    return (F.when(sign == -1, counts["-1"]).when(sign == 0, counts["0"])
+            .when(sign == 1, counts["1"]).otherwise(counts["null"]))
+
+
+def sign_indicators(sign: Column) -> dict[str, Column]:
+    """0/1 indicators of each sign value, NULL counted as its own value."""
+    return {"-1": F.when(sign == -1, 1).otherwise(0), "0": F.when(sign == 0, 1).otherwise(0),
+            "1": F.when(sign == 1, 1).otherwise(0),
+            "null": F.when(sign.isNull(), 1).otherwise(0)}
+
+
+def mixed_island(signal: str, rank: Column) -> Column:
+    """Island number of a rising row of ``signal``: ``seq`` minus the rank in sign."""
+    return F.when(F.col(f"sgn_{signal}").eqNullSafe(1), F.col("seq") - rank)
+
+
 def with_run_lengths(df: DataFrame, signals: Sequence[str]) -> DataFrame:
     """Add ``run_<signal>``: length of the rising stretch ending at this row.
 
     NULL on rows that do not rise; a NULL sign breaks a stretch.
     """
-    breaks = {f"_brk_{s}": F.max(F.when(~F.col(f"sgn_{s}").eqNullSafe(1), F.col("seq")))
-              .over(trip_so_far()) for s in signals}
+    breaks = {f"_brk_{s}": F.max(break_position(s)).over(trip_so_far()) for s in signals}
     out = df.withColumns(breaks)
-    runs = {f"run_{s}": F.when(F.col(f"sgn_{s}").eqNullSafe(1),
-                               F.col("seq") - F.coalesce(F.col(f"_brk_{s}"), F.lit(0)))
-            for s in signals}
+    runs = {f"run_{s}": run_length(s, F.col(f"_brk_{s}")) for s in signals}
     return out.withColumns(runs).drop(*breaks)
 
 
@@ -76,14 +110,11 @@ def with_mixed_islands(df: DataFrame, signal: str, partition_signal: str) -> Dat
     island number (``mode``), taken over the whole trip.
     """
     sgn = F.col(f"sgn_{partition_signal}")
-    running = {f"_cnt_{v}": F.sum(F.when(sgn == v, 1).otherwise(0)).over(trip_so_far())
-               for v in (-1, 0, 1)}
-    running["_cnt_null"] = F.sum(F.when(sgn.isNull(), 1).otherwise(0)).over(trip_so_far())
+    running = {f"_cnt_{v}": F.sum(ind).over(trip_so_far())
+               for v, ind in sign_indicators(sgn).items()}
     out = df.withColumns(running)
-    rank_in_sign = (F.when(sgn == -1, F.col("_cnt_-1")).when(sgn == 0, F.col("_cnt_0"))
-                    .when(sgn == 1, F.col("_cnt_1")).otherwise(F.col("_cnt_null")))
-    island = F.when(F.col(f"sgn_{signal}").eqNullSafe(1), F.col("seq") - rank_in_sign)
-    out = out.withColumn(f"island_{signal}", island).drop(*running)
+    rank = rank_in_sign(sgn, {v: F.col(f"_cnt_{v}") for v in sign_indicators(sgn)})
+    out = out.withColumn(f"island_{signal}", mixed_island(signal, rank)).drop(*running)
     return out.withColumn(f"island_mode_{signal}",
                           F.mode(f"island_{signal}").over(whole_trip()))
 
@@ -103,6 +134,12 @@ def longest_run_aggs(signals: Sequence[str], compat: bool,
             longest[s] = F.sum(F.when(hit, F.lit(1)).cast("long"))
         else:
             longest[s] = F.max(F.col(f"run_{s}")).cast("long")
+    return finish_runs(longest, signals, compat)
+
+
+def finish_runs(longest: Mapping[str, Column], signals: Sequence[str],
+                compat: bool) -> list[Column]:
+    """Named run columns from each signal's longest run (NULL when it never rises)."""
     out = []
     for s in signals:
         value = longest[s]

@@ -28,6 +28,11 @@ def clip_speed(readings: DataFrame, low: float = SPEED_LOW, high: float = SPEED_
                     clip(column, low, high).alias(f"{column}_clipped")))
 
 
+# Calibration gate: seconds at or below the trip's 3rd percentile of speed.
+CALIBRATION_GATE = "speed"
+CALIBRATION_P = 0.03
+
+
 def per_second_series(readings: DataFrame, measures: Sequence[str] = SERIES_MEASURES,
                       low: float = SPEED_LOW, high: float = SPEED_HIGH,
                       count_col: str | None = "n") -> DataFrame:
@@ -50,8 +55,9 @@ def trip_percentile(series: DataFrame, column: str, p: float, name: str) -> Data
     return series.groupBy(TRIP).agg(F.percentile(column, p).alias(name))
 
 
-def calibrate(series: DataFrame, axes: Sequence[str] = ACC_AXES, gate: str = "speed",
-              p: float = 0.03, keep_offsets: bool = False) -> DataFrame:
+def calibrate(series: DataFrame, axes: Sequence[str] = ACC_AXES,
+              gate: str = CALIBRATION_GATE, p: float = CALIBRATION_P,
+              keep_offsets: bool = False) -> DataFrame:
     """Subtract from each axis its trip mean over near-standstill seconds.
 
     Gate rows are those with ``gate <= percentile(gate, p)`` of their trip.

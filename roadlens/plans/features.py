@@ -1,10 +1,16 @@
 """The trip feature job: raw readings to one row of 43 features per trip.
 
-The whole job is one logical plan. Readings are averaged per (trip, second)
-with a partial aggregate; the per-second rows are then shuffled once by trip
-and sorted once by second, and every later step (calibration, lags, rates,
-thresholds, signs, runs) is a window node over that order. One hash
-aggregate produces the profile and the run lengths together.
+Readings are averaged per (trip, second) with a partial aggregate. For
+ordinary trips the per-second rows are then shuffled once by trip and sorted
+once by second, and every later step (calibration, lags, rates, thresholds,
+signs, runs) is a window node over that order. One hash aggregate produces
+the profile and the run lengths together.
+
+Trips with more readings than one task should hold (``hot_rows``) take the
+distributed path of ``roadlens.operators.hot``. Rows are numbered by range
+partitioning, lags are joined in by position, running values carry over
+between chunks, and exact percentiles are picked by rank. The column rules
+are the same functions as in the window path, so both give equal rows.
 
 ``compat=True`` reproduces the feature file exactly, including its quirks:
 accz changes are taken against the earlier accy, speed changes are counted
@@ -17,31 +23,119 @@ all of them and also measures bearing changes the short way round.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadlens.operators.changes import lag_changes, with_rates
-from roadlens.operators.profile import profile_aggs, threshold_signals, with_thresholds
-from roadlens.operators.runs import longest_run_aggs, prepare_runs
-from roadlens.operators.series import calibrated_series
-from roadlens.schema import FEATURE_COLUMNS, RUN_SIGNALS, TRIP
+from roadlens.operators.hot import (
+    BROADCAST_KEYS, HOT_ROWS, group_percentiles, joined_lag, lag_join, running, split_hot,
+    with_positions,
+)
+from roadlens.operators.profile import (
+    PROFILE_PERCENTILES, profile_aggs, profile_plain_aggs, threshold_signals, with_thresholds,
+)
+from roadlens.operators.runs import (
+    break_position, finish_runs, longest_run_aggs, mixed_island, prepare_runs, rank_in_sign,
+    run_length, sign_indicators, sign_sources, with_step_signs,
+)
+from roadlens.operators.series import (
+    CALIBRATION_GATE, CALIBRATION_P, calibrated_series, per_second_series, with_norms,
+)
+from roadlens.schema import ACC_AXES, FEATURE_COLUMNS, ORDER, RUN_SIGNALS, TRIP
 
 LAGGED = ["speed", "bearing", "accx", "accy", "accz", "gyrox", "gyroy", "gyroz"]
+RATED = ["speed", "accx", "bearing"]
+RATE_NAMES = {"bearing": "disp"}
+THRESHOLD_P = 0.7
+
+
+def _lag_options(compat: bool) -> dict:
+    return {"lag_of": {"accz": "accy"} if compat else None,
+            "circular": () if compat else ("bearing",)}
 
 
 def step_frame(readings: DataFrame, compat: bool = True) -> DataFrame:
     """Calibrated per-second rows with 5-row changes, rates and thresholds."""
     series = calibrated_series(readings)
-    lagged = lag_changes(series, LAGGED, k=5,
-                         lag_of={"accz": "accy"} if compat else None,
-                         circular=() if compat else ("bearing",))
-    rated = with_rates(lagged, ["speed", "accx", "bearing"],
-                       names={"bearing": "disp"})
+    lagged = lag_changes(series, LAGGED, k=5, **_lag_options(compat))
+    rated = with_rates(lagged, RATED, names=RATE_NAMES)
     subs = [f"{s}_sub_t5" for s in threshold_signals(compat)]
-    return with_thresholds(rated, subs)
+    return with_thresholds(rated, subs, p=THRESHOLD_P)
 
 
-def trip_features(readings: DataFrame, compat: bool = True) -> DataFrame:
-    """One row per trip with the 43 feature-file columns, in file order."""
+def windowed_trip_features(readings: DataFrame, compat: bool = True) -> DataFrame:
+    """The 43 columns through trip windows (each trip's rows in one task)."""
     steps = prepare_runs(step_frame(readings, compat), RUN_SIGNALS, compat)
     mixed = ("accz",) if compat else ()
     aggs = profile_aggs(compat) + longest_run_aggs(RUN_SIGNALS, compat, mixed)
     return steps.groupBy(TRIP).agg(*aggs).select(*FEATURE_COLUMNS)
+
+
+def distributed_trip_features(readings: DataFrame, compat: bool = True,
+                              small: bool = True) -> DataFrame:
+    """The 43 columns without grouping any trip's rows in one task.
+
+    ``small`` says the trips are few enough (at most ``BROADCAST_KEYS``) for
+    their per-trip tables to be broadcast to the rows.
+    """
+    def per_trip(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if small else table
+
+    series = with_positions(per_second_series(readings, count_col=None), [TRIP], [ORDER], "seq")
+    gate = group_percentiles(series, {"_gate_limit": (CALIBRATION_GATE, CALIBRATION_P)})
+    gated = series.join(per_trip(gate), TRIP, "left")
+    is_gate = F.col(CALIBRATION_GATE) <= F.col("_gate_limit")
+    offsets = gated.groupBy(TRIP).agg(*[F.avg(F.when(is_gate, F.col(a))).alias(f"_{a}_offset")
+                                        for a in ACC_AXES])
+    cal = gated.join(per_trip(offsets), TRIP, "left")
+    cal = cal.withColumns({a: F.col(a) - F.col(f"_{a}_offset") for a in ACC_AXES})
+    cal = with_norms(cal.drop("_gate_limit", *[f"_{a}_offset" for a in ACC_AXES]))
+
+    options = _lag_options(compat)
+    sources5 = [*LAGGED, *(options["lag_of"] or {}).values(), ORDER]
+    steps = lag_join(cal, sources5, 5)
+    steps = lag_changes(steps, LAGGED, k=5, previous=joined_lag, **options)
+    steps = with_rates(steps, RATED, names=RATE_NAMES)
+    sources1 = [sign_sources(compat).get(s, s) for s in RUN_SIGNALS]
+    steps = lag_join(steps, sources1, 1, source=cal)
+    steps = with_step_signs(steps, RUN_SIGNALS, compat, with_seq=False, previous=joined_lag)
+
+    plain = [s for s in RUN_SIGNALS if not (compat and s == "accz")]
+    values = {f"_brk_{s}": ("max", break_position(s)) for s in plain}
+    accy_sign = F.col("sgn_accy")
+    if compat:
+        values |= {f"_cnt_{v}": ("sum", ind) for v, ind in sign_indicators(accy_sign).items()}
+    steps = running(steps, values)
+    steps = steps.withColumns({f"run_{s}": run_length(s, F.col(f"_brk_{s}")) for s in plain})
+    if compat:
+        rank = rank_in_sign(accy_sign, {v: F.col(f"_cnt_{v}") for v in sign_indicators(accy_sign)})
+        steps = steps.withColumn("island_accz", mixed_island("accz", rank))
+
+    thresholds = {f"{s}_sub_t5_thr": (f"{s}_sub_t5", THRESHOLD_P) for s in threshold_signals(compat)}
+    pct = group_percentiles(steps, {**thresholds, **PROFILE_PERCENTILES})
+    with_thr = steps.join(per_trip(pct.select(TRIP, *thresholds)), TRIP, "left")
+    longest = [F.max(F.col(f"run_{s}")).cast("long").alias(f"_long_{s}") for s in plain]
+    trips = with_thr.groupBy(TRIP).agg(*profile_plain_aggs(compat), *longest)
+    trips = trips.join(pct.drop(*thresholds), TRIP, "left")
+    if compat:
+        islands = (steps.where(F.col("island_accz").isNotNull())
+                   .groupBy(TRIP, "island_accz").agg(F.count(F.lit(1)).alias("_n"))
+                   .groupBy(TRIP).agg(F.max("_n").cast("long").alias("_long_accz")))
+        trips = trips.join(islands, TRIP, "left")
+    runs = finish_runs({s: F.col(f"_long_{s}") for s in RUN_SIGNALS}, RUN_SIGNALS, compat)
+    features = trips.select(*[c for c in trips.columns if not c.startswith("_long_")], *runs)
+    return features.select(*FEATURE_COLUMNS)
+
+
+def trip_features(readings: DataFrame, compat: bool = True,
+                  hot_rows: int = HOT_ROWS) -> DataFrame:
+    """One row per trip with the 43 feature-file columns, in file order.
+
+    Trips with more than ``hot_rows`` readings take the distributed path;
+    the results are the same either way.
+    """
+    ordinary, oversized, n_hot = split_hot(readings, hot_rows)
+    features = windowed_trip_features(ordinary, compat)
+    if oversized is None:
+        return features
+    hot = distributed_trip_features(oversized, compat, small=n_hot <= BROADCAST_KEYS)
+    return features.unionByName(hot)
