@@ -62,7 +62,7 @@ def speed_profile_upsert(spark: SparkSession, data_dir: str, state_dir: str | No
     state rows, and upserts them: the new version is the previous one without
     those trips plus their new rows.
     """
-    state_dir = state_dir or work_dir(spark, "speed_profile")
+    state_dir = state_dir or work_dir(spark, "speed_profile", source=data_dir)
     rows = readings(spark, data_dir, keep_times=True).where(F.col(TRIP).isNotNull())
     rows = rows.withColumn("batch", utc_date("recv_ts").cast("string"))
     batches = [r["batch"] for r in rows.select("batch").distinct().orderBy("batch").collect()]
@@ -114,7 +114,7 @@ def label_table_merge(spark: SparkSession, data_dir: str, split: str = "train",
     the file; an id already present keeps its label. Merged files are logged,
     so a restart skips them and merging a file twice changes nothing.
     """
-    state_dir = state_dir or work_dir(spark, "label_table", split)
+    state_dir = state_dir or work_dir(spark, "label_table", split, source=data_dir)
     feed = normalized_feed(label_feed(spark, data_dir, split))
     files = [r["src_file"] for r in
              feed.select("src_file").distinct().orderBy("src_file").collect()]
@@ -150,7 +150,7 @@ def trip_feature_upsert(spark: SparkSession, data_dir: str, split: str = "train"
     all their readings, and only their rows are replaced; the result equals
     the feature table over all readings.
     """
-    state_dir = state_dir or work_dir(spark, "feature_upsert", split)
+    state_dir = state_dir or work_dir(spark, "feature_upsert", split, source=data_dir)
     raw = readings(spark, data_dir, SPLIT_TABLES[split], keep_times=True)
     on_time = raw.where(~is_late())
     done = BatchLog(spark, state_dir)

@@ -124,7 +124,7 @@ def label_ingest_job(spark: SparkSession, data_dir: str, split: str = "train",
     """
     feed = label_feed(spark, data_dir, split)
     labels = resolve_first(feed, with_counts=False).select(TRIP, "label")
-    base = out_dir or work_dir(spark, "labels")
+    base = out_dir or work_dir(spark, "labels", source=data_dir)
     path = f"{base}/{split}"
     labels.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)

@@ -53,7 +53,7 @@ def labelled_features(spark: SparkSession, data_dir: str, split: str = "train")
 def modelling_dataset_job(spark: SparkSession, data_dir: str, split: str = "train",
                           out_dir: str | None = None) -> DataFrame:
     """Write the modelling dataset of a split (overwrite) and return it."""
-    path = f"{out_dir or work_dir(spark, 'modelling_dataset')}/{split}"
+    path = f"{out_dir or work_dir(spark, 'modelling_dataset', source=data_dir)}/{split}"
     labelled_features(spark, data_dir, split).write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     log.info("modelling dataset %s: %d labelled trips", split, written.count())

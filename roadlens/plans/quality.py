@@ -26,7 +26,7 @@ def telemetry_ingest(spark: SparkSession, data_dir: str, split: str = "train",
     """
     raw = readings(spark, data_dir, SPLIT_TABLES[split])
     status = F.when(F.col(TRIP).isNull(), F.lit("quarantined")).otherwise(F.lit("clean"))
-    path = f"{out_dir or work_dir(spark, 'ingest')}/{split}"
+    path = f"{out_dir or work_dir(spark, 'ingest', source=data_dir)}/{split}"
     raw.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
     counts = {r["status"]: r["count"]
               for r in spark.read.parquet(path).groupBy("status").count().collect()}

@@ -11,11 +11,11 @@ from roadlens.streaming.labels import run_label_merge
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second series of on-time readings, built as a stream."""
-    return run_stream_dedupe(spark, data_dir, work_dir(spark, "stream_dedupe"),
+    return run_stream_dedupe(spark, data_dir, work_dir(spark, "stream_dedupe", source=data_dir),
                              table="readings")
 
 
 def stream_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label table merged from the label feed read as a stream."""
-    return run_label_merge(spark, data_dir, work_dir(spark, "stream_label_merge"),
+    return run_label_merge(spark, data_dir, work_dir(spark, "stream_label_merge", source=data_dir),
                            table="trip_labels")

@@ -65,7 +65,7 @@ def sink_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write the per-second series as a table twice (overwrite) and read it back."""
     series = per_second_series(readings(spark, data_dir), count_col=None)
     series = series.select(TRIP, "second", "speed", "accx")
-    path = (out_dir or work_dir(spark, "sink_roundtrip")) + "/series"
+    path = (out_dir or work_dir(spark, "sink_roundtrip", source=data_dir)) + "/series"
     for _ in range(2):
         series.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -259,7 +259,7 @@ def write_features(spark: SparkSession, data_dir: str, out_dir: str, split: str,
 
 
 def _feature_job(spark: SparkSession, data_dir: str, compat: bool, name: str) -> DataFrame:
-    out_dir = work_dir(spark, name)
+    out_dir = work_dir(spark, name, source=data_dir)
     parts = [(split, write_features(spark, data_dir, out_dir, split, compat))
              for split in SPLIT_TABLES]
     return union_splits(parts).select(*FEATURE_COLUMNS, "split")

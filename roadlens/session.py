@@ -65,10 +65,21 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for one job's tables, private to this application run."""
+def source_key(source: str) -> str:
+    """A short folder name standing for one data source path."""
+    return hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
+
+
+def work_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str:
+    """A folder for one job's tables, private to this application run.
+
+    Jobs that keep state between batches (batch logs, stream checkpoints)
+    name their ``source``, so runs over two data folders in one application
+    never share state.
+    """
     app = spark.sparkContext.applicationId
-    return "/".join([shared_dir(spark), "roadlens", app, *parts])
+    key = [source_key(source)] if source else []
+    return "/".join([shared_dir(spark), "roadlens", app, *key, *parts])
 
 
 def artifact_dir(spark: SparkSession, source: str, *parts: str) -> str:
@@ -77,8 +88,7 @@ def artifact_dir(spark: SparkSession, source: str, *parts: str) -> str:
     Unlike ``work_dir`` it is shared by later runs on the same source, so a
     saved model can be loaded by a scoring run that did not train it.
     """
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
-    return "/".join([shared_dir(spark), "roadlens", "artifacts", key, *parts])
+    return "/".join([shared_dir(spark), "roadlens", "artifacts", source_key(source), *parts])
 
 
 def table_path(data_dir: str, name: str) -> str:

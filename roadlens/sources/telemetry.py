@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadlens.schema import READING_COLUMNS, READING_SCHEMA, TIME_COLUMNS
 
@@ -42,7 +43,7 @@ def read_readings(spark: SparkSession, path: str | Sequence[str], fmt: str = "pa
         header = (spark.read.option("header", True).option("inferSchema", False)
                   .csv(paths).columns)
         check_header(header)
-        schema = READING_SCHEMA
+        schema = T.StructType(list(READING_SCHEMA.fields))
         extra = [c for c in TIME_COLUMNS if c in header[len(READING_COLUMNS):]]
         for c in header[len(READING_COLUMNS):]:
             schema = schema.add(c, "timestamp" if c in TIME_COLUMNS else "string")

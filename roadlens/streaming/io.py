@@ -6,14 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.schema import LABEL_SCHEMA, READING_SCHEMA, TIME_COLUMNS
 from roadlens.sources.telemetry import check_header
 
-READING_STREAM_SCHEMA = READING_SCHEMA
-for _c in TIME_COLUMNS:
-    READING_STREAM_SCHEMA = READING_STREAM_SCHEMA.add(_c, "timestamp")
+# The reading layout plus the arrival timestamps (a new schema; the shared one
+# is left as it is).
+READING_STREAM_SCHEMA = T.StructType(
+    list(READING_SCHEMA.fields) + [T.StructField(c, T.TimestampType(), True)
+                                   for c in TIME_COLUMNS])
 
 
 def reading_stream(spark: SparkSession, folder: str, table: str | None = None,

@@ -2,7 +2,7 @@
 
 The SQL is written independently of the Spark plans (joins instead of
 windows, gaps-and-islands instead of running breaks, brute-force pair counts
-for the ROC area). Checked on the sf0.01 tables and on the small copy with
+for the ROC area, one batch query instead of incremental batches or streams). Checked on the sf0.01 tables and on the small copy with
 nulls, repeated rows and repeated keys.
 """
 
@@ -16,10 +16,14 @@ import pytest
 
 from roadlens.plans import evaluation as ev
 from roadlens.plans import evaluation_sql as ev_sql
+from roadlens.plans import incremental as inc
+from roadlens.plans import incremental_sql as inc_sql
 from roadlens.plans import labels as lab
 from roadlens.plans import labels_sql as lab_sql
 from roadlens.plans import quality as qa
 from roadlens.plans import quality_sql as qa_sql
+from roadlens.plans import streams as st
+from roadlens.plans import streams_sql as st_sql
 from roadlens.plans import telemetry as tel
 from roadlens.plans import telemetry_sql as tel_sql
 
@@ -69,6 +73,11 @@ CASES = [
     (qa.telemetry_ingest, qa_sql.TELEMETRY_INGEST_SQL),
     (qa.late_readings, qa_sql.LATE_READINGS_SQL),
     (qa.telemetry_quality_report, qa_sql.TELEMETRY_QUALITY_REPORT_SQL),
+    (inc.speed_profile_upsert, inc_sql.SPEED_PROFILE_UPSERT_SQL),
+    (inc.label_table_merge, inc_sql.LABEL_TABLE_MERGE_SQL),
+    (inc.trip_feature_upsert, inc_sql.TRIP_FEATURE_UPSERT_SQL),
+    (st.stream_dedupe, st_sql.STREAM_DEDUPE_SQL),
+    (st.stream_label_merge, st_sql.STREAM_LABEL_MERGE_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
