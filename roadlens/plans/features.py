@@ -31,7 +31,8 @@ from roadlens.operators.hot import (
     with_positions,
 )
 from roadlens.operators.profile import (
-    PROFILE_PERCENTILES, profile_aggs, profile_plain_aggs, threshold_signals, with_thresholds,
+    PROFILE_PERCENTILES, percentile_aggs, profile_aggs, profile_plain_aggs, threshold_signals,
+    with_thresholds,
 )
 from roadlens.operators.runs import (
     break_position, finish_runs, longest_run_aggs, mixed_island, prepare_runs, rank_in_sign,
@@ -70,13 +71,8 @@ def windowed_trip_features(readings: DataFrame, compat: bool = True) -> DataFram
     return steps.groupBy(TRIP).agg(*aggs).select(*FEATURE_COLUMNS)
 
 
-def distributed_trip_features(readings: DataFrame, compat: bool = True,
-                              small: bool = True) -> DataFrame:
-    """The 43 columns without grouping any trip's rows in one task.
-
-    ``small`` says the trips are few enough (at most ``BROADCAST_KEYS``) for
-    their per-trip tables to be broadcast to the rows.
-    """
+def _distributed_rows(readings: DataFrame, compat: bool, small: bool) -> DataFrame:
+    """Per-second rows of the distributed path, up to the step signs."""
     def per_trip(table: DataFrame) -> DataFrame:
         return F.broadcast(table) if small else table
 
@@ -97,8 +93,20 @@ def distributed_trip_features(readings: DataFrame, compat: bool = True,
     steps = with_rates(steps, RATED, names=RATE_NAMES)
     sources1 = [sign_sources(compat).get(s, s) for s in RUN_SIGNALS]
     steps = lag_join(steps, sources1, 1, source=cal)
-    steps = with_step_signs(steps, RUN_SIGNALS, compat, with_seq=False, previous=joined_lag)
+    return with_step_signs(steps, RUN_SIGNALS, compat, with_seq=False, previous=joined_lag)
+
 
+def distributed_trip_features(readings: DataFrame, compat: bool = True,
+                              small: bool = True) -> DataFrame:
+    """The 43 columns without grouping any trip's rows in one task.
+
+    ``small`` says the trips are few enough (at most ``BROADCAST_KEYS``) for
+    their per-trip tables to be broadcast to the rows.
+    """
+    def per_trip(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if small else table
+
+    steps = _distributed_rows(readings, compat, small)
     plain = [s for s in RUN_SIGNALS if not (compat and s == "accz")]
     values = {f"_brk_{s}": ("max", break_position(s)) for s in plain}
     accy_sign = F.col("sgn_accy")
@@ -126,6 +134,46 @@ def distributed_trip_features(readings: DataFrame, compat: bool = True,
     return features.select(*FEATURE_COLUMNS)
 
 
+# Columns of the per-second step rows, the same on both paths.
+STEP_COLUMNS = ([TRIP, ORDER, "seq", "accuracy", "bearing", *ACC_AXES, "gyrox", "gyroy",
+                 "gyroz", "speed", "acc3d", "gyro3d", "acc3dgyro3d"]
+                + [f"{c}_sub_t5" for c in LAGGED] + [f"{ORDER}_sub_t5", "speed_rate",
+                                                     "accx_rate", "disp"]
+                + [f"sgn_{s}" for s in RUN_SIGNALS])
+
+
+def per_second_steps(readings: DataFrame, compat: bool = True,
+                     hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Per-second rows with position, calibrated axes, norms, 5-row changes, rates, signs.
+
+    Ordinary trips go through trip windows, oversized ones through the
+    distributed path; the rows are the same either way.
+    """
+    ordinary, oversized, n_hot = split_hot(readings, hot_rows)
+    series = calibrated_series(ordinary)
+    lagged = lag_changes(series, LAGGED, k=5, **_lag_options(compat))
+    rated = with_rates(lagged, RATED, names=RATE_NAMES)
+    rows = with_step_signs(rated, RUN_SIGNALS, compat).select(*STEP_COLUMNS)
+    if oversized is None:
+        return rows
+    hot = _distributed_rows(oversized, compat, small=n_hot <= BROADCAST_KEYS)
+    return rows.unionByName(hot.select(*STEP_COLUMNS))
+
+
+def trip_percentiles(readings: DataFrame, specs: dict[str, tuple[str, float]],
+                     hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Named exact percentiles of per-second columns, one row per trip."""
+    measures = list(dict.fromkeys(c for c, _ in specs.values()))
+    ordinary, oversized, _ = split_hot(readings, hot_rows)
+    out = (per_second_series(ordinary, measures, count_col=None)
+           .groupBy(TRIP).agg(*percentile_aggs(specs)).select(TRIP, *specs))
+    if oversized is None:
+        return out
+    hot = group_percentiles(per_second_series(oversized, measures, count_col=None), specs,
+                            tie=ORDER)
+    return out.unionByName(hot.select(TRIP, *specs))
+
+
 def trip_features(readings: DataFrame, compat: bool = True,
                   hot_rows: int = HOT_ROWS) -> DataFrame:
     """One row per trip with the 43 feature-file columns, in file order.

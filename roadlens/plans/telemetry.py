@@ -3,7 +3,9 @@
 Each job takes a Spark session and the folder holding the tables (parquet,
 one folder per table named ``<table>.parquet``) and returns a DataFrame. They
 compose the operators of ``roadlens.operators``; the docstrings state what
-each output row means.
+each output row means. Per-second jobs select from ``per_second_steps`` and
+per-trip jobs from the trip feature table, so each inherits the path for
+oversized trips; columns a job does not select are pruned from its plan.
 """
 
 from __future__ import annotations
@@ -13,19 +15,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.operators.changes import lag_by_time, lag_changes, with_rates
-from roadlens.operators.profile import (
-    profile_aggs, quantile_columns, quantile_profile, threshold_count_aggs, with_thresholds,
-)
-from roadlens.operators.runs import longest_runs, with_step_signs
+from roadlens.operators.changes import lag_by_time
 from roadlens.operators.series import (
-    calibrate, calibrated_series, clip_speed, per_second_series, trip_percentile,
-    with_norms,
-)
-from roadlens.plans.features import step_frame, trip_features
-from roadlens.schema import (
-    FEATURE_COLUMNS, PROFILE_FEATURES, RUN_FEATURES, RUN_SIGNALS, TRIP,
+    CALIBRATION_GATE, CALIBRATION_P, clip_speed, per_second_series,
 )
+from roadlens.plans.features import per_second_steps, trip_features, trip_percentiles
+from roadlens.schema import FEATURE_COLUMNS, PROFILE_FEATURES, RUN_FEATURES, TRIP
 from roadlens.session import table_path, work_dir
 from roadlens.sources.telemetry import read_readings, union_splits
 
@@ -73,21 +68,22 @@ def sink_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def speed_p3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's 3rd-percentile per-second speed (the calibration gate)."""
-    series = per_second_series(readings(spark, data_dir), ["speed"], count_col=None)
-    return trip_percentile(series, "speed", 0.03, "speed_3perc")
+    return trip_percentiles(readings(spark, data_dir),
+                            {"speed_3perc": (CALIBRATION_GATE, CALIBRATION_P)})
+
+
+def _steps(spark: SparkSession, data_dir: str, compat: bool = True) -> DataFrame:
+    return per_second_steps(readings(spark, data_dir), compat)
 
 
 def calibrate_acc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second rows with accelerometer axes minus their standstill means."""
-    series = per_second_series(readings(spark, data_dir), count_col=None)
-    return calibrate(series).select(TRIP, "second", "speed", "accx", "accy", "accz")
+    return _steps(spark, data_dir).select(TRIP, "second", "speed", "accx", "accy", "accz")
 
 
 def vector_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second strength of calibrated acceleration, rotation and their product."""
-    series = with_norms(calibrate(per_second_series(readings(spark, data_dir),
-                                                    count_col=None)))
-    return series.select(TRIP, "second", "acc3d", "gyro3d", "acc3dgyro3d")
+    return _steps(spark, data_dir).select(TRIP, "second", "acc3d", "gyro3d", "acc3dgyro3d")
 
 
 LAG_DIFF_COLUMNS = ["speed", "bearing", "accx", "accy", "accz", "gyrox", "gyroz"]
@@ -95,18 +91,13 @@ LAG_DIFF_COLUMNS = ["speed", "bearing", "accx", "accy", "accz", "gyrox", "gyroz"
 
 def lag_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second absolute changes against five rows earlier (accz vs earlier accy)."""
-    series = calibrated_series(readings(spark, data_dir))
-    out = lag_changes(series, LAG_DIFF_COLUMNS, k=5, lag_of={"accz": "accy"})
-    return out.select(TRIP, "second", *[f"{c}_sub_t5" for c in LAG_DIFF_COLUMNS],
-                      "second_sub_t5")
+    return _steps(spark, data_dir).select(
+        TRIP, "second", *[f"{c}_sub_t5" for c in LAG_DIFF_COLUMNS], "second_sub_t5")
 
 
 def rate_of_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second rates of five-row change of speed, accx and bearing (disp)."""
-    series = calibrated_series(readings(spark, data_dir))
-    out = with_rates(lag_changes(series, ["speed", "accx", "bearing"], k=5),
-                     ["speed", "accx", "bearing"], names={"bearing": "disp"})
-    return out.select(TRIP, "second", "speed_rate", "accx_rate", "disp")
+    return _steps(spark, data_dir).select(TRIP, "second", "speed_rate", "accx_rate", "disp")
 
 
 def lag_diff_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,23 +107,27 @@ def lag_diff_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(TRIP, "second", "speed_sub_5s", F.col("speed_rate_5s").alias("rate_5s"))
 
 
+def _trip_columns(spark: SparkSession, data_dir: str, columns: list[str], compat: bool = True,
+                  rename: dict[str, str] | None = None) -> DataFrame:
+    """Some columns of the trip feature table (the rest of the plan is pruned away)."""
+    rename = rename or {}
+    features = trip_features(readings(spark, data_dir), compat)
+    return features.select(TRIP, *[F.col(c).alias(rename.get(c, c)) for c in columns])
+
+
 COUNTED = ["accx", "accy", "accz", "gyrox", "gyroy"]
 
 
 def threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip: seconds whose five-row change exceeds the trip's own P70."""
-    series = calibrated_series(readings(spark, data_dir))
-    subs = lag_changes(series, COUNTED + ["speed"], k=5, lag_of={"accz": "accy"})
-    subs = with_thresholds(subs, [f"{c}_sub_t5" for c in COUNTED])
-    aggs = threshold_count_aggs(COUNTED + ["speed"], {"speed": "accx"})
-    return subs.groupBy(TRIP).agg(*aggs)
+    return _trip_columns(spark, data_dir,
+                         [f"{c}_sub_t5_cnt70perc" for c in COUNTED + ["speed"]])
 
 
 def speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip median, P80, P90 and P99 of per-second clipped speed."""
-    series = per_second_series(readings(spark, data_dir), ["speed"], count_col=None)
-    return quantile_profile(series, "speed", {"speed_med": 0.5, "speed_80perc": 0.8,
-                                              "speed_90perc": 0.9, "speed_max": 0.99})
+    return _trip_columns(spark, data_dir,
+                         ["speed_med", "speed_80perc", "speed_90perc", "speed_max"])
 
 
 def speed_quantiles_approx(spark: SparkSession, data_dir: str,
@@ -153,62 +148,42 @@ def speed_quantiles_approx(spark: SparkSession, data_dir: str,
 
 def trip_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip travel time, mean and spread of speed, spread of calibrated accz."""
-    series = calibrate(per_second_series(readings(spark, data_dir), count_col=None))
-    return series.groupBy(TRIP).agg(
-        F.max("second").alias("travel_sec"), F.avg("speed").alias("speed_avg"),
-        F.stddev_samp("speed").alias("speed_std"), F.stddev_samp("accz").alias("accz_std"))
+    return _trip_columns(spark, data_dir, ["travel_sec", "speed_avg", "speed_std", "accz_std"])
 
 
 def trip_profile(spark: SparkSession, data_dir: str, compat: bool = True) -> DataFrame:
     """The 32 per-trip profile columns of the feature table (no run lengths)."""
-    steps = step_frame(readings(spark, data_dir), compat)
-    return steps.groupBy(TRIP).agg(*profile_aggs(compat)).select(TRIP, *PROFILE_FEATURES)
+    return _trip_columns(spark, data_dir, PROFILE_FEATURES, compat)
 
 
-def _disp_stats(spark: SparkSession, data_dir: str, circular: bool) -> DataFrame:
-    series = per_second_series(readings(spark, data_dir), ["bearing", "speed"],
-                               count_col=None)
-    lagged = lag_changes(series, ["bearing"], k=5,
-                         circular=("bearing",) if circular else ())
-    return with_rates(lagged, ["bearing"], names={"bearing": "disp"})
+DISP_COLUMNS = ["disp_sub_t5_avg", "disp_sub_t5_std", "disp_sub_t5_80perc",
+                "disp_sub_t5_90perc", "disp_sub_t5_max"]
 
 
 def bearing_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip mean, spread and P80/P90/P99 of heading change per second."""
-    rated = _disp_stats(spark, data_dir, circular=False)
-    return rated.groupBy(TRIP).agg(
-        F.avg("disp").alias("disp_sub_t5_avg"), F.stddev_samp("disp").alias("disp_sub_t5_std"),
-        *quantile_columns("disp", {"disp_sub_t5_80perc": 0.8, "disp_sub_t5_90perc": 0.9,
-                                   "disp_sub_t5_max": 0.99}))
+    return _trip_columns(spark, data_dir, DISP_COLUMNS)
 
 
 def bearing_dispersion_circular(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heading change per second with differences taken the short way round."""
-    rated = _disp_stats(spark, data_dir, circular=True)
-    return rated.groupBy(TRIP).agg(
-        F.avg("disp").alias("disp_avg"), F.stddev_samp("disp").alias("disp_std"),
-        F.percentile("disp", 0.9).alias("disp_90perc"))
+    return _trip_columns(spark, data_dir, ["disp_sub_t5_avg", "disp_sub_t5_std",
+                                           "disp_sub_t5_90perc"], compat=False,
+                         rename={"disp_sub_t5_avg": "disp_avg", "disp_sub_t5_std": "disp_std",
+                                 "disp_sub_t5_90perc": "disp_90perc"})
 
 
 def speed_change_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip statistics of the five-row speed change rate, and median accx rate."""
-    series = calibrated_series(readings(spark, data_dir))
-    rated = with_rates(lag_changes(series, ["speed", "accx"], k=5), ["speed", "accx"])
-    return rated.groupBy(TRIP).agg(
-        F.avg("speed_rate").alias("speed_sub_t5_avg"),
-        F.stddev_samp("speed_rate").alias("speed_sub_t5_std"),
-        *quantile_columns("speed_rate", {
-            "speed_sub_t5_med": 0.5, "speed_sub_t5_80perc": 0.8,
-            "speed_sub_t5_90perc": 0.9, "speed_sub_t5_max": 0.99}),
-        F.percentile("accx_rate", 0.5).alias("accx_sub_t5_med"))
+    return _trip_columns(spark, data_dir, [
+        "speed_sub_t5_avg", "speed_sub_t5_std", "speed_sub_t5_med", "speed_sub_t5_80perc",
+        "speed_sub_t5_90perc", "speed_sub_t5_max", "accx_sub_t5_med"])
 
 
 def axis_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip rotation medians and calibrated acceleration P99s."""
-    series = calibrate(per_second_series(readings(spark, data_dir), count_col=None))
-    return series.groupBy(TRIP).agg(
-        *[F.percentile(g, 0.5).alias(f"{g}_med") for g in ("gyrox", "gyroy", "gyroz")],
-        *[F.percentile(a, 0.99).alias(f"{a}_max") for a in ("accx", "accy", "accz")])
+    return _trip_columns(spark, data_dir, ["gyrox_med", "gyroy_med", "gyroz_med",
+                                           "accx_max", "accy_max", "accz_max"])
 
 
 STEP_SIGNALS = ["speed", "acc3d", "accx", "gyrox", "accz"]
@@ -216,22 +191,18 @@ STEP_SIGNALS = ["speed", "acc3d", "accx", "gyrox", "accz"]
 
 def step_sign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second rise/change signs as the feature file computes them."""
-    series = calibrated_series(readings(spark, data_dir))
-    signed = with_step_signs(series, ["speed", "acc3d", "accx", "gyrox", "accz"], compat=True)
-    return signed.select(TRIP, "second", F.col("seq").cast("long"),
-                         *[f"sgn_{s}" for s in STEP_SIGNALS])
+    return _steps(spark, data_dir).select(TRIP, "second", F.col("seq").cast("long"),
+                                          *[f"sgn_{s}" for s in STEP_SIGNALS])
 
 
 def longest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip longest stretch of consecutive increases of ten signals."""
-    series = calibrated_series(readings(spark, data_dir))
-    return longest_runs(series, TRIP, RUN_SIGNALS, compat=False)
+    return _trip_columns(spark, data_dir, RUN_FEATURES, compat=False)
 
 
 def longest_run_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten run-length columns exactly as the feature file computes them."""
-    series = calibrated_series(readings(spark, data_dir))
-    return longest_runs(series, TRIP, RUN_SIGNALS, compat=True).select(TRIP, *RUN_FEATURES)
+    return _trip_columns(spark, data_dir, RUN_FEATURES)
 
 
 def feature_table(spark: SparkSession, data_dir: str, split: str = "train",

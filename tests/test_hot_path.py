@@ -14,7 +14,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadlens.operators.hot import group_percentiles, lag_join, running, with_positions
-from roadlens.plans.features import trip_features, windowed_trip_features
+from roadlens.plans.features import (
+    per_second_steps, trip_features, trip_percentiles, windowed_trip_features,
+)
 from roadlens.plans.telemetry import readings
 
 from conftest import assert_frames_equal, data_dir
@@ -74,3 +76,19 @@ def test_features_with_oversized_trips(spark, folder, compat):
     for hot_rows in (only_largest, 0):
         got = trip_features(raw, compat, hot_rows=hot_rows).toPandas()
         assert_frames_equal(got, exp, rtol=1e-9, atol=1e-12)
+
+
+@pytest.mark.parametrize("compat", [True, False])
+def test_step_rows_with_oversized_trips(spark, compat):
+    raw = readings(spark, data_dir("odd"))
+    exp = per_second_steps(raw, compat).toPandas()
+    got = per_second_steps(raw, compat, hot_rows=0).toPandas()
+    assert_frames_equal(got, exp, rtol=1e-9, atol=1e-12)
+
+
+def test_trip_percentiles_with_oversized_trips(spark):
+    raw = readings(spark, data_dir("odd"))
+    specs = {"p3": ("speed", 0.03), "bearing_med": ("bearing", 0.5), "accx_99": ("accx", 0.99)}
+    exp = trip_percentiles(raw, specs).toPandas()
+    got = trip_percentiles(raw, specs, hot_rows=0).toPandas()
+    assert_frames_equal(got, exp, rtol=1e-12, atol=1e-12)
