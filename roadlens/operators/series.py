@@ -35,19 +35,30 @@ CALIBRATION_P = 0.03
 
 def per_second_series(readings: DataFrame, measures: Sequence[str] = SERIES_MEASURES,
                       low: float = SPEED_LOW, high: float = SPEED_HIGH,
-                      count_col: str | None = "n") -> DataFrame:
+                      count_col: str | None = "n", by_trip: bool = False) -> DataFrame:
     """One row per (trip, second): means of the measures, speed clipped first.
 
     Rows without a trip id are dropped; a NULL second is one group per trip.
-    Grouping by both trip and second hashes a long trip's rows over many
-    tasks, and the partial aggregate merges repeats before the shuffle, so a
-    trip holding a large share of the readings does not load one task.
+    By default the rows are hashed on both trip and second, which spreads a
+    long trip's rows over many tasks, and the partial aggregate merges
+    repeats before the shuffle.
+
+    ``by_trip=True`` hashes the raw rows on the trip alone instead. Later
+    trip windows and per-trip aggregates then need no second shuffle: the one
+    exchange serves the per-second average, the windows and the trip
+    aggregate. Use it only where a trip's rows go to one task anyway (the
+    window path for trips of ordinary length). Repeated seconds are rare, and
+    a partial average carries a sum and a count per measure, so shuffling raw
+    rows moves fewer bytes than shuffling partial aggregates.
     """
     aggs = [F.count(F.lit(1)).alias(count_col)] if count_col else []
     for m in measures:
         value = clip(m, low, high) if m == "speed" else F.col(m)
         aggs.append(F.avg(value).alias(m))
-    return readings.where(F.col(TRIP).isNotNull()).groupBy(TRIP, ORDER).agg(*aggs)
+    rows = readings.where(F.col(TRIP).isNotNull())
+    if by_trip:
+        rows = rows.repartition(TRIP)
+    return rows.groupBy(TRIP, ORDER).agg(*aggs)
 
 
 def trip_percentile(series: DataFrame, column: str, p: float, name: str) -> DataFrame:
@@ -83,5 +94,9 @@ def with_norms(df: DataFrame, acc: Sequence[str] = ACC_AXES,
 
 
 def calibrated_series(readings: DataFrame) -> DataFrame:
-    """Per-second series with calibrated accelerometer axes and the norms."""
-    return with_norms(calibrate(per_second_series(readings, count_col=None)))
+    """Per-second series with calibrated accelerometer axes and the norms.
+
+    The readings are hashed once on the trip; the per-second average, the
+    calibration windows and everything after them reuse that partitioning.
+    """
+    return with_norms(calibrate(per_second_series(readings, count_col=None, by_trip=True)))

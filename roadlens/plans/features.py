@@ -165,7 +165,7 @@ def trip_percentiles(readings: DataFrame, specs: dict[str, tuple[str, float]],
     """Named exact percentiles of per-second columns, one row per trip."""
     measures = list(dict.fromkeys(c for c, _ in specs.values()))
     ordinary, oversized, _ = split_hot(readings, hot_rows)
-    out = (per_second_series(ordinary, measures, count_col=None)
+    out = (per_second_series(ordinary, measures, count_col=None, by_trip=True)
            .groupBy(TRIP).agg(*percentile_aggs(specs)).select(TRIP, *specs))
     if oversized is None:
         return out

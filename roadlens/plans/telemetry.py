@@ -102,7 +102,8 @@ def rate_of_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_diff_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed change against the latest row at least five seconds earlier."""
-    series = per_second_series(readings(spark, data_dir), ["speed"], count_col=None)
+    series = per_second_series(readings(spark, data_dir), ["speed"], count_col=None,
+                               by_trip=True)
     out = lag_by_time(series, ["speed"], seconds=5)
     return out.select(TRIP, "second", "speed_sub_5s", F.col("speed_rate_5s").alias("rate_5s"))
 
