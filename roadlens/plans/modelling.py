@@ -79,12 +79,30 @@ def auc_of(scored: DataFrame) -> float | None:
     return roc_auc(scored).select("auc").first()[0]
 
 
+def concurrent_fits(spark: SparkSession, design: DataFrame, fits: int) -> int:
+    """How many fits to run at once: enough to keep every core busy.
+
+    Each boosting round of a fit is a few small Spark jobs, one task per
+    partition of the design matrix, so a lone fit on a small matrix leaves
+    most cores idle. Twice the cores over the tasks a fit runs keeps the
+    scheduler fed without queueing fits behind each other; more only adds
+    scheduling contention.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    per_fit = max(1, design.rdd.getNumPartitions())
+    return max(1, min(fits, 2 * cores // per_fit))
+
+
 def cross_validate(spark: SparkSession, labelled: DataFrame, grid: list[TreeParams] = GRID,
-                   k: int = FOLDS, seed: int = SEED, parallelism: int = 8) -> DataFrame:
-    """Validation AUC of every grid point on every fold (grid x k rows)."""
+                   k: int = FOLDS, seed: int = SEED, parallelism: int | None = None) -> DataFrame:
+    """Validation AUC of every grid point on every fold (grid x k rows).
+
+    ``parallelism`` fits run concurrently; by default ``concurrent_fits``.
+    """
     design = _persisted(feature_matrix(stratified_folds(labelled, k, seed), extra=["fold"]))
     folds = [(f, design.where(F.col("fold") != f), design.where(F.col("fold") == f))
              for f in range(k)]
+    parallelism = parallelism or concurrent_fits(spark, design, k * len(grid))
 
     def run(task):
         (fold, train, valid), (i, params) = task
@@ -106,7 +124,8 @@ def _selection_path(spark: SparkSession, data_dir: str) -> str:
     return artifact_dir(spark, data_dir, "cv_folds")
 
 
-def run_cross_validation(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
+def run_cross_validation(spark: SparkSession, data_dir: str,
+                         parallelism: int | None = None) -> DataFrame:
     """Cross-validate the grid on labelled training trips and save the fold table."""
     path = _selection_path(spark, data_dir)
     cross_validate(spark, labelled_features(spark, data_dir),
@@ -131,7 +150,8 @@ def summarize_selection(folds: DataFrame) -> DataFrame:
             .orderBy("grid_index").select(*keys, "mean_auc", "best"))
 
 
-def model_selection_job(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
+def model_selection_job(spark: SparkSession, data_dir: str,
+                        parallelism: int | None = None) -> DataFrame:
     """Mean 5-fold validation AUC of each of the 16 grid points, best flagged."""
     summary = summarize_selection(run_cross_validation(spark, data_dir, parallelism))
     best = summary.where("best").first()
