@@ -38,8 +38,12 @@ from pyspark.sql import functions as F
 from roadlens.schema import TRIP
 from roadlens.session import shared_dir
 
-# Rows per trip above which a trip takes the distributed path.
-HOT_ROWS = 1_000_000
+# Rows per trip above which a trip takes the distributed path. On the window
+# path Spark's exact percentile keeps every value of a trip in one in-memory
+# map that cannot spill; the feature row takes about thirty percentiles, so
+# 200,000 rows keep one task's maps to a few hundred megabytes. Ordinary
+# trips have a few thousand readings and stay far below.
+HOT_ROWS = 200_000
 # Largest number of oversized trip ids that is broadcast to the scans.
 BROADCAST_KEYS = 100_000
 CHUNK = "_chunk"
