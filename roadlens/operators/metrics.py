@@ -7,6 +7,8 @@ use ``cumulative_sums``, so no step orders every trip in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,3 +135,46 @@ def class_histogram(df: DataFrame, column: str, label: str = "label",
     return out.select(label, "bin", (lo + F.col("bin") * width).alias("bin_lo"),
                       (lo + (F.col("bin") + 1) * width).alias("bin_hi"),
                       F.col("trips").cast("long"), density.cast("double").alias("density"))
+
+
+def trimmed_class_histograms(df: DataFrame, columns: Sequence[str], label: str = "label",
+                             bins: int = 20, k: float = 3.0) -> DataFrame:
+    """Per-column, per-class density histograms, each column trimmed first.
+
+    For every column on its own: values that are NULL or NaN are dropped,
+    then values more than ``k`` sample standard deviations from the column's
+    mean; ``bins`` equal bins span the kept values of both classes, and
+    density = trips / (class's kept rows x bin width). Empty bins are
+    included; when a column's kept values are all equal, its rows go to bin
+    0 with NULL density. This is ``trim_outliers`` plus ``class_histogram``
+    for many columns at once.
+
+    The columns are stacked into (feature, value) rows, so one plan trims
+    and bins all of them with grouped aggregates instead of a driver loop.
+    The per-column tables broadcast to the rows hold one row per column.
+    """
+    long = df.select(label, *[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+        [label], list(columns), "feature", "value")
+    present = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    stats = present.groupBy("feature").agg(F.avg("value").alias("_m"),
+                                           F.stddev_samp("value").alias("_s"))
+    kept = present.join(F.broadcast(stats), "feature").where(
+        F.abs(F.col("value") - F.col("_m")) <= k * F.col("_s")).drop("_m", "_s")
+    span = kept.groupBy("feature").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    span = span.withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
+    width = F.col("_w")
+    idx = F.when(width > 0, F.least(F.floor((F.col("value") - F.col("_lo")) / width),
+                                    F.lit(bins - 1))).otherwise(F.lit(0)).cast("int")
+    counts = (kept.join(F.broadcast(span), "feature")
+              .groupBy("feature", label, idx.alias("bin"))
+              .agg(F.count(F.lit(1)).alias("trips")))
+    classes = kept.groupBy("feature", label).agg(F.count(F.lit(1)).alias("_class_n"))
+    grid = classes.join(F.broadcast(span), "feature").select(
+        "feature", label, "_class_n", "_lo", "_w",
+        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    out = grid.join(counts, ["feature", label, "bin"], "left").fillna(0, ["trips"])
+    density = F.when(width > 0, F.col("trips") / (F.col("_class_n") * width))
+    return out.select("feature", label, "bin",
+                      (F.col("_lo") + F.col("bin") * width).alias("bin_lo"),
+                      (F.col("_lo") + (F.col("bin") + 1) * width).alias("bin_hi"),
+                      F.col("trips").cast("long"), density.cast("double").alias("density"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadlens.operators import metrics
 from roadlens.operators.labels import attach_labels
 from roadlens.plans.labels import resolved_labels
-from roadlens.plans.telemetry import readings
+from roadlens.plans.telemetry import feature_table, readings
 from roadlens.schema import TRIP
 
 FAST = 20.0  # m/s; readings above it count toward the baseline risk score
@@ -73,3 +73,22 @@ def trimmed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class density histogram (20 bins) of travel time after trimming."""
     kept = metrics.trim_outliers(travel_times(spark, data_dir), "travel_sec", 3.0)
     return metrics.class_histogram(kept, "travel_sec", "label", bins=20)
+
+
+# The ten features whose class distributions the original notebook plots, its
+# top ten by split count, in its order.
+PLOTTED_FEATURES = ["travel_sec", "accz_std", "accx_max", "accy_max", "disp_sub_t5_90perc",
+                    "speed_med", "speed_avg", "speed_max", "speed_std", "accz_max"]
+
+
+def feature_histograms(spark: SparkSession, data_dir: str,
+                       features: list[str] = PLOTTED_FEATURES) -> DataFrame:
+    """Per-class density histograms (20 bins) of each plotted feature.
+
+    Labelled training trips' feature rows (quirks kept, as the model sees
+    them); each feature is trimmed to three standard deviations on its own.
+    These are the data behind the notebook's per-class distribution plots.
+    """
+    labelled = attach_labels(feature_table(spark, data_dir, "train"),
+                             resolved_labels(spark, data_dir))
+    return metrics.trimmed_class_histograms(labelled, features, "label", bins=20, k=3.0)

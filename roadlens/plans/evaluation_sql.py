@@ -4,7 +4,9 @@ The area under the ROC curve is checked by brute force over all
 (positive, negative) pairs, independently of the running-sum form.
 """
 
+from roadlens.plans.evaluation import PLOTTED_FEATURES
 from roadlens.plans.labels_sql import FEED
+from roadlens.plans.telemetry_sql import trip_features_sql
 
 # Labelled trips with the baseline score: share of readings above 20 m/s.
 SCORED = FEED + """,
@@ -89,3 +91,39 @@ SELECT c.label, CAST(g.bin AS INTEGER) AS bin, lo + g.bin * w AS bin_lo, lo + (g
   CASE WHEN w > 0 THEN COALESCE(k.trips, 0) / (c.cn * w) END AS density
 FROM classes c CROSS JOIN generate_series(0, 19) AS g(bin) CROSS JOIN span
 LEFT JOIN counts k ON k.label = c.label AND k.bin = g.bin"""
+
+
+def _stacked_features(features: list[str]) -> str:
+    return "\n  UNION ALL ".join(
+        f"SELECT '{f}' AS feature, label, CAST({f} AS DOUBLE) AS value FROM labelled"
+        for f in features)
+
+
+def feature_histograms_sql(features: list[str]) -> str:
+    """Per-feature trim and per-class histograms over the feature table's SQL."""
+    return "WITH" + FEED + f""",
+features AS ({trip_features_sql(True)}),
+labelled AS (SELECT f.*, r.label FROM features f JOIN resolved r ON f.bookingID = r.bookingID),
+stacked AS ({_stacked_features(features)}),
+present AS (SELECT * FROM stacked WHERE value IS NOT NULL AND NOT isnan(value)),
+stats AS (SELECT feature, AVG(value) AS m, STDDEV_SAMP(value) AS s FROM present GROUP BY feature),
+kept AS (SELECT p.feature, p.label, p.value FROM present p JOIN stats t ON p.feature = t.feature
+         WHERE ABS(p.value - t.m) <= 3 * t.s),
+span AS (SELECT feature, MIN(value) AS lo, (MAX(value) - MIN(value)) / 20 AS w
+         FROM kept GROUP BY feature),
+classes AS (SELECT feature, label, COUNT(*) AS cn FROM kept GROUP BY feature, label),
+binned AS (
+  SELECT k.feature, k.label,
+    CASE WHEN s.w > 0 THEN LEAST(CAST(FLOOR((k.value - s.lo) / s.w) AS INTEGER), 19) ELSE 0 END
+      AS bin
+  FROM kept k JOIN span s ON k.feature = s.feature
+),
+counts AS (SELECT feature, label, bin, COUNT(*) AS trips FROM binned GROUP BY feature, label, bin)
+SELECT c.feature, c.label, CAST(g.bin AS INTEGER) AS bin, s.lo + g.bin * s.w AS bin_lo,
+  s.lo + (g.bin + 1) * s.w AS bin_hi, COALESCE(k.trips, 0) AS trips,
+  CASE WHEN s.w > 0 THEN COALESCE(k.trips, 0) / (c.cn * s.w) END AS density
+FROM classes c JOIN span s ON c.feature = s.feature CROSS JOIN generate_series(0, 19) AS g(bin)
+LEFT JOIN counts k ON k.feature = c.feature AND k.label = c.label AND k.bin = g.bin"""
+
+
+FEATURE_HISTOGRAMS_SQL = feature_histograms_sql(PLOTTED_FEATURES)

@@ -212,6 +212,18 @@ def feature_table(spark: SparkSession, data_dir: str, split: str = "train",
     return trip_features(readings(spark, data_dir, SPLIT_TABLES[split]), compat)
 
 
+def trip_features_distributed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 43 feature columns (quirks kept) with every trip on the distributed path.
+
+    No trip's rows are ever grouped in one task: positions come from range
+    partitioning, lags from equi-joins on (trip, position), runs from chunk
+    prefixes and percentiles from distributed ranks. This is the form for
+    data in which long recordings (always-on devices, fleets streaming for
+    days) are common rather than rare; the rows equal ``feature_table``.
+    """
+    return trip_features(readings(spark, data_dir), compat=True, hot_rows=0)
+
+
 def write_features(spark: SparkSession, data_dir: str, out_dir: str, split: str,
                    compat: bool = True, single_file: bool = False) -> DataFrame:
     """Compute one split's feature table, write it (overwrite) and return it.

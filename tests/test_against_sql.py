@@ -54,6 +54,7 @@ CASES = [
     (tel.longest_run_compat, tel_sql.LONGEST_RUN_COMPAT_SQL),
     (tel.trip_feature_job, tel_sql.TRIP_FEATURE_JOB_SQL),
     (tel.trip_feature_job_corrected, tel_sql.TRIP_FEATURE_JOB_CORRECTED_SQL),
+    (tel.trip_features_distributed, tel_sql.TRIP_FEATURES_SQL),
     (lab.label_first, lab_sql.LABEL_FIRST_SQL),
     (lab.label_ingest_job, lab_sql.LABEL_INGEST_JOB_SQL),
     (lab.label_consistent, lab_sql.LABEL_CONSISTENT_SQL),
@@ -70,6 +71,7 @@ CASES = [
     (ev.confusion_matrix, ev_sql.CONFUSION_MATRIX_SQL),
     (ev.trim_outliers, ev_sql.TRIM_OUTLIERS_SQL),
     (ev.trimmed_histogram, ev_sql.TRIMMED_HISTOGRAM_SQL),
+    (ev.feature_histograms, ev_sql.FEATURE_HISTOGRAMS_SQL),
     (qa.telemetry_ingest, qa_sql.TELEMETRY_INGEST_SQL),
     (qa.late_readings, qa_sql.LATE_READINGS_SQL),
     (qa.telemetry_quality_report, qa_sql.TELEMETRY_QUALITY_REPORT_SQL),
