@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.session import work_dir
 from roadlens.streaming.dedupe import run_stream_dedupe
-from roadlens.streaming.labels import run_label_merge
+from roadlens.streaming.labels import run_label_conflicts, run_label_merge
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +19,10 @@ def stream_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label table merged from the label feed read as a stream."""
     return run_label_merge(spark, data_dir, work_dir(spark, "stream_label_merge", source=data_dir),
                            table="trip_labels")
+
+
+def stream_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose label reports disagree, kept up to date as feed files stream in."""
+    return run_label_conflicts(spark, data_dir,
+                               work_dir(spark, "stream_label_conflicts", source=data_dir),
+                               table="trip_labels")

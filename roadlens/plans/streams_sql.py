@@ -32,3 +32,24 @@ SELECT bookingID, MIN(event_ts) AS session_start, MAX(event_ts) AS session_end,
   COUNT(*) AS n_rows, AVG(speed) AS speed_avg, MAX(speed) AS speed_max,
   quantile_cont(speed, 0.5) AS speed_p50
 FROM g GROUP BY bookingID, sid"""
+
+# Trips with more than one label: earliest report overall and the earliest
+# report with another label than that one.
+STREAM_LABEL_CONFLICTS_SQL = "WITH" + FEED + """,
+reports AS (SELECT * FROM feed WHERE label IS NOT NULL),
+firsts AS (
+  SELECT bookingID, label AS first_label, src_file AS first_file, line_no AS first_line FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY bookingID ORDER BY src_file, line_no) AS rn
+    FROM reports) WHERE rn = 1
+),
+contra AS (
+  SELECT bookingID, label AS conflict_label, src_file AS conflict_file, line_no AS conflict_line
+  FROM (
+    SELECT r.*, ROW_NUMBER() OVER (PARTITION BY r.bookingID ORDER BY r.src_file, r.line_no) AS rn
+    FROM reports r JOIN firsts f ON r.bookingID = f.bookingID WHERE r.label <> f.first_label)
+  WHERE rn = 1
+),
+counts AS (SELECT bookingID, COUNT(*) AS n_reports FROM reports GROUP BY bookingID)
+SELECT f.bookingID, f.first_label, f.first_file, f.first_line, c.conflict_label,
+  c.conflict_file, c.conflict_line, n.n_reports
+FROM firsts f JOIN contra c ON f.bookingID = c.bookingID JOIN counts n ON f.bookingID = n.bookingID"""

@@ -80,6 +80,7 @@ CASES = [
     (inc.trip_feature_upsert, inc_sql.TRIP_FEATURE_UPSERT_SQL),
     (st.stream_dedupe, st_sql.STREAM_DEDUPE_SQL),
     (st.stream_label_merge, st_sql.STREAM_LABEL_MERGE_SQL),
+    (st.stream_label_conflicts, st_sql.STREAM_LABEL_CONFLICTS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
