@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import circular_difference, rate
+from roadlens.operators.hot import CHUNK, running, with_positions
 from roadlens.operators.windows import trip_order
 from roadlens.schema import ORDER, TRIP
 
@@ -89,6 +90,11 @@ def lag_by_time(series: DataFrame, columns: Sequence[str], seconds: int = 5,
     ref_second = F.last(ORDER, ignorenulls=True).over(frame)
     out = timed.withColumn("_ref_second", ref_second)
     out = out.withColumns({f"_ref_{c}": F.last(c).over(frame) for c in columns})
+    return _time_changes(out, columns, suffix)
+
+
+def _time_changes(out: DataFrame, columns: Sequence[str], suffix: str) -> DataFrame:
+    """Changes and rates against the ``_ref_second`` / ``_ref_<col>`` columns."""
     new = {}
     for c in columns:
         change = F.abs(F.col(c) - F.col(f"_ref_{c}"))
@@ -97,3 +103,31 @@ def lag_by_time(series: DataFrame, columns: Sequence[str], seconds: int = 5,
             F.try_divide(change, F.col(ORDER) - F.col("_ref_second")), F.lit(0.0))
     out = out.withColumns(new)
     return out.drop("_ref_second", *[f"_ref_{c}" for c in columns])
+
+
+def lag_by_time_distributed(series: DataFrame, columns: Sequence[str], seconds: int = 5,
+                            suffix: str = "_5s") -> DataFrame:
+    """``lag_by_time`` without a trip window, for trips too long for one task.
+
+    An as-of join by one distributed sort: every per-second row enters twice,
+    as a source keyed by its second and as a probe keyed by its second minus
+    ``seconds``. In (trip, key) order, sources before probes on equal keys, a
+    probe's reference row is the latest source before it, that is the running
+    maximum of (second, values) over the sources. ``running`` carries that
+    maximum across the chunks of a long trip. Rows with a NULL second are
+    left out, as in ``lag_by_time``.
+    """
+    timed = series.where(F.col(ORDER).isNotNull())
+    seconds = int(seconds)
+    ref = F.struct(F.col(ORDER).alias("_s"), *[F.col(c).alias(c) for c in columns])
+    sources = timed.select("*", F.col(ORDER).alias("_key"), F.lit(0).alias("_kind"),
+                           ref.alias("_ref"))
+    ref_type = sources.schema["_ref"].dataType
+    probes = timed.select("*", (F.col(ORDER) - seconds).alias("_key"), F.lit(1).alias("_kind"),
+                          F.lit(None).cast(ref_type).alias("_ref"))
+    ordered = with_positions(sources.unionByName(probes), [TRIP], ["_key", "_kind"], "_pos")
+    found = running(ordered, {"_last": ("max", F.col("_ref"))}, pos="_pos")
+    found = found.where(F.col("_kind") == 1).withColumns(
+        {"_ref_second": F.col("_last._s"), **{f"_ref_{c}": F.col(f"_last.{c}") for c in columns}})
+    out = _time_changes(found, columns, suffix)
+    return out.drop("_key", "_kind", "_ref", "_last", "_pos", CHUNK)

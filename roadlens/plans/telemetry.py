@@ -15,7 +15,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.operators.changes import lag_by_time
+from roadlens.operators.changes import lag_by_time, lag_by_time_distributed
+from roadlens.operators.hot import HOT_ROWS, split_hot
 from roadlens.operators.series import (
     CALIBRATION_GATE, CALIBRATION_P, clip_speed, per_second_series,
 )
@@ -100,11 +101,18 @@ def rate_of_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return _steps(spark, data_dir).select(TRIP, "second", "speed_rate", "accx_rate", "disp")
 
 
-def lag_diff_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Speed change against the latest row at least five seconds earlier."""
-    series = per_second_series(readings(spark, data_dir), ["speed"], count_col=None,
-                               by_trip=True)
+def lag_diff_by_time(spark: SparkSession, data_dir: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Speed change against the latest row at least five seconds earlier.
+
+    Ordinary trips use a range frame over the trip window; trips with more
+    than ``hot_rows`` readings use the distributed as-of form.
+    """
+    ordinary, oversized, _ = split_hot(readings(spark, data_dir), hot_rows)
+    series = per_second_series(ordinary, ["speed"], count_col=None, by_trip=True)
     out = lag_by_time(series, ["speed"], seconds=5)
+    if oversized is not None:
+        hot = per_second_series(oversized, ["speed"], count_col=None)
+        out = out.unionByName(lag_by_time_distributed(hot, ["speed"], seconds=5))
     return out.select(TRIP, "second", "speed_sub_5s", F.col("speed_rate_5s").alias("rate_5s"))
 
 

@@ -13,11 +13,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from roadlens.operators.changes import lag_by_time, lag_by_time_distributed
 from roadlens.operators.hot import group_percentiles, lag_join, running, with_positions
 from roadlens.plans.features import (
     per_second_steps, trip_features, trip_percentiles, windowed_trip_features,
 )
-from roadlens.plans.telemetry import readings
+from roadlens.plans.telemetry import lag_diff_by_time, readings
 
 from conftest import assert_frames_equal, data_dir
 
@@ -92,3 +93,26 @@ def test_trip_percentiles_with_oversized_trips(spark):
     exp = trip_percentiles(raw, specs).toPandas()
     got = trip_percentiles(raw, specs, hot_rows=0).toPandas()
     assert_frames_equal(got, exp, rtol=1e-12, atol=1e-12)
+
+
+def test_time_lag_as_of_join_equals_range_frame(spark):
+    # Made-up series: trip a has gaps, half seconds and a second exactly five
+    # after another; b has one row; c has a NULL second and NULL values.
+    seconds = [0.0, 1.0, 2.5, 3.0, 5.0, 5.5, 6.0, 20.0, 21.0, 25.0, 26.5, 40.0]
+    seconds += [41.0 + i for i in range(150)]
+    data = [("a", s, float((i * 7) % 11) if i % 9 else None, 1.0)
+            for i, s in enumerate(seconds)]
+    data += [("b", 3.0, 1.0, 2.0), ("c", None, 2.0, 4.0), ("c", 1.0, None, 4.0),
+             ("c", 6.0, 2.0, None), ("c", 7.0, 5.0, 1.0)]
+    df = spark.createDataFrame(data, "bookingID string, second double, x double, y double")
+    exp = lag_by_time(df, ["x", "y"], seconds=5).toPandas()
+    got = lag_by_time_distributed(df, ["x", "y"], seconds=5)
+    assert got.columns == list(exp.columns)
+    assert_frames_equal(got.toPandas(), exp, rtol=1e-12, atol=1e-12)
+
+
+def test_lag_diff_by_time_with_oversized_trips(spark):
+    path = data_dir("odd")
+    exp = lag_diff_by_time(spark, path).toPandas()
+    got = lag_diff_by_time(spark, path, hot_rows=0).toPandas()
+    assert_frames_equal(got, exp, rtol=1e-12, atol=1e-12)
