@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.operators.ranking import cumulative_sums
+from roadlens.session import shared_dir
 
 
 def _class_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
@@ -152,10 +153,14 @@ def trimmed_class_histograms(df: DataFrame, columns: Sequence[str], label: str =
     The columns are stacked into (feature, value) rows, so one plan trims
     and bins all of them with grouped aggregates instead of a driver loop.
     The per-column tables broadcast to the rows hold one row per column.
+    Four aggregates read the stacked rows, so they are checkpointed once to
+    the shared checkpoint folder; otherwise each aggregate would recompute
+    the input (for feature rows, the whole feature job).
     """
+    shared_dir(df.sparkSession)
     long = df.select(label, *[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [label], list(columns), "feature", "value")
-    present = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    present = long.where(F.col("value").isNotNull() & ~F.isnan("value")).checkpoint()
     stats = present.groupBy("feature").agg(F.avg("value").alias("_m"),
                                            F.stddev_samp("value").alias("_s"))
     kept = present.join(F.broadcast(stats), "feature").where(
