@@ -55,8 +55,14 @@ def split_hot(readings: DataFrame, hot_rows: int = HOT_ROWS, key: str = TRIP,
 
     ``oversized`` is None when no trip has more than ``hot_rows`` readings.
     Counting reads the key column only and merges partial counts before the
-    shuffle. Readings without a key go with the ordinary ones.
+    shuffle. Readings without a key go with the ordinary ones. With
+    ``hot_rows`` at or below 0 every trip is oversized, and the split is a
+    filter on the key instead of joins with the list of trips.
     """
+    if hot_rows <= 0:
+        keyed = F.col(key).isNotNull()
+        n_hot = readings.where(keyed).select(key).distinct().count()
+        return readings.where(~keyed), (readings.where(keyed) if n_hot else None), n_hot
     sizes = readings.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     hot_keys = sizes.where((F.col("_rows") > hot_rows) & F.col(key).isNotNull()).select(key)
     n_hot = hot_keys.count()
