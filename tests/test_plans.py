@@ -1,9 +1,9 @@
-"""Physical plan shape of the feature job: shuffles, sorts and scan pruning."""
+"""Physical plan shape of the trip jobs: shuffles, sorts and scan pruning."""
 
 from __future__ import annotations
 
-from roadlens.plans.features import windowed_trip_features
-from roadlens.plans.telemetry import readings
+from roadlens.plans.features import trip_percentiles, windowed_trip_features
+from roadlens.plans.telemetry import lag_diff_by_time, readings
 
 from conftest import data_dir
 
@@ -30,3 +30,12 @@ def test_feature_scan_is_pruned_and_filtered(spark):
     # GPS accuracy feeds no feature, so it is never read.
     assert "accuracy" not in scan[0]
     assert "PushedFilters: [IsNotNull(bookingID)]" in scan[0]
+
+
+def test_time_lag_and_trip_percentiles_shuffle_once(spark):
+    folder = data_dir("sf0.001")
+    lagged = _plan(lag_diff_by_time(spark, folder))
+    assert lagged.count("Exchange") == 1
+    specs = {"p3": ("speed", 0.03), "bearing_med": ("bearing", 0.5)}
+    pct = _plan(trip_percentiles(readings(spark, folder), specs))
+    assert pct.count("Exchange") == 1
