@@ -233,19 +233,29 @@ def trip_features_distributed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_features(spark: SparkSession, data_dir: str, out_dir: str, split: str,
-                   compat: bool = True, single_file: bool = False) -> DataFrame:
+                   compat: bool = True, single_file: bool = False,
+                   fmt: str = "parquet") -> DataFrame:
     """Compute one split's feature table, write it (overwrite) and return it.
 
-    ``single_file`` merges the output into one part file like the CSV
-    hand-off of the reference pipeline; it serialises the last stage, so it
-    is off by default.
+    ``fmt`` is ``parquet`` or ``csv`` (with a header line, for tools that take
+    the feature file as text); a CSV table is read back with the table's own
+    schema. ``single_file`` merges the output into one part file like the
+    original CSV hand-off; it serialises the last stage, so it is off by
+    default.
     """
     features = feature_table(spark, data_dir, split, compat)
     if single_file:
         features = features.coalesce(1)
     path = f"{out_dir}/{split}"
-    features.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
+    if fmt == "parquet":
+        features.write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+    elif fmt == "csv":
+        features.write.mode("overwrite").option("header", True).csv(path)
+        written = (spark.read.schema(features.schema).option("header", True)
+                   .option("enforceSchema", False).csv(path))
+    else:
+        raise ValueError(f"unsupported feature table format {fmt!r}")
     log.info("feature table %s written to %s", split, path)
     return written
 

@@ -1,10 +1,11 @@
-"""Reading raw CSV part files: exact round trip and the header check."""
+"""Raw CSV part files and feature table sinks: exact round trips, header check."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
+from roadlens.plans.telemetry import feature_table, write_features
 from roadlens.schema import READING_COLUMNS
 from roadlens.sources.telemetry import SchemaMismatch, read_readings
 from roadlens.session import table_path
@@ -31,3 +32,14 @@ def test_csv_with_swapped_header_is_rejected(spark, tmp_path):
     stored.select(*[F.col(c) for c in swapped]).write.option("header", True).csv(folder)
     with pytest.raises(SchemaMismatch):
         read_readings(spark, folder, fmt="csv")
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_feature_table_written_and_read_back_unchanged(spark, tmp_path, fmt):
+    folder = data_dir("odd")
+    exp = feature_table(spark, folder, "train").toPandas()
+    got = write_features(spark, folder, str(tmp_path / fmt), "train", fmt=fmt,
+                         single_file=True)
+    assert got.columns == list(exp.columns)
+    assert len(got.inputFiles()) == 1
+    assert_frames_equal(got.toPandas(), exp, rtol=0, atol=0)
