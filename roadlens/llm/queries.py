@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import decontaminate, extract, language, toxicity, url_rules, warc
+from roadlens.llm import decontaminate, extract, language, repeats, toxicity, url_rules, warc
 from roadlens.session import shared_dir
 
 
@@ -82,3 +82,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: whether its URL may be used, by the given rules or by rules mined from the URLs that these decide."""
     judged = url_rules.judge(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many words are left out because an earlier document has them, and a digest of the rest."""
+    left = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
