@@ -29,8 +29,8 @@ NO_ID = np.iinfo(np.int64).max
 
 
 def deal(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
-    """Add the group of each document as ``_grp``; there are two groups for each shuffle partition."""
-    count = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Add the group of each document as ``_grp``; there is one group for each shuffle partition."""
+    count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return docs.withColumn("_grp", F.pmod(F.xxhash64(key, text), F.lit(count)).cast("int")), count
 
 

@@ -29,7 +29,7 @@ from roadlens.llm.tokens import Words, cover, list_column, mix, run_hashes, slic
 #: Words in a window, and in the k-grams that anchor it.
 WINDOW, ANCHOR = 13, 7
 
-_PATH, _BRANCH, _EDGE = 1, 2, 3
+_PATH, _EDGE = 1, 2
 _ADDED = {"n_words": "bigint", "n_removed": "bigint", "removed_starts": "array<int>", "removed_ends": "array<int>", "removed_first_in": "array<bigint>"}
 
 
@@ -67,12 +67,11 @@ class Paths:
         """First document of each path; the windows on paths that branch, and whether other groups have these paths too."""
         first, open_ = self.first.copy(), self.only == 0
         elsewhere = np.zeros(len(first), bool)
-        for kind in (_PATH, _BRANCH):
-            part = replies.filter(pc.equal(replies.column("kind"), kind))
-            at, there = look_up(unpack(part, "keys", np.uint64), self.known)
-            first[at[there]] = unpack(part, "first", np.int64)[there]
-            elsewhere[at[there]] = True
-            open_[at[there]] = kind == _BRANCH
+        part = replies.filter(pc.equal(replies.column("kind"), _PATH))
+        at, there = look_up(unpack(part, "keys", np.uint64), self.known)
+        first[at[there]] = unpack(part, "first", np.int64)[there]
+        open_[at[there]] = unpack(part, "second", bool)[there]
+        elsewhere[at[there]] = True
         mine, _ = look_up(self.anchor, self.known)
         split = open_[mine]
         return first[mine], self.windows(split), np.repeat(elsewhere[mine][split], self.size[split])
@@ -96,21 +95,20 @@ def _send(buckets: int, grp: int, kind: int, keys: np.ndarray, first: np.ndarray
 
 
 def _compare(sent: pa.Table) -> pa.Table:
-    """Tell every group that shares a key with another the first document, and whether the path is the same in all."""
+    """Tell every group that shares a key with another the first document, and whether the path branches."""
     keys, first, grp = unpack(sent, "keys", np.uint64), unpack(sent, "first", np.int64), senders(sent, np.uint64)
     content = unpack(sent, "second", np.uint64)
     order = np.argsort(keys, kind="stable")
     at = runs(keys[order])
     size = np.diff(np.r_[at, len(keys)])
     least = np.repeat(np.minimum.reduceat(first[order], at), size)
-    many = np.repeat(size > 1, size)
-    same = np.ones(len(keys), bool)
+    branches = np.zeros(len(keys), bool)
     if len(content):
         low, high = (np.repeat(f.reduceat(content[order], at), size) for f in (np.minimum, np.maximum))
-        same = (low == high) & (low > 0)
-    kinds = [(_PATH, many & same), (_BRANCH, many & ~same)] if len(content) else [(_EDGE, many)]
-    bucket = sent.column("bucket")[0].as_py()
-    return pa.concat_tables(messages(grp[order][m], bucket, kind, keys[order][m], least[m], reply=True) for kind, m in kinds)
+        branches = (low != high) | (low == 0)
+    many = np.repeat(size > 1, size)
+    bucket, kind = sent.column("bucket")[0].as_py(), sent.column("kind")[0].as_py()
+    return messages(grp[order][many], bucket, kind, keys[order][many], least[many], branches[many], reply=True)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
