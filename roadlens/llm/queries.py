@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import decontaminate, extract, language, repeats, toxicity, url_rules, warc
+from roadlens.llm import decontaminate, extract, language, packing, repeats, topk, toxicity, url_rules, warc
 from roadlens.session import shared_dir
 
 
@@ -89,3 +90,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     left = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Per piece of a document: the training sequence that it goes into, and where.
+
+    ``tokenizer`` is the path of a byte-level vocabulary; by default the one in
+    the folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(packing.cut_documents(_table(spark, data_dir, "documents"), packing.read_vocabulary(path), with_ids=False))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding: the five others with the highest inner product, in steps of 1/256."""
+    value = F.transform("embedding", lambda x: x.cast("double"))
+    usable = ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = _table(spark, data_dir, "embeddings").where(usable).select("vec_id", F.transform(value, lambda x: F.floor(x * 256)).alias("vector"))
+    return topk.top_rows(vectors, F.col("vec_id") % 50 == 0, k=5)
