@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import decontaminate, extract, language, packing, repeats, topk, toxicity, url_rules, warc
+from roadlens.llm import decontaminate, extract, language, near, packing, repeats, topk, toxicity, url_rules, warc
 from roadlens.session import shared_dir
 
 
@@ -108,3 +108,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     vectors = _table(spark, data_dir, "embeddings").where(usable).select("vec_id", F.transform(value, lambda x: F.floor(x * 256)).alias("vector"))
     return topk.top_rows(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the size of its set of five-word shingles, and the group of near duplicates it belongs to."""
+    return near.link_near(_table(spark, data_dir, "documents"))
