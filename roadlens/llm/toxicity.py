@@ -19,7 +19,7 @@ kept as they are; result columns replace columns of the same name.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -51,40 +51,61 @@ def _symbols(term: str) -> tuple[int, ...]:
     return tuple(int(s) for s in _SYMBOL[np.frombuffer(term.encode(), np.uint8)] if s != _SKIP)
 
 
-def learn_terms(texts: list[str], toxic: np.ndarray, least_share: float = 0.01, purity: float = 0.95, most: int = MAX_TERMS) -> list[tuple[str, bool]]:
+def _text_words(texts: pa.Array, toxic: np.ndarray) -> Iterator[tuple[set[str], bool]]:
+    """The distinct words of each text with its label; copies of a text count once."""
+    seen = set()
+    for k in range(0, len(texts), 1000):
+        words = split_words(texts.slice(k, 1000), ALPHANUMERIC, lower=True)
+        raw = words.data.tobytes()
+        for i, (low, high) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
+            if low == high or (mark := hash(raw[words.start[low] : words.end[high - 1]])) in seen:
+                continue
+            seen.add(mark)
+            yield {raw[a:b].decode() for a, b in zip(words.start[low:high].tolist(), words.end[low:high].tolist(), strict=True) if b - a <= 64}, bool(toxic[k + i])
+
+
+def learn_terms(texts: pa.Array, toxic: np.ndarray, least_share: float = 0.01, purity: float = 0.95, most: int = MAX_TERMS) -> list[tuple[str, bool]]:
     """Terms of toxic texts as (letters, open end); an open end stands for any continuation.
 
-    A term stands in at least ``least_share`` of the toxic texts; copies of a text count once.
+    A term stands in at least ``least_share`` of the toxic texts. Clean texts
+    are only searched for what toxic texts have often, which keeps counts small.
     """
-    labels = dict(zip(texts, toxic, strict=True))
-    texts, toxic = list(labels), np.array([*labels.values()])
-    least_texts = max(3, least_share * toxic.sum())
-    known: dict[bool, Counter] = {True: Counter(), False: Counter()}
-    for text, label in zip(texts, toxic, strict=True):
-        words = split_words(pa.array([text]), ALPHANUMERIC, lower=True)
-        raw = words.data.tobytes()
-        known[bool(label)].update({raw[a:b].decode() for a, b in zip(words.start, words.end, strict=True) if b - a <= 64})
-    share = max(1, int(toxic.sum())) / max(1, len(toxic) - int(toxic.sum()))
-
-    def pure(bad: int, good: int) -> bool:
-        return bad >= least_texts and bad >= purity * (bad + good * max(1.0, share))
-
-    begins: dict[bool, Counter] = {True: Counter(), False: Counter()}
-    kinds: dict[str, set[str]] = defaultdict(set)
-    for label, words in known.items():
-        for word, n in words.items():
-            for k in range(SHORTEST, len(word) + 1):
-                begins[label][word[:k]] += n
-                if label and len(kinds[word[:k]]) < 8:
-                    kinds[word[:k]].add(word)
+    bad: Counter = Counter()
+    count = [0, 0]
+    for words, label in _text_words(texts.filter(pa.array(toxic > 0)), toxic[toxic > 0]):
+        count[label] += 1
+        bad.update(w for w in words if len(w) >= SHORTEST)
+    least = max(3, least_share * count[True])
+    begins: Counter = Counter()
+    kinds: Counter = Counter()
+    size, open_ = SHORTEST, [*bad.items()]
+    while open_:  # a beginning is only as frequent as the shorter ones within it
+        longer: Counter = Counter()
+        for word, n in open_:
+            longer[word[:size]] += n
+            kinds[word[:size]] += 1
+        begins.update({b: n for b, n in longer.items() if n >= least})
+        open_ = [(word, n) for word, n in open_ if len(word) > size and longer[word[:size]] >= least]
+        size += 1
+    good: Counter = Counter()
+    good_begins: Counter = Counter()
+    for words, label in _text_words(texts.filter(pa.array(toxic == 0)), toxic[toxic == 0]):
+        count[label] += 1
+        for word in words:
+            for size in range(SHORTEST, len(word) + 1):
+                if word[:size] not in begins:
+                    break
+                good_begins[word[:size]] += 1
+            else:
+                good[word] += 1
+    share = max(1.0, count[True] / max(1, count[False]))
+    pure = lambda n, clean: n >= least and n >= purity * (n + clean * share)
     found: dict[tuple[str, bool], int] = {}
-    for word, n in known[True].items():
-        if len(word) < SHORTEST:
-            continue
-        stem = next((word[:k] for k in range(SHORTEST, len(word)) if len(kinds[word[:k]]) >= 8 and pure(begins[True][word[:k]], begins[False][word[:k]])), None)
+    for word, n in bad.items():
+        stem = next((b for k in range(SHORTEST, len(word)) if kinds[b := word[:k]] >= 8 and pure(begins[b], good_begins[b])), None)
         if stem:
-            found[stem, True] = begins[True][stem]
-        elif pure(n, known[False][word]):
+            found[stem, True] = begins[stem]
+        elif pure(n, good[word]):
             found[word, False] = n
     return sorted(found, key=lambda t: (-found[t], t))[:most]
 
@@ -173,7 +194,7 @@ def _quoted(before: str, after: str) -> bool:
 
 
 def features(column: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    """Per text: how much open and how much quoted use of terms it has, each as n / (n + 1)."""
+    """Per text: how much open and how much quoted use of terms it has, each as log(1 + count)."""
     words = split_words(column, ALPHANUMERIC)
     out = np.zeros((len(column), 2))
     _, at = text_buffer(column)
@@ -184,14 +205,14 @@ def features(column: pa.Array, lexicon: Lexicon) -> np.ndarray:
         high = at[i + 1] if last == words.bounds[i + 1] - 1 else words.start[last + 1]
         around = (words.data[low : words.start[h]], words.data[words.end[h] : high])
         out[i, int(_quoted(*(x.tobytes().decode(errors="replace") for x in around)))] += 1
-    return out / (out + 1)
+    return np.log1p(out)
 
 
 class Model:
     """The lexicon with the weights of its features."""
 
-    def __init__(self, texts: list[str], toxic: np.ndarray, ridge: float = 0.1):
-        parts = [(pa.array(texts[k : k + 1000], pa.string()), toxic[k : k + 1000]) for k in range(0, len(texts), 1000)]
+    def __init__(self, texts: pa.Array, toxic: np.ndarray, ridge: float = 0.1):
+        parts = [(texts.slice(k, 1000), toxic[k : k + 1000]) for k in range(0, len(texts), 1000)]
         terms = learn_terms(texts, toxic)
         self.lexicon, strict = Lexicon(terms), set()
         while found := self._misspelled_in_clean(parts):
@@ -223,8 +244,8 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """Fit on about ``rows`` of the documents that ``labels`` (key, toxic) covers."""
     labels = labels.select(key, "toxic").where(F.col("toxic").isNotNull() & F.col(key).isNotNull())
     sample = labels.where(F.rand(seed) < rows / max(1, labels.count()))
-    found = docs.select(key, text).join(F.broadcast(sample), key).select(F.coalesce(text, F.lit("")).alias("text"), "toxic").toPandas()
-    return Model(found["text"].tolist(), found["toxic"].to_numpy(float))
+    found = docs.select(key, text).join(F.broadcast(sample), key).select(F.coalesce(text, F.lit("")).alias("text"), F.col("toxic").cast("double")).toArrow()
+    return Model(pa.chunked_array(found.column("text").chunks, pa.string()).combine_chunks(), found.column("toxic").to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
