@@ -1,35 +1,36 @@
 """Boosted-tree model: design matrix, training, scoring and split counts.
 
-Training uses MLlib's distributed gradient-boosted trees with logistic loss.
-The tree learner has no missing-value branch, so each feature enters the
-design matrix twice: its value with NULL as 0, and a 0/1 flag that it was
-missing, which lets a tree separate missing values with one split.
+A fit is the work of one task on at most ``MAX_FIT_ROWS`` labelled trips, so
+the many fits of a model selection run side by side; scoring runs over all
+trips wherever they lie. A saved model is a table of tree nodes. The design
+vector has each feature twice, its value with NULL as 0 and a 0/1 flag that it
+was missing; the trees read the raw values and handle missing ones themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.operators.trees import Trees, grow
 from roadlens.schema import MODEL_FEATURES, TRIP
 
+# Labelled trips that one fit learns from; of more, a random sample is taken.
+MAX_FIT_ROWS = 200_000
+# Trips that one task scores with one of many models.
+SCORE_ROWS = 100_000
 MISSING = "_missing"
 
 
 @dataclass(frozen=True)
 class TreeParams:
-    """Boosting parameters in the vocabulary of the model-selection grid.
-
-    Column sampling per tree and per level has no separate MLlib knob; MLlib
-    samples features at every node, so their product is used as the share.
-    """
+    """Boosting parameters of a fit."""
     max_depth: int = 5
     subsample: float = 1.0
     colsample_bytree: float = 0.7
@@ -39,22 +40,6 @@ class TreeParams:
     min_child_weight: int = 1
     seed: int = 1021
 
-    def classifier(self) -> GBTClassifier:
-        share = self.colsample_bytree * self.colsample_bylevel
-        return GBTClassifier(
-            featuresCol="features", labelCol="label", lossType="logistic",
-            maxIter=self.rounds, stepSize=self.learning_rate, maxDepth=self.max_depth,
-            subsamplingRate=self.subsample, featureSubsetStrategy=f"{share:.4f}",
-            minInstancesPerNode=self.min_child_weight, minInfoGain=0.0, seed=self.seed)
-
-    def as_row(self) -> dict:
-        return asdict(self)
-
-
-def design_columns(features: Sequence[str] = MODEL_FEATURES) -> list[str]:
-    """Input columns of the assembled vector: values, then missing flags."""
-    return list(features) + [f"{f}{MISSING}" for f in features]
-
 
 def with_design_columns(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Add the imputed values and missing flags the assembler reads."""
@@ -79,31 +64,86 @@ def feature_matrix(labelled: DataFrame, features: Sequence[str] = MODEL_FEATURES
                       F.col("label").cast("double").alias("label"))
 
 
-def fit(design: DataFrame, params: TreeParams) -> PipelineModel:
-    """Train on a design matrix (``features``, ``label``)."""
-    return Pipeline(stages=[params.classifier()]).fit(design)
+def training_rows(design: DataFrame, *extra: str, seed: int = 1021) -> pa.Table:
+    """The rows to fit on, in a fixed order."""
+    share = MAX_FIT_ROWS / max(1, design.count())
+    rows = design if share >= 1 else design.where(F.rand(seed) < share)
+    return rows.select(TRIP, "raw_features", "label", *extra).orderBy(TRIP).toArrow()
+
+
+def _values(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Rows x features, with NaN for a missing value."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1) if len(column) else np.zeros((0, len(MODEL_FEATURES)))
+
+
+def fit_many(spark: SparkSession, rows: pa.Table, grid: Sequence[TreeParams], folds: Sequence[int | None]) -> DataFrame:
+    """Fit each of ``grid`` without each of ``folds``, one fit per task: grid_index, fold, model."""
+    x, y = _values(rows.column("raw_features")), rows.column("label").to_numpy()
+    fold = rows.column("fold").to_numpy() if "fold" in rows.column_names else np.full(len(y), -1)
+    tasks = [(i, f) for f in folds for i in range(len(grid))]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for task in batch.column("id").to_pylist():
+                i, f = tasks[task]
+                kept = fold != f if f is not None else slice(None)
+                model = grow(x[kept], y[kept], **asdict(grid[i])).pack()
+                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([f], pa.int32()), pa.array([model], pa.binary())], ["grid_index", "fold", "model"])
+
+    return spark.range(0, len(tasks), 1, len(tasks)).mapInArrow(run, "grid_index int, fold int, model binary")
+
+
+def fit(design: DataFrame, params: TreeParams) -> Trees:
+    """Train on a design matrix (``raw_features``, ``label``)."""
+    fitted = fit_many(design.sparkSession, training_rows(design), [params], [None])
+    return Trees.unpack(bytes(fitted.first()["model"]))
 
 
-def score(model: PipelineModel, design: DataFrame) -> DataFrame:
+def score(model: Trees, design: DataFrame) -> DataFrame:
     """Trip id, integer label and predicted probability of label 1."""
-    scored = model.transform(design)
-    return scored.select(TRIP, F.col("label").cast("int").alias("label"),
-                         vector_to_array("probability")[1].alias("score"))
-
-
-def split_counts(spark: SparkSession, model_path: str,
-                 features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Splits per feature over all trees of a saved model (not gain).
-
-    Reads the saved node table, keeps internal nodes and counts them by
-    the feature they test; a split on a missing flag counts for its feature.
-    """
-    stage = spark.read.parquet(f"{model_path}/stages/*/data")
-    internal = stage.where(F.col("nodeData.leftChild") >= 0)
-    counts = internal.groupBy(F.col("nodeData.split.featureIndex").alias("idx")).agg(
-        F.count(F.lit(1)).alias("splits"))
-    n = len(features)
-    names = spark.createDataFrame([(i, f) for i, f in enumerate(features)], "idx int, feature string")
-    base = counts.withColumn("idx", (F.col("idx") % n).cast("int"))
-    return base.join(F.broadcast(names), "idx").groupBy("feature").agg(
-        F.sum("splits").cast("long").alias("splits"))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chance = pa.array(model.probability(_values(batch.column("raw_features"))))
+            yield pa.RecordBatch.from_arrays([batch.column(TRIP), batch.column("label"), chance], [TRIP, "label", "score"])
+
+    rows = design.select(TRIP, F.col("label").cast("int").alias("label"), "raw_features")
+    return rows.mapInArrow(run, f"{TRIP} string, label int, score double")
+
+
+def score_folds(models: DataFrame, design: DataFrame, points: int) -> DataFrame:
+    """Score every trip with the models that were fitted without its fold, one for each of ``points``: grid_index, fold, label, score."""
+    parts = F.lit(max(1, -(-design.count() // SCORE_ROWS)))
+    keys = ["grid_index", "fold", "part"]
+    sent = models.withColumn("part", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
+    rows = design.select("fold", F.col("label").cast("int").alias("label"), "raw_features", F.pmod(F.xxhash64(TRIP), parts).cast("int").alias("part"))
+    rows = rows.withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+
+    def run(trips: pa.Table, model: pa.Table) -> pa.Table:
+        chance = Trees.unpack(model.column("model")[0].as_py()).probability(_values(trips.column("raw_features"))) if len(trips) else []
+        return trips.select(["grid_index", "fold", "label"]).append_column("score", pa.array(chance, pa.float64()))
+
+    return rows.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInArrow(run, "grid_index int, fold int, label int, score double")
+
+
+def save_model(spark: SparkSession, model: Trees, path: str) -> None:
+    """Write the nodes of all trees as a table, overwriting the model that is there."""
+    tree, node = np.indices(model.feature.shape)
+    columns = {"tree": tree, "node": node, **vars(model)}
+    nodes = pa.table({name: pa.array(values.ravel()) for name, values in columns.items()})
+    spark.createDataFrame(nodes).write.mode("overwrite").parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> Trees:
+    """Read a saved model."""
+    nodes = spark.read.parquet(path).orderBy("tree", "node").toArrow()
+    shape = nodes.column("tree")[-1].as_py() + 1, -1
+    return Trees(*(nodes.column(c).to_numpy().reshape(shape) for c in ("feature", "threshold", "missing_left", "value")))
+
+
+def split_counts(spark: SparkSession, model_path: str, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """Splits per feature over all trees of a saved model (not gain)."""
+    names = F.element_at(F.array(*map(F.lit, features)), F.col("feature").cast("int") + 1)
+    inner = spark.read.parquet(model_path).where("feature >= 0")
+    return inner.groupBy(names.alias("feature")).agg(F.count(F.lit(1)).alias("splits"))

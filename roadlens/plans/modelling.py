@@ -1,31 +1,31 @@
 """Modelling jobs: dataset, model selection, final model, scoring, importance.
 
-Trips' feature rows are joined with their resolved labels; MLlib's
-gradient-boosted trees are trained on the design matrix. Model selection
-fits every grid point on every fold; those fits are independent MLlib jobs
-and run concurrently from a thread pool, as Spark's own cross-validator
-does. Selection results and the final model are written under an artifact
-folder of the data source, so scoring and reporting runs reuse them.
+Trips' feature rows are joined with their resolved labels; boosted trees are
+trained on the design matrix. Model selection fits every grid point on every
+fold, each fit as one task. Selection results and the final model are written
+under an artifact folder that stands for the tables they came from, so scoring
+and reporting runs reuse them, and changed tables get results of their own.
 """
 
 from __future__ import annotations
 
 import itertools
 import logging
-from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from roadlens.operators.metrics import binary_metrics, roc_auc
-from roadlens.operators.model import TreeParams, feature_matrix, fit, score, split_counts
+from roadlens.operators.model import (
+    TreeParams, feature_matrix, fit, fit_many, load_model, save_model, score, score_folds, split_counts, training_rows,
+)
+from roadlens.operators.trees import Trees
 from roadlens.operators.splits import stratified_folds, stratified_split
 from roadlens.plans.labels import resolved_labels
 from roadlens.plans.telemetry import feature_table
 from roadlens.schema import FEATURE_COLUMNS, TRIP
-from roadlens.session import artifact_dir, work_dir
+from roadlens.session import artifact_dir, table_version, work_dir
 
 log = logging.getLogger("roadlens")
 
@@ -40,7 +40,6 @@ GRID = [TreeParams(**dict(zip(GRID_VALUES, combo)))
         for combo in itertools.product(*GRID_VALUES.values())]
 FOLDS = 5
 SEED = 1021
-ROWS_PER_PARTITION = 200_000
 
 
 def labelled_features(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
@@ -65,71 +64,46 @@ def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_matrix(labelled_features(spark, data_dir))
 
 
-def _persisted(design: DataFrame) -> DataFrame:
-    """Cache a design matrix in partitions sized for its row count."""
-    rows = design.count()
-    parts = max(1, -(-rows // ROWS_PER_PARTITION))
-    out = design.repartition(parts).persist()
-    out.count()
-    return out
-
-
 def auc_of(scored: DataFrame) -> float | None:
     """Exact tie-aware ROC-AUC of a scored frame as a number."""
     return roc_auc(scored).select("auc").first()[0]
 
 
-def concurrent_fits(spark: SparkSession, design: DataFrame, fits: int) -> int:
-    """How many fits to run at once: enough to keep every core busy.
-
-    Each boosting round of a fit is a few small Spark jobs, one task per
-    partition of the design matrix, so a lone fit on a small matrix leaves
-    most cores idle. Twice the cores over the tasks a fit runs keeps the
-    scheduler fed without queueing fits behind each other; more only adds
-    scheduling contention.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    per_fit = max(1, design.rdd.getNumPartitions())
-    return max(1, min(fits, 2 * cores // per_fit))
+def fold_aucs(scored: DataFrame) -> DataFrame:
+    """Exact ROC-AUC of each (grid_index, fold), ties counted half; null without both labels."""
+    keys = ["grid_index", "fold"]
+    steps = scored.groupBy(*keys, "score").agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+    below = F.sum("neg").over(Window.partitionBy(*keys).orderBy("score")) - F.col("neg")
+    won = steps.withColumn("won", F.col("pos") * (below + F.col("neg") / 2))
+    pairs = F.sum("pos") * F.sum("neg")
+    return won.groupBy(*keys).agg(F.sum(F.col("pos") + F.col("neg")).alias("n_valid"), F.try_divide(F.sum("won"), pairs).alias("auc"))
 
 
 def cross_validate(spark: SparkSession, labelled: DataFrame, grid: list[TreeParams] = GRID,
-                   k: int = FOLDS, seed: int = SEED, parallelism: int | None = None) -> DataFrame:
-    """Validation AUC of every grid point on every fold (grid x k rows).
-
-    ``parallelism`` fits run concurrently; by default ``concurrent_fits``.
-    """
-    design = _persisted(feature_matrix(stratified_folds(labelled, k, seed), extra=["fold"]))
-    folds = [(f, design.where(F.col("fold") != f), design.where(F.col("fold") == f))
-             for f in range(k)]
-    parallelism = parallelism or concurrent_fits(spark, design, k * len(grid))
-
-    def run(task):
-        (fold, train, valid), (i, params) = task
-        model = fit(train, params)
-        return i, fold, valid.count(), auc_of(score(model, valid))
-
-    tasks = list(itertools.product(folds, enumerate(grid)))
-    with ThreadPool(parallelism) as pool:
-        results = pool.map(run, tasks, chunksize=1)
-    design.unpersist()
-    rows = [(grid[i].max_depth, grid[i].subsample, grid[i].colsample_bytree,
-             grid[i].colsample_bylevel, i, fold, n, auc) for i, fold, n, auc in results]
-    schema = ("max_depth int, subsample double, colsample_bytree double, "
-              "colsample_bylevel double, grid_index int, fold int, n_valid bigint, auc double")
-    return spark.createDataFrame(rows, schema)
+                   k: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Validation AUC of every grid point on every fold (grid x k rows)."""
+    design = feature_matrix(stratified_folds(labelled, k, seed), extra=["fold"]).checkpoint()
+    models = fit_many(spark, training_rows(design, "fold"), grid, range(k)).checkpoint()
+    points = spark.createDataFrame(
+        [(i, p.max_depth, p.subsample, p.colsample_bytree, p.colsample_bylevel) for i, p in enumerate(grid)],
+        "grid_index int, max_depth int, subsample double, colsample_bytree double, colsample_bylevel double")
+    return points.join(fold_aucs(score_folds(models, design, len(grid))), "grid_index").select(*points.columns[1:], "grid_index", "fold", "n_valid", "auc")
+
+
+def _artifact(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of a result that was made from the training tables as they are now."""
+    version = table_version(spark, data_dir, "readings", "trip_labels")
+    return artifact_dir(spark, data_dir, version, name)
 
 
 def _selection_path(spark: SparkSession, data_dir: str) -> str:
-    return artifact_dir(spark, data_dir, "cv_folds")
+    return _artifact(spark, data_dir, "cv_folds")
 
 
-def run_cross_validation(spark: SparkSession, data_dir: str,
-                         parallelism: int | None = None) -> DataFrame:
+def run_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the grid on labelled training trips and save the fold table."""
     path = _selection_path(spark, data_dir)
-    cross_validate(spark, labelled_features(spark, data_dir),
-                   parallelism=parallelism).write.mode("overwrite").parquet(path)
+    cross_validate(spark, labelled_features(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -150,10 +124,9 @@ def summarize_selection(folds: DataFrame) -> DataFrame:
             .orderBy("grid_index").select(*keys, "mean_auc", "best"))
 
 
-def model_selection_job(spark: SparkSession, data_dir: str,
-                        parallelism: int | None = None) -> DataFrame:
+def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 5-fold validation AUC of each of the 16 grid points, best flagged."""
-    summary = summarize_selection(run_cross_validation(spark, data_dir, parallelism))
+    summary = summarize_selection(run_cross_validation(spark, data_dir))
     best = summary.where("best").first()
     log.info("best grid point %s with cross-validated AUC %.6f",
              {k: best[k] for k in GRID_VALUES}, best["mean_auc"])
@@ -174,19 +147,19 @@ def best_params(spark: SparkSession, data_dir: str) -> TreeParams:
 
 
 def _model_path(spark: SparkSession, data_dir: str) -> str:
-    return artifact_dir(spark, data_dir, "final_model")
+    return _artifact(spark, data_dir, "final_model")
 
 
 def final_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all labelled training trips with the selected parameters, save
     the model (overwrite) and return the in-sample scores."""
     params = best_params(spark, data_dir)
-    design = _persisted(feature_matrix(labelled_features(spark, data_dir)))
+    design = feature_matrix(labelled_features(spark, data_dir)).persist()
     model = fit(design, params)
     path = _model_path(spark, data_dir)
-    model.write().overwrite().save(path)
+    save_model(spark, model, path)
     scored = score(model, design).select(TRIP, "label", "score")
-    scored_path = artifact_dir(spark, data_dir, "scores_train")
+    scored_path = _artifact(spark, data_dir, "scores_train")
     scored.write.mode("overwrite").parquet(scored_path)
     design.unpersist()
     out = spark.read.parquet(scored_path)
@@ -194,24 +167,26 @@ def final_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Load the final model, training it first if none was saved."""
+def saved_model(spark: SparkSession, data_dir: str) -> Trees:
+    """Load the final model; only if none was saved, train it first."""
     path = _model_path(spark, data_dir)
     try:
-        return PipelineModel.load(path)
-    except Exception:
-        final_model_job(spark, data_dir)
-        return PipelineModel.load(path)
+        return load_model(spark, path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    final_model_job(spark, data_dir)
+    return load_model(spark, path)
 
 
 def score_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score labelled hold-out trips with the saved model and write the scores."""
     model = saved_model(spark, data_dir)
     design = feature_matrix(labelled_features(spark, data_dir, "test"))
-    path = artifact_dir(spark, data_dir, "scores_test")
+    path = _artifact(spark, data_dir, "scores_test")
     score(model, design).write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
-    in_sample = auc_of(score(model, feature_matrix(labelled_features(spark, data_dir))))
+    in_sample = auc_of(spark.read.parquet(_artifact(spark, data_dir, "scores_train")))
     log.info("hold-out ROC-AUC %s; in-sample ROC-AUC %s", auc_of(out), in_sample)
     return out
 
@@ -221,7 +196,7 @@ def split_train_evaluate(spark: SparkSession, data_dir: str,
     """Train on 70% of labelled trips per class and evaluate on the other 30%."""
     params = params or TreeParams()
     labelled = stratified_split(labelled_features(spark, data_dir), 0.3, SEED)
-    design = _persisted(feature_matrix(labelled, extra=["split"]))
+    design = feature_matrix(labelled, extra=["split"]).persist()
     balance = design.groupBy("split").agg(F.count(F.lit(1)).alias("n"),
                                           F.sum("label").alias("positives"))
     for row in balance.collect():

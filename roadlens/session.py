@@ -91,6 +91,18 @@ def artifact_dir(spark: SparkSession, source: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "roadlens", "artifacts", source_key(source), *parts])
 
 
+def table_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A short name for the present state of some tables: their files, sizes and times of change."""
+    found = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((name, file.getPath().getName(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:16]
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

@@ -10,11 +10,11 @@ batch computation inside ``foreachBatch``.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.operators.model import feature_matrix, score
+from roadlens.operators.model import feature_matrix, load_model, score
+from roadlens.operators.trees import Trees
 from roadlens.plans.features import trip_features
 from roadlens.schema import READING_COLUMNS, TRIP
 from roadlens.streaming.dedupe import unusable
@@ -25,7 +25,7 @@ SESSION_KEY = "_session_key"
 
 
 def score_sessions(spark: SparkSession, closed: DataFrame, source: DataFrame,
-                   model: PipelineModel) -> DataFrame:
+                   model: Trees) -> DataFrame:
     """Scores of closed sessions from their on-time readings in ``source``."""
     keys = closed.select(TRIP, "session_start", "session_end").withColumn(
         SESSION_KEY, F.concat_ws("@", TRIP, F.col("session_start").cast("string")))
@@ -42,7 +42,7 @@ def score_sessions(spark: SparkSession, closed: DataFrame, source: DataFrame,
 def run_stream_score(spark: SparkSession, folder: str, out_dir: str, model_path: str,
                      table: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Score the sessions closed by the readings available in ``folder``."""
-    model = PipelineModel.load(model_path)
+    model = load_model(spark, model_path)
     reader = spark.read.schema(READING_STREAM_SCHEMA)
     if table:
         reader = reader.option("pathGlobFilter", f"{table}.parquet")
