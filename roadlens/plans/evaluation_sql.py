@@ -4,9 +4,7 @@ The area under the ROC curve is checked by brute force over all
 (positive, negative) pairs, independently of the running-sum form.
 """
 
-from roadlens.plans.evaluation import PLOTTED_FEATURES
 from roadlens.plans.labels_sql import FEED
-from roadlens.plans.telemetry_sql import trip_features_sql
 
 # Labelled trips with the baseline score: share of readings above 20 m/s.
 SCORED = FEED + """,
@@ -100,9 +98,8 @@ def _stacked_features(features: list[str]) -> str:
 
 
 def feature_histograms_sql(features: list[str]) -> str:
-    """Per-feature trim and per-class histograms over the feature table's SQL."""
+    """Per-feature trim and per-class histograms over a feature table named ``features``."""
     return "WITH" + FEED + f""",
-features AS ({trip_features_sql(True)}),
 labelled AS (SELECT f.*, r.label FROM features f JOIN resolved r ON f.bookingID = r.bookingID),
 stacked AS ({_stacked_features(features)}),
 present AS (SELECT * FROM stacked WHERE value IS NOT NULL AND NOT isnan(value)),
@@ -124,6 +121,3 @@ SELECT c.feature, c.label, CAST(g.bin AS INTEGER) AS bin, s.lo + g.bin * s.w AS
   CASE WHEN s.w > 0 THEN COALESCE(k.trips, 0) / (c.cn * s.w) END AS density
 FROM classes c JOIN span s ON c.feature = s.feature CROSS JOIN generate_series(0, 19) AS g(bin)
 LEFT JOIN counts k ON k.feature = c.feature AND k.label = c.label AND k.bin = g.bin"""
-
-
-FEATURE_HISTOGRAMS_SQL = feature_histograms_sql(PLOTTED_FEATURES)

@@ -1,7 +1,6 @@
 """Reference SQL (DuckDB dialect): the one-shot answers the incremental jobs must equal."""
 
 from roadlens.plans.labels_sql import FEED
-from roadlens.plans.telemetry_sql import TRIP_FEATURES_SQL
 
 SPEED_PROFILE_UPSERT_SQL = """
 SELECT bookingID, COUNT(*) AS n_rows, COUNT(DISTINCT second) AS n_seconds,
@@ -14,5 +13,3 @@ SELECT bookingID, label, src_file FROM (
   SELECT bookingID, label, src_file,
     ROW_NUMBER() OVER (PARTITION BY bookingID ORDER BY src_file, line_no) AS rn
   FROM feed WHERE label IS NOT NULL) WHERE rn = 1"""
-
-TRIP_FEATURE_UPSERT_SQL = TRIP_FEATURES_SQL

@@ -1,10 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the telemetry jobs.
+"""SQL (DuckDB dialect) that states what the simpler telemetry jobs return.
 
-Each constant states, as plain SQL over the ``readings`` table, what one job
-returns. The SQL is written independently of the Spark plans: thresholds and
-offsets are joined back instead of windowed, and run lengths use the
-gaps-and-islands form (``seq - row_number()`` per sign) instead of the
-one-pass running break, so agreement between the two is a real check.
+The feature jobs themselves are tested on small trips with results worked out
+by hand.
 """
 
 from __future__ import annotations
@@ -21,197 +18,6 @@ series AS (
   GROUP BY bookingID, second
 )"""
 
-# Gate limit, offsets over gate rows, calibrated axes and norms.
-CALIBRATED = SERIES + """,
-gate AS (
-  SELECT bookingID, quantile_cont(speed, 0.03) AS speed_3perc
-  FROM series GROUP BY bookingID
-),
-offsets AS (
-  SELECT s.bookingID, AVG(s.accx) AS accx_offset, AVG(s.accy) AS accy_offset,
-    AVG(s.accz) AS accz_offset
-  FROM series s JOIN gate g ON s.bookingID = g.bookingID
-  WHERE s.speed <= g.speed_3perc
-  GROUP BY s.bookingID
-),
-calibrated AS (
-  SELECT s.bookingID, s.second, s.bearing,
-    s.accx - o.accx_offset AS accx, s.accy - o.accy_offset AS accy,
-    s.accz - o.accz_offset AS accz, s.gyrox, s.gyroy, s.gyroz, s.speed
-  FROM series s LEFT JOIN offsets o ON s.bookingID = o.bookingID
-),
-normed AS (
-  SELECT *, SQRT(accx*accx + accy*accy + accz*accz) AS acc3d,
-    SQRT(gyrox*gyrox + gyroy*gyroy + gyroz*gyroz) AS gyro3d,
-    SQRT(accx*accx + accy*accy + accz*accz)
-      * SQRT(gyrox*gyrox + gyroy*gyroy + gyroz*gyroz) AS acc3dgyro3d
-  FROM calibrated
-)"""
-
-_LAGGED = ["speed", "bearing", "accx", "accy", "accz", "gyrox", "gyroy", "gyroz"]
-_RUNS = ["speed", "accx", "accy", "accz", "gyrox", "gyroy", "gyroz",
-         "acc3d", "gyro3d", "acc3dgyro3d"]
-_CHANGE = {"accx", "accy", "accz", "gyrox", "gyroy", "gyroz"}
-_W = "(PARTITION BY bookingID ORDER BY second ASC NULLS FIRST)"
-
-
-def _sub(col: str, source: str, circular: bool) -> str:
-    diff = f"ABS({col} - LAG({source}, 5) OVER {_W})"
-    if circular:
-        diff = f"LEAST({diff}, 360 - {diff})"
-    return f"COALESCE({diff}, 0) AS {col}_sub_t5"
-
-
-def _steps(compat: bool) -> str:
-    subs = ",\n    ".join(
-        _sub(c, "accy" if (compat and c == "accz") else c, (not compat) and c == "bearing")
-        for c in _LAGGED)
-    return f""",
-lagged AS (
-  SELECT *,
-    {subs},
-    COALESCE(second - LAG(second, 5) OVER {_W}, 0) AS second_sub_t5
-  FROM normed
-),
-steps AS (
-  SELECT *,
-    CASE WHEN second_sub_t5 = 0 THEN 0 ELSE speed_sub_t5 / second_sub_t5 END AS speed_rate,
-    CASE WHEN second_sub_t5 = 0 THEN 0 ELSE accx_sub_t5 / second_sub_t5 END AS accx_rate,
-    CASE WHEN second_sub_t5 = 0 THEN 0 ELSE bearing_sub_t5 / second_sub_t5 END AS disp
-  FROM lagged
-)"""
-
-
-def _thresholds(compat: bool) -> str:
-    names = ["accx", "accy", "accz", "gyrox", "gyroy"] + ([] if compat else ["speed"])
-    cols = ", ".join(f"quantile_cont({n}_sub_t5, 0.7) AS {n}_thr" for n in names)
-    return f""",
-thresholds AS (SELECT bookingID, {cols} FROM steps GROUP BY bookingID)"""
-
-
-def _profile(compat: bool) -> str:
-    speed_thr = "t.accx_thr" if compat else "t.speed_thr"
-    return f""",
-profile AS (
-  SELECT s.bookingID,
-    MAX(s.second) AS travel_sec,
-    quantile_cont(s.speed_rate, 0.99) AS speed_sub_t5_max,
-    STDDEV_SAMP(s.speed_rate) AS speed_sub_t5_std,
-    AVG(s.speed) AS speed_avg,
-    quantile_cont(s.speed, 0.5) AS speed_med,
-    quantile_cont(s.speed, 0.99) AS speed_max,
-    quantile_cont(s.disp, 0.9) AS disp_sub_t5_90perc,
-    COUNT(CASE WHEN s.accx_sub_t5 > t.accx_thr THEN 1 END) AS accx_sub_t5_cnt70perc,
-    quantile_cont(s.speed, 0.8) AS speed_80perc,
-    quantile_cont(s.speed, 0.9) AS speed_90perc,
-    quantile_cont(s.speed_rate, 0.9) AS speed_sub_t5_90perc,
-    AVG(s.disp) AS disp_sub_t5_avg,
-    COUNT(CASE WHEN s.accy_sub_t5 > t.accy_thr THEN 1 END) AS accy_sub_t5_cnt70perc,
-    STDDEV_SAMP(s.speed) AS speed_std,
-    COUNT(CASE WHEN s.accz_sub_t5 > t.accz_thr THEN 1 END) AS accz_sub_t5_cnt70perc,
-    COUNT(CASE WHEN s.speed_sub_t5 > {speed_thr} THEN 1 END) AS speed_sub_t5_cnt70perc,
-    quantile_cont(s.disp, 0.99) AS disp_sub_t5_max,
-    quantile_cont(s.speed_rate, 0.5) AS speed_sub_t5_med,
-    quantile_cont(s.gyroy, 0.5) AS gyroy_med,
-    quantile_cont(s.gyroz, 0.5) AS gyroz_med,
-    quantile_cont(s.accx, 0.99) AS accx_max,
-    COUNT(CASE WHEN s.gyrox_sub_t5 > t.gyrox_thr THEN 1 END) AS gyrox_sub_t5_cnt70perc,
-    AVG(s.speed_rate) AS speed_sub_t5_avg,
-    quantile_cont(s.disp, 0.8) AS disp_sub_t5_80perc,
-    STDDEV_SAMP(s.disp) AS disp_sub_t5_std,
-    STDDEV_SAMP(s.accz) AS accz_std,
-    quantile_cont(s.gyrox, 0.5) AS gyrox_med,
-    quantile_cont(s.accz, 0.99) AS accz_max,
-    quantile_cont(s.accy, 0.99) AS accy_max,
-    quantile_cont(s.accx_rate, 0.5) AS accx_sub_t5_med,
-    quantile_cont(s.speed_rate, 0.8) AS speed_sub_t5_80perc,
-    COUNT(CASE WHEN s.gyroy_sub_t5 > t.gyroy_thr THEN 1 END) AS gyroy_sub_t5_cnt70perc
-  FROM steps s LEFT JOIN thresholds t ON s.bookingID = t.bookingID
-  GROUP BY s.bookingID
-)"""
-
-
-def _sign(col: str, compat: bool) -> str:
-    if not compat:
-        return f"CAST(SIGN({col} - LAG({col}, 1) OVER {_W}) AS INTEGER) AS sgn_{col}"
-    source = "accy" if col == "accz" else col
-    diff = f"{col} - COALESCE(LAG({source}, 1) OVER {_W}, 0)"
-    if col in _CHANGE:
-        diff = f"ABS({diff})"
-    return f"CAST(SIGN({diff}) AS INTEGER) AS sgn_{col}"
-
-
-def _signs(compat: bool) -> str:
-    signs = ",\n    ".join(_sign(c, compat) for c in _RUNS)
-    return f""",
-signs AS (
-  SELECT bookingID, second, ROW_NUMBER() OVER {_W} AS seq,
-    {signs}
-  FROM normed
-)"""
-
-
-def _runs(compat: bool) -> str:
-    def island(c: str) -> str:
-        part = "accy" if (compat and c == "accz") else c
-        return (f"seq - ROW_NUMBER() OVER (PARTITION BY bookingID, sgn_{part} "
-                f"ORDER BY second ASC NULLS FIRST) AS g_{c}")
-    islands = ",\n    ".join(island(c) for c in _RUNS)
-    parts = [f""",
-islands AS (SELECT *,
-    {islands}
-  FROM signs)"""]
-    for c in _RUNS:
-        parts.append(f""",
-run_{c} AS (
-  SELECT bookingID, MAX(cnt) AS {c}_max_inc_num FROM (
-    SELECT bookingID, g_{c}, COUNT(*) AS cnt FROM islands WHERE sgn_{c} = 1
-    GROUP BY bookingID, g_{c}) GROUP BY bookingID
-)""")
-    if compat:
-        cols = ", ".join(f"run_{c}.{c}_max_inc_num" for c in _RUNS)
-        joins = " ".join(f"LEFT JOIN run_{c} ON run_speed.bookingID = run_{c}.bookingID"
-                         for c in _RUNS[1:])
-        parts.append(f""",
-runs AS (SELECT run_speed.bookingID, {cols}
-  FROM run_speed {joins})""")
-    else:
-        cols = ", ".join(f"COALESCE(run_{c}.{c}_max_inc_num, 0) AS {c}_max_inc_num"
-                         for c in _RUNS)
-        joins = " ".join(f"LEFT JOIN run_{c} ON trips.bookingID = run_{c}.bookingID"
-                         for c in _RUNS)
-        parts.append(f""",
-trips AS (SELECT DISTINCT bookingID FROM signs),
-runs AS (SELECT trips.bookingID, {cols} FROM trips {joins})""")
-    return "".join(parts)
-
-
-_PROFILE_COLUMNS = (
-    "travel_sec, speed_sub_t5_max, speed_sub_t5_std, speed_avg, speed_med, speed_max, "
-    "disp_sub_t5_90perc, accx_sub_t5_cnt70perc, speed_80perc, speed_90perc, "
-    "speed_sub_t5_90perc, disp_sub_t5_avg, accy_sub_t5_cnt70perc, speed_std, "
-    "accz_sub_t5_cnt70perc, speed_sub_t5_cnt70perc, disp_sub_t5_max, speed_sub_t5_med, "
-    "gyroy_med, gyroz_med, accx_max, gyrox_sub_t5_cnt70perc, speed_sub_t5_avg, "
-    "disp_sub_t5_80perc, disp_sub_t5_std, accz_std, gyrox_med, accz_max, accy_max, "
-    "accx_sub_t5_med, speed_sub_t5_80perc, gyroy_sub_t5_cnt70perc")
-
-
-def trip_features_sql(compat: bool, table: str = "readings") -> str:
-    """The 43-column feature table, with or without the compatibility quirks."""
-    runs = ", ".join(f"r.{c}_max_inc_num" for c in _RUNS)
-    prof = ", ".join(f"p.{c.strip()}" for c in _PROFILE_COLUMNS.split(","))
-    return ("WITH" + CALIBRATED + _steps(compat) + _thresholds(compat) + _profile(compat)
-            + _signs(compat) + _runs(compat) + f"""
-SELECT p.bookingID, {prof}, {runs}
-FROM profile p LEFT JOIN runs r ON p.bookingID = r.bookingID""").replace(
-                "FROM readings WHERE", f"FROM {table} WHERE")
-
-
-# Feature table exactly as the feature file computes it.
-TRIP_FEATURES_SQL = trip_features_sql(True)
-# Feature table with the quirks corrected.
-TRIP_FEATURES_CORRECTED_SQL = trip_features_sql(False)
-
 
 def _with(ctes: str, select: str) -> str:
     return "WITH" + ctes + "\n" + select
@@ -246,91 +52,12 @@ SINK_ROUNDTRIP_SQL = _with(SERIES, "SELECT bookingID, second, speed, accx FROM s
 SPEED_P3_SQL = _with(SERIES, """SELECT bookingID, quantile_cont(speed, 0.03) AS speed_3perc
 FROM series GROUP BY bookingID""")
 
-# Calibrated accelerometer axes.
-CALIBRATE_ACC_SQL = _with(CALIBRATED, """SELECT bookingID, second, speed, accx, accy, accz
-FROM calibrated""")
-
-# Norms of calibrated acceleration and rotation.
-VECTOR_NORMS_SQL = _with(CALIBRATED, """SELECT bookingID, second, acc3d, gyro3d, acc3dgyro3d
-FROM normed""")
-
-# Five-row changes (accz against the earlier accy).
-LAG_DIFF_SQL = _with(CALIBRATED + _steps(True), """SELECT bookingID, second, speed_sub_t5,
-  bearing_sub_t5, accx_sub_t5, accy_sub_t5, accz_sub_t5, gyrox_sub_t5, gyroz_sub_t5,
-  second_sub_t5 FROM steps""")
-
-# Five-row change rates.
-RATE_OF_CHANGE_SQL = _with(CALIBRATED + _steps(True), """SELECT bookingID, second,
-  speed_rate, accx_rate, disp FROM steps""")
-
-# Counts above the trip's own 70th percentile (speed against the accx threshold).
-THRESHOLD_COUNTS_SQL = _with(CALIBRATED + _steps(True) + _thresholds(True), """SELECT
-  s.bookingID,
-  COUNT(CASE WHEN s.accx_sub_t5 > t.accx_thr THEN 1 END) AS accx_sub_t5_cnt70perc,
-  COUNT(CASE WHEN s.accy_sub_t5 > t.accy_thr THEN 1 END) AS accy_sub_t5_cnt70perc,
-  COUNT(CASE WHEN s.accz_sub_t5 > t.accz_thr THEN 1 END) AS accz_sub_t5_cnt70perc,
-  COUNT(CASE WHEN s.gyrox_sub_t5 > t.gyrox_thr THEN 1 END) AS gyrox_sub_t5_cnt70perc,
-  COUNT(CASE WHEN s.gyroy_sub_t5 > t.gyroy_thr THEN 1 END) AS gyroy_sub_t5_cnt70perc,
-  COUNT(CASE WHEN s.speed_sub_t5 > t.accx_thr THEN 1 END) AS speed_sub_t5_cnt70perc
-FROM steps s JOIN thresholds t ON s.bookingID = t.bookingID GROUP BY s.bookingID""")
-
 # Speed percentiles per trip.
 SPEED_QUANTILES_SQL = _with(SERIES, """SELECT bookingID,
   quantile_cont(speed, 0.5) AS speed_med, quantile_cont(speed, 0.8) AS speed_80perc,
   quantile_cont(speed, 0.9) AS speed_90perc, quantile_cont(speed, 0.99) AS speed_max
 FROM series GROUP BY bookingID""")
 
-# Travel time and moments per trip.
-TRIP_MOMENTS_SQL = _with(CALIBRATED, """SELECT bookingID, MAX(second) AS travel_sec,
-  AVG(speed) AS speed_avg, STDDEV_SAMP(speed) AS speed_std, STDDEV_SAMP(accz) AS accz_std
-FROM calibrated GROUP BY bookingID""")
-
-# The 32 profile columns.
-TRIP_PROFILE_SQL = _with(CALIBRATED + _steps(True) + _thresholds(True) + _profile(True),
-                         "SELECT bookingID, " + _PROFILE_COLUMNS + " FROM profile")
-
-# Heading change rate statistics, plain and circular.
-BEARING_DISPERSION_SQL = _with(CALIBRATED + _steps(True), """SELECT bookingID,
-  AVG(disp) AS disp_sub_t5_avg, STDDEV_SAMP(disp) AS disp_sub_t5_std,
-  quantile_cont(disp, 0.8) AS disp_sub_t5_80perc, quantile_cont(disp, 0.9) AS disp_sub_t5_90perc,
-  quantile_cont(disp, 0.99) AS disp_sub_t5_max
-FROM steps GROUP BY bookingID""")
-
-BEARING_DISPERSION_CIRCULAR_SQL = _with(CALIBRATED + _steps(False), """SELECT bookingID,
-  AVG(disp) AS disp_avg, STDDEV_SAMP(disp) AS disp_std, quantile_cont(disp, 0.9) AS disp_90perc
-FROM steps GROUP BY bookingID""")
-
-# Speed change rate statistics and median accx rate.
-SPEED_CHANGE_PROFILE_SQL = _with(CALIBRATED + _steps(True), """SELECT bookingID,
-  AVG(speed_rate) AS speed_sub_t5_avg, STDDEV_SAMP(speed_rate) AS speed_sub_t5_std,
-  quantile_cont(speed_rate, 0.5) AS speed_sub_t5_med,
-  quantile_cont(speed_rate, 0.8) AS speed_sub_t5_80perc,
-  quantile_cont(speed_rate, 0.9) AS speed_sub_t5_90perc,
-  quantile_cont(speed_rate, 0.99) AS speed_sub_t5_max,
-  quantile_cont(accx_rate, 0.5) AS accx_sub_t5_med
-FROM steps GROUP BY bookingID""")
-
-# Rotation medians and calibrated acceleration P99s.
-AXIS_PROFILE_SQL = _with(CALIBRATED, """SELECT bookingID,
-  quantile_cont(gyrox, 0.5) AS gyrox_med, quantile_cont(gyroy, 0.5) AS gyroy_med,
-  quantile_cont(gyroz, 0.5) AS gyroz_med, quantile_cont(accx, 0.99) AS accx_max,
-  quantile_cont(accy, 0.99) AS accy_max, quantile_cont(accz, 0.99) AS accz_max
-FROM calibrated GROUP BY bookingID""")
-
-# Compatibility step signs.
-STEP_SIGN_SQL = _with(CALIBRATED + _signs(True), """SELECT bookingID, second, seq,
-  sgn_speed, sgn_acc3d, sgn_accx, sgn_gyrox, sgn_accz FROM signs""")
-
-_RUN_COLS = ", ".join(f"{c}_max_inc_num" for c in _RUNS)
-
-# Longest runs of increases, corrected (0 when none) and as the feature file has them.
-LONGEST_RUN_SQL = _with(CALIBRATED + _signs(False) + _runs(False),
-                        f"SELECT bookingID, {_RUN_COLS} FROM runs")
-LONGEST_RUN_COMPAT_SQL = _with(
-    CALIBRATED + _signs(True) + _runs(True),
-    f"""SELECT t.bookingID, {", ".join(f"r.{c}_max_inc_num" for c in _RUNS)}
-FROM (SELECT DISTINCT bookingID FROM series) t LEFT JOIN runs r ON t.bookingID = r.bookingID""")
-
 # Speed change against the latest row at least five seconds earlier.
 LAG_DIFF_BY_TIME_SQL = _with(SERIES + """,
 timed AS (
@@ -341,17 +68,3 @@ timed AS (
                 RANGE BETWEEN UNBOUNDED PRECEDING AND 5 PRECEDING)
 )""", """SELECT bookingID, second, COALESCE(ABS(speed - ref_speed), 0) AS speed_sub_5s,
   COALESCE(ABS(speed - ref_speed) / (second - ref_second), 0) AS rate_5s FROM timed""")
-
-_SPLIT_FEATURES = ", ".join(["bookingID", _PROFILE_COLUMNS, _RUN_COLS])
-
-
-def feature_job_sql(compat: bool) -> str:
-    """Feature tables of both splits with a split column."""
-    train = trip_features_sql(compat, "readings")
-    test = trip_features_sql(compat, "readings_holdout")
-    return (f"SELECT {_SPLIT_FEATURES}, 'train' AS split FROM ({train})\nUNION ALL\n"
-            f"SELECT {_SPLIT_FEATURES}, 'test' AS split FROM ({test})")
-
-
-TRIP_FEATURE_JOB_SQL = feature_job_sql(True)
-TRIP_FEATURE_JOB_CORRECTED_SQL = feature_job_sql(False)

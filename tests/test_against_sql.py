@@ -1,17 +1,15 @@
 """Every job with a SQL statement of its result, checked against DuckDB.
 
-The SQL is written independently of the Spark plans (joins instead of
-windows, gaps-and-islands instead of running breaks, brute-force pair counts
-for the ROC area, one batch query instead of incremental batches or streams). Checked on the sf0.01 tables and on the small copy with
-nulls, repeated rows and repeated keys.
+The SQL is written independently of the Spark plans (brute-force pair counts
+for the ROC area, one batch query instead of incremental batches or streams).
+Checked on the sf0.01 tables and on the small copy with nulls, repeated rows
+and repeated keys.
 """
 
 from __future__ import annotations
 
 import os
-import re
 
-import pandas as pd
 import pytest
 
 from roadlens.plans import evaluation as ev
@@ -27,7 +25,7 @@ from roadlens.plans import streams_sql as st_sql
 from roadlens.plans import telemetry as tel
 from roadlens.plans import telemetry_sql as tel_sql
 
-from conftest import assert_frames_equal, data_dir, duck
+from helpers import assert_frames_equal, data_dir, duck
 
 CASES = [
     (tel.scan_telemetry, tel_sql.SCAN_TELEMETRY_SQL),
@@ -36,25 +34,8 @@ CASES = [
     (tel.clip_speed_report, tel_sql.CLIP_SPEED_SQL),
     (tel.dedupe_seconds, tel_sql.DEDUPE_SECONDS_SQL),
     (tel.speed_p3, tel_sql.SPEED_P3_SQL),
-    (tel.calibrate_acc, tel_sql.CALIBRATE_ACC_SQL),
-    (tel.vector_norms, tel_sql.VECTOR_NORMS_SQL),
-    (tel.lag_diff, tel_sql.LAG_DIFF_SQL),
-    (tel.rate_of_change, tel_sql.RATE_OF_CHANGE_SQL),
     (tel.lag_diff_by_time, tel_sql.LAG_DIFF_BY_TIME_SQL),
-    (tel.threshold_counts, tel_sql.THRESHOLD_COUNTS_SQL),
     (tel.speed_quantiles, tel_sql.SPEED_QUANTILES_SQL),
-    (tel.trip_moments, tel_sql.TRIP_MOMENTS_SQL),
-    (tel.trip_profile, tel_sql.TRIP_PROFILE_SQL),
-    (tel.bearing_dispersion, tel_sql.BEARING_DISPERSION_SQL),
-    (tel.bearing_dispersion_circular, tel_sql.BEARING_DISPERSION_CIRCULAR_SQL),
-    (tel.speed_change_profile, tel_sql.SPEED_CHANGE_PROFILE_SQL),
-    (tel.axis_profile, tel_sql.AXIS_PROFILE_SQL),
-    (tel.step_sign, tel_sql.STEP_SIGN_SQL),
-    (tel.longest_run, tel_sql.LONGEST_RUN_SQL),
-    (tel.longest_run_compat, tel_sql.LONGEST_RUN_COMPAT_SQL),
-    (tel.trip_feature_job, tel_sql.TRIP_FEATURE_JOB_SQL),
-    (tel.trip_feature_job_corrected, tel_sql.TRIP_FEATURE_JOB_CORRECTED_SQL),
-    (tel.trip_features_distributed, tel_sql.TRIP_FEATURES_SQL),
     (lab.label_first, lab_sql.LABEL_FIRST_SQL),
     (lab.label_ingest_job, lab_sql.LABEL_INGEST_JOB_SQL),
     (lab.label_consistent, lab_sql.LABEL_CONSISTENT_SQL),
@@ -71,13 +52,11 @@ CASES = [
     (ev.confusion_matrix, ev_sql.CONFUSION_MATRIX_SQL),
     (ev.trim_outliers, ev_sql.TRIM_OUTLIERS_SQL),
     (ev.trimmed_histogram, ev_sql.TRIMMED_HISTOGRAM_SQL),
-    (ev.feature_histograms, ev_sql.FEATURE_HISTOGRAMS_SQL),
     (qa.telemetry_ingest, qa_sql.TELEMETRY_INGEST_SQL),
     (qa.late_readings, qa_sql.LATE_READINGS_SQL),
     (qa.telemetry_quality_report, qa_sql.TELEMETRY_QUALITY_REPORT_SQL),
     (inc.speed_profile_upsert, inc_sql.SPEED_PROFILE_UPSERT_SQL),
     (inc.label_table_merge, inc_sql.LABEL_TABLE_MERGE_SQL),
-    (inc.trip_feature_upsert, inc_sql.TRIP_FEATURE_UPSERT_SQL),
     (st.stream_dedupe, st_sql.STREAM_DEDUPE_SQL),
     (st.stream_label_merge, st_sql.STREAM_LABEL_MERGE_SQL),
     (st.stream_label_conflicts, st_sql.STREAM_LABEL_CONFLICTS_SQL),
@@ -86,26 +65,6 @@ CASES = [
 FOLDERS = ["sf0.01", "odd"]
 
 
-_THRESHOLD = re.compile(r"> t\.(\w+_thr)")
-
-
-def _shifted(sql: str, sign: str) -> str:
-    """The SQL with every threshold moved by one part in 1e9."""
-    return _THRESHOLD.sub(lambda m: f"> t.{m.group(1)} {sign} 1e-9 * ABS(t.{m.group(1)})", sql)
-
-
-def _check_counts(got: pd.DataFrame, low: pd.DataFrame, high: pd.DataFrame) -> pd.DataFrame:
-    """Counts above a threshold may differ only for values within 1e-9 of it."""
-    keys = [c for c in ("bookingID", "split") if c in got.columns]
-    counts = [c for c in got.columns if c.endswith("_cnt70perc")]
-    g = got.sort_values(keys).reset_index(drop=True)
-    lo = low.sort_values(keys).reset_index(drop=True)
-    hi = high.sort_values(keys).reset_index(drop=True)
-    for c in counts:
-        assert ((lo[c] <= g[c]) & (g[c] <= hi[c])).all(), c
-    return g.drop(columns=counts), lo.drop(columns=counts)
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_sql(spark, folder, job, sql):
@@ -113,10 +72,19 @@ def test_job_matches_sql(spark, folder, job, sql):
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
     got = job(spark, path).toPandas()
+    assert_frames_equal(got, duck(path).execute(sql).df())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_feature_histograms_match_sql(spark, folder):
+    path = data_dir(folder)
     con = duck(path)
-    if _THRESHOLD.search(sql):
-        got, exp = _check_counts(got, con.execute(_shifted(sql, "+")).df(),
-                                 con.execute(_shifted(sql, "-")).df())
-    else:
-        exp = con.execute(sql).df()
-    assert_frames_equal(got, exp)
+    con.register("features", tel.feature_table(spark, path, "train", compat=True).toPandas())
+    assert_frames_equal(ev.feature_histograms(spark, path).toPandas(),
+                        con.execute(ev_sql.feature_histograms_sql(ev.PLOTTED_FEATURES)).df())
+
+
+def test_incremental_features_equal_one_run(spark):
+    path = data_dir("sf0.01")
+    assert_frames_equal(inc.trip_feature_upsert(spark, path).toPandas(),
+                        tel.feature_table(spark, path, "train", compat=True).toPandas())

@@ -20,7 +20,7 @@ from roadlens.plans.features import (
 )
 from roadlens.plans.telemetry import lag_diff_by_time, readings
 
-from conftest import assert_frames_equal, data_dir
+from helpers import assert_frames_equal, data_dir
 
 
 def _rows(spark):

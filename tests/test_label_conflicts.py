@@ -7,7 +7,7 @@ import pandas as pd
 from roadlens.schema import LABEL_SCHEMA
 from roadlens.streaming.labels import run_label_conflicts
 
-from conftest import assert_frames_equal
+from helpers import assert_frames_equal
 
 
 def test_conflicts_of_streamed_feed_files(spark, tmp_path):

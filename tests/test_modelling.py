@@ -13,14 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlens.operators.metrics import roc_auc
-from roadlens.operators.model import TreeParams, feature_matrix, fit, score, split_counts
+from roadlens.operators.model import TreeParams, feature_matrix, fit, load_model, save_model, score, split_counts
 from roadlens.operators.splits import stratified_split
 from roadlens.plans.modelling import (
-    GRID_VALUES, auc_of, concurrent_fits, cross_validate, labelled_features, summarize_selection,
+    GRID_VALUES, auc_of, cross_validate, labelled_features, saved_model, summarize_selection,
 )
 from roadlens.schema import MODEL_FEATURES, TRIP
 
-from conftest import data_dir
+from helpers import data_dir
 
 FAST = TreeParams(rounds=8, learning_rate=0.1, max_depth=3)
 
@@ -69,11 +69,11 @@ def test_split_counts_equal_internal_nodes(spark, labelled, tmp_path):
     design = feature_matrix(labelled)
     model = fit(design, FAST)
     path = str(tmp_path / "model")
-    model.write().overwrite().save(path)
+    save_model(spark, model, path)
     counts = split_counts(spark, path).toPandas()
-    trees = model.stages[-1].trees
-    # A binary tree with n nodes has (n - 1) / 2 internal ones.
-    assert counts["splits"].sum() == sum((t.numNodes - 1) // 2 for t in trees)
+    assert counts["splits"].sum() == (model.feature >= 0).sum() > 0
+    loaded = load_model(spark, path)
+    assert score(loaded, design).toPandas().equals(score(model, design).toPandas())
     assert set(counts["feature"]) <= set(MODEL_FEATURES)
 
 
@@ -103,8 +103,12 @@ def test_held_out_accuracy_on_planted_signal(spark):
     assert roc_auc(held_out).first()["auc"] > 0.85
 
 
-def test_concurrent_fits_follow_cores(spark, labelled):
-    design = feature_matrix(labelled).repartition(1)
-    cores = spark.sparkContext.defaultParallelism
-    assert concurrent_fits(spark, design, 80) == min(80, 2 * cores)
-    assert concurrent_fits(spark, design, 3) == 3
+def test_a_model_that_does_not_load_is_not_trained_again(spark, monkeypatch):
+    # A made-up failure that is not about a missing model.
+    def broken(*_):
+        raise OSError("disk")
+
+    monkeypatch.setattr("roadlens.plans.modelling.load_model", broken)
+    monkeypatch.setattr("roadlens.plans.modelling.final_model_job", lambda *_: pytest.fail("trained again"))
+    with pytest.raises(OSError, match="disk"):
+        saved_model(spark, data_dir("sf0.01"))

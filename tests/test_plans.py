@@ -5,7 +5,7 @@ from __future__ import annotations
 from roadlens.plans.features import trip_percentiles, windowed_trip_features
 from roadlens.plans.telemetry import lag_diff_by_time, readings
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def _plan(df) -> str:

@@ -11,7 +11,7 @@ from roadlens.sources.labels import read_label_csv
 from roadlens.sources.telemetry import SchemaMismatch, read_readings
 from roadlens.session import table_path
 
-from conftest import assert_frames_equal, data_dir
+from helpers import assert_frames_equal, data_dir
 
 
 def test_csv_part_files_read_like_the_parquet_table(spark, tmp_path):
