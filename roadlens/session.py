@@ -71,15 +71,15 @@ def source_key(source: str) -> str:
 
 
 def work_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str:
-    """A folder for one job's tables, private to this application run.
+    """A folder for one job's tables and progress.
 
-    Jobs that keep state between batches (batch logs, stream checkpoints)
-    name their ``source``, so runs over two data folders in one application
-    never share state.
+    Jobs that keep state between batches (batch logs, stream checkpoints) name
+    their ``source``: a run that is started again, in this application or a
+    later one, goes on where the last one stopped. Without a source the folder
+    is private to this application.
     """
-    app = spark.sparkContext.applicationId
-    key = [source_key(source)] if source else []
-    return "/".join([shared_dir(spark), "roadlens", app, *key, *parts])
+    key = source_key(source) if source else spark.sparkContext.applicationId
+    return "/".join([shared_dir(spark), "roadlens", key, *parts])
 
 
 def artifact_dir(spark: SparkSession, source: str, *parts: str) -> str:

@@ -19,31 +19,39 @@ READING_STREAM_SCHEMA = T.StructType(
                                    for c in TIME_COLUMNS])
 
 
+def table_source(spark: SparkSession, reader, folder: str, table: str | None):
+    """The reader and path that stream one table, stored as a single file or as a folder of parts."""
+    if not table:
+        return reader, folder
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader, f"{folder}/{table}.parquet"
+    return reader.option("pathGlobFilter", f"{table}.parquet"), folder
+
+
 def reading_stream(spark: SparkSession, folder: str, table: str | None = None,
                    max_files: int | None = None) -> DataFrame:
     """Stream of reading files (parquet) landing in ``folder``.
 
-    ``table`` restricts the source to files named ``<table>.parquet``; the
-    schema is fixed, and the folder's current files are header-checked.
+    ``table`` restricts the source to the table of that name; the schema is fixed, and the folder's current files are header-checked.
     """
     reader = spark.readStream.schema(READING_STREAM_SCHEMA)
+    reader, path = table_source(spark, reader, folder, table)
     if table:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
         check_header(spark.read.parquet(f"{folder}/{table}.parquet").columns)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def label_stream(spark: SparkSession, folder: str, table: str | None = None,
                  max_files: int | None = None) -> DataFrame:
     """Stream of label feed files (parquet) landing in ``folder``."""
     reader = spark.readStream.schema(LABEL_SCHEMA)
-    if table:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
+    reader, path = table_source(spark, reader, folder, table)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def batch_folder_writer(path: str):

@@ -43,10 +43,7 @@ def run_stream_score(spark: SparkSession, folder: str, out_dir: str, model_path:
                      table: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Score the sessions closed by the readings available in ``folder``."""
     model = load_model(spark, model_path)
-    reader = spark.read.schema(READING_STREAM_SCHEMA)
-    if table:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
-    source = reader.parquet(folder)
+    source = spark.read.schema(READING_STREAM_SCHEMA).parquet(f"{folder}/{table}.parquet" if table else folder)
 
     def handle(closed: DataFrame, batch_id: int) -> None:
         out = score_sessions(spark, closed, source, model)
