@@ -10,6 +10,7 @@ names itself under its state folder are replaced.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +53,7 @@ def utc_date(col: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(col)) / 86400).cast("int"))
 
 
-def speed_profile_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                         max_batches: int | None = None) -> DataFrame:
+def speed_profile_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-trip speed summary maintained from daily arrival batches.
 
     Batches are the UTC dates of ``recv_ts``, oldest first, late rows
@@ -70,16 +70,18 @@ def speed_profile_upsert(spark: SparkSession, data_dir: str, state_dir: str | No
     finished = done.finished()
     version = finished[-1][1] if finished else 0
     seen = {b for b, _ in finished}
-    todo = [b for b in batches if b not in seen][:max_batches]
-    for batch in todo:
-        part = (rows.where(F.col("batch") == batch).groupBy(TRIP, "second")
+    for batch in (b for b in batches if b and b not in seen):
+        day = int(datetime.fromisoformat(batch).replace(tzinfo=timezone.utc).timestamp())
+        begin, end = (F.timestamp_seconds(F.lit(t)) for t in (day, day + 86400))
+        arrived = (F.col("recv_ts") >= begin) & (F.col("recv_ts") < end)
+        part = (rows.where(arrived).groupBy(TRIP, "second")
                 .agg(F.count(F.lit(1)).alias("rows"),
                      F.sum(clip("speed", SPEED_LOW, SPEED_HIGH)).alias("speed_sum"),
                      F.max("recv_ts").alias("last_recv")))
         part.write.mode("overwrite").parquet(f"{state_dir}/partials/batch={batch}")
         partials = spark.read.parquet(f"{state_dir}/partials")
         partials = partials.where(F.col("batch") <= batch)
-        changed = part.select(TRIP).distinct()
+        changed = partials.where(F.col("batch") == batch).select(TRIP).distinct()
         merged = (partials.join(changed, TRIP, "left_semi")
                   .groupBy(TRIP, "second").agg(F.sum("rows").alias("rows"),
                                                F.sum("speed_sum").alias("speed_sum"),
@@ -146,25 +148,29 @@ def trip_feature_upsert(spark: SparkSession, data_dir: str, split: str = "train"
     """Replace the feature rows of trips that received late readings.
 
     The feature table is first built from on-time readings. Trips with late
-    readings (more than an hour after being taken) are then recomputed from
-    all their readings, and only their rows are replaced; the result equals
-    the feature table over all readings.
+    readings (more than an hour after being taken), and in later runs those
+    with readings that arrived since, are recomputed from all their readings,
+    and only their rows are replaced; the result equals the feature table over
+    all readings. The log holds the arrival time up to which each version goes.
     """
     state_dir = state_dir or work_dir(spark, "feature_upsert", split, source=data_dir)
     raw = readings(spark, data_dir, SPLIT_TABLES[split], keep_times=True)
-    on_time = raw.where(~is_late())
+    arrival = F.unix_micros("recv_ts")
     done = BatchLog(spark, state_dir)
-    finished = dict(done.finished())
-    if "on_time" not in finished:
-        trip_features(on_time.drop("event_ts", "recv_ts"), compat=True).write.mode(
+    if not done.finished():
+        trip_features(raw.where(~is_late()).drop("event_ts", "recv_ts"), compat=True).write.mode(
             "overwrite").parquet(f"{state_dir}/table/v=1")
-        done.record("on_time", 1)
-    if "late" not in finished:
-        changed = raw.where(is_late() & F.col(TRIP).isNotNull()).select(TRIP).distinct()
+        done.record("0", 1)
+    through, version = done.finished()[-1]
+    newest = raw.agg(F.max(arrival)).first()[0] or 0
+    if newest > int(through):
+        new = is_late() if version == 1 else arrival > int(through)
+        changed = raw.where(new & F.col(TRIP).isNotNull()).select(TRIP).distinct()
         fresh = trip_features(raw.join(changed, TRIP, "left_semi").drop("event_ts", "recv_ts"),
                               compat=True)
-        previous = spark.read.parquet(f"{state_dir}/table/v=1")
+        previous = spark.read.parquet(f"{state_dir}/table/v={version}")
+        version += 1
         previous.join(changed, TRIP, "left_anti").unionByName(fresh).write.mode(
-            "overwrite").parquet(f"{state_dir}/table/v=2")
-        done.record("late", 2)
-    return spark.read.parquet(f"{state_dir}/table/v=2")
+            "overwrite").parquet(f"{state_dir}/table/v={version}")
+        done.record(str(newest), version)
+    return spark.read.parquet(f"{state_dir}/table/v={version}")
