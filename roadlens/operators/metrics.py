@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.operators.hot import running, with_positions
 from roadlens.operators.ranking import cumulative_sums
 from roadlens.session import shared_dir
 
@@ -34,6 +35,30 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") ->
                       F.try_divide(F.col("cum_pos"), n_pos).alias("tpr"))
 
 
+def cut_counts(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """Confusion counts and both rates of the cut ``score >= threshold`` at every distinct score."""
+    cum = cumulative_sums(_class_counts(scored, score, label), score, ["pos", "neg"], descending=True)
+    n_pos = scored.agg(F.count_if(F.col(label) == 1)).scalar()
+    n_neg = scored.agg(F.count_if(F.col(label) == 0)).scalar()
+    tp, fp = F.col("cum_pos"), F.col("cum_neg")
+    return cum.select(F.col(score).alias("threshold"), tp.alias("tp"), fp.alias("fp"),
+                      (n_pos - tp).alias("fn"), (n_neg - fp).alias("tn"),
+                      F.try_divide(tp, n_pos).alias("tpr"), F.try_divide(fp, n_neg).alias("fpr"))
+
+
+def grouped_auc(scored: DataFrame, group: str, score: str = "score", label: str = "label") -> DataFrame:
+    """Exact ROC-AUC within each group, ties counted half; NULL without both labels.
+
+    Running counts go through chunks of the sorted scores, so a group may be
+    as large as it likes.
+    """
+    steps = scored.groupBy(group, score).agg(F.count_if(F.col(label) == 1).alias("pos"),
+                                             F.count_if(F.col(label) == 0).alias("neg"))
+    steps = running(with_positions(steps, [group], [score], "pos_in_group"), {"upto": ("sum", F.col("neg"))}, group, "pos_in_group")
+    won = F.sum(F.col("pos") * (F.col("upto") - F.col("neg") / 2))
+    return steps.groupBy(group).agg(F.try_divide(won, F.sum("pos") * F.sum("neg")).alias("auc"))
+
+
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Exact ROC-AUC: share of (positive, negative) pairs ordered right, ties half.
 
@@ -68,12 +93,11 @@ def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label"
               .groupBy("_bin").agg(F.count_if(F.col(label) == 1).alias("pos"),
                                    F.count_if(F.col(label) == 0).alias("neg")))
     below = Window.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    won = (counts.withColumn("_neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-           .agg(F.sum(F.col("pos") * (F.col("_neg_below") + 0.5 * F.col("neg")))).scalar())
-    totals = scored.agg(F.count_if(F.col(label) == 1).alias("n_pos"),
-                        F.count_if(F.col(label) == 0).alias("n_neg"))
-    return totals.select("n_pos", "n_neg", F.try_divide(
-        won, (F.col("n_pos") * F.col("n_neg")).cast("double")).alias("auc"))
+    won = F.sum(F.col("pos") * (F.col("_neg_below") + 0.5 * F.col("neg")))
+    sums = counts.withColumn("_neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0))).agg(
+        F.coalesce(F.sum("pos"), F.lit(0)).alias("n_pos"), F.coalesce(F.sum("neg"), F.lit(0)).alias("n_neg"), won.alias("_won"))
+    return sums.select("n_pos", "n_neg", F.try_divide(
+        "_won", (F.col("n_pos") * F.col("n_neg")).cast("double")).alias("auc"))
 
 
 def _cells(scored: DataFrame, score: str, label: str, cut: float) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadlens.operators.trees import Trees, grow
 from roadlens.schema import MODEL_FEATURES, TRIP
@@ -100,16 +101,18 @@ def fit(design: DataFrame, params: TreeParams) -> Trees:
     return Trees.unpack(bytes(fitted.first()["model"]))
 
 
-def score(model: Trees, design: DataFrame) -> DataFrame:
-    """Trip id, integer label and predicted probability of label 1."""
+def score(model: Trees, design: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Trip id, integer label, the ``extra`` columns and the predicted probability of label 1."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chance = pa.array(model.probability(_values(batch.column("raw_features"))))
-            yield pa.RecordBatch.from_arrays([batch.column(TRIP), batch.column("label"), chance], [TRIP, "label", "score"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), chance], [*kept, "score"])
 
-    rows = design.select(TRIP, F.col("label").cast("int").alias("label"), "raw_features")
-    return rows.mapInArrow(run, f"{TRIP} string, label int, score double")
+    kept = [TRIP, "label", *extra]
+    rows = design.select(TRIP, F.col("label").cast("int").alias("label"), *extra, "raw_features")
+    schema = T.StructType([rows.schema[c] for c in kept] + [T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(run, schema)
 
 
 def score_folds(models: DataFrame, design: DataFrame, points: int) -> DataFrame:

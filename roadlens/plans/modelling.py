@@ -90,14 +90,14 @@ def cross_validate(spark: SparkSession, labelled: DataFrame, grid: list[TreePara
     return points.join(fold_aucs(score_folds(models, design, len(grid))), "grid_index").select(*points.columns[1:], "grid_index", "fold", "n_valid", "auc")
 
 
-def _artifact(spark: SparkSession, data_dir: str, name: str) -> str:
+def artifact(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder of a result that was made from the training tables as they are now."""
     version = table_version(spark, data_dir, "readings", "trip_labels")
     return artifact_dir(spark, data_dir, version, name)
 
 
 def _selection_path(spark: SparkSession, data_dir: str) -> str:
-    return _artifact(spark, data_dir, "cv_folds")
+    return artifact(spark, data_dir, "cv_folds")
 
 
 def run_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +146,8 @@ def best_params(spark: SparkSession, data_dir: str) -> TreeParams:
     return TreeParams(**{k: row[k] for k in GRID_VALUES})
 
 
-def _model_path(spark: SparkSession, data_dir: str) -> str:
-    return _artifact(spark, data_dir, "final_model")
+def model_path(spark: SparkSession, data_dir: str) -> str:
+    return artifact(spark, data_dir, "final_model")
 
 
 def final_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,10 +156,10 @@ def final_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     params = best_params(spark, data_dir)
     design = feature_matrix(labelled_features(spark, data_dir)).persist()
     model = fit(design, params)
-    path = _model_path(spark, data_dir)
+    path = model_path(spark, data_dir)
     save_model(spark, model, path)
     scored = score(model, design).select(TRIP, "label", "score")
-    scored_path = _artifact(spark, data_dir, "scores_train")
+    scored_path = artifact(spark, data_dir, "scores_train")
     scored.write.mode("overwrite").parquet(scored_path)
     design.unpersist()
     out = spark.read.parquet(scored_path)
@@ -169,7 +169,7 @@ def final_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model(spark: SparkSession, data_dir: str) -> Trees:
     """Load the final model; only if none was saved, train it first."""
-    path = _model_path(spark, data_dir)
+    path = model_path(spark, data_dir)
     try:
         return load_model(spark, path)
     except AnalysisException as e:
@@ -179,14 +179,26 @@ def saved_model(spark: SparkSession, data_dir: str) -> Trees:
     return load_model(spark, path)
 
 
+def training_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample scores that the final training job wrote; run ``saved_model`` first."""
+    return spark.read.parquet(artifact(spark, data_dir, "scores_train"))
+
+
+def trip_scores(spark: SparkSession, data_dir: str, split: str = "test") -> DataFrame:
+    """The saved model's score of every trip of a split, labelled or not."""
+    model = saved_model(spark, data_dir)
+    trips = feature_table(spark, data_dir, split).withColumn("label", F.lit(None))
+    return score(model, feature_matrix(trips)).select(TRIP, "score")
+
+
 def score_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score labelled hold-out trips with the saved model and write the scores."""
     model = saved_model(spark, data_dir)
     design = feature_matrix(labelled_features(spark, data_dir, "test"))
-    path = _artifact(spark, data_dir, "scores_test")
+    path = artifact(spark, data_dir, "scores_test")
     score(model, design).write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
-    in_sample = auc_of(spark.read.parquet(_artifact(spark, data_dir, "scores_train")))
+    in_sample = auc_of(training_scores(spark, data_dir))
     log.info("hold-out ROC-AUC %s; in-sample ROC-AUC %s", auc_of(out), in_sample)
     return out
 
@@ -219,7 +231,7 @@ def split_train_evaluate(spark: SparkSession, data_dir: str,
 def feature_importance(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Top features of the saved final model by number of splits using them."""
     saved_model(spark, data_dir)
-    counts = split_counts(spark, _model_path(spark, data_dir))
+    counts = split_counts(spark, model_path(spark, data_dir))
     ranked = counts.where(F.col("splits") > 0).orderBy(F.desc("splits"), "feature").limit(top)
     order = Window.orderBy(F.desc("splits"), "feature")
     return ranked.select(F.row_number().over(order).cast("int").alias("rank"), "feature",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.changes import lag_by_time, lag_by_time_distributed
+from roadlens.operators.denoise import kalman_speed
 from roadlens.operators.hot import HOT_ROWS, split_hot
 from roadlens.operators.series import (
     CALIBRATION_GATE, CALIBRATION_P, clip_speed, per_second_series,
@@ -58,12 +59,10 @@ def dedupe_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the per-second series as a table twice (overwrite) and read it back."""
+    """Write the per-second series as a table (overwrite) and read it back."""
     series = per_second_series(readings(spark, data_dir), count_col=None)
-    series = series.select(TRIP, "second", "speed", "accx")
     path = (out_dir or work_dir(spark, "sink_roundtrip", source=data_dir)) + "/series"
-    for _ in range(2):
-        series.write.mode("overwrite").parquet(path)
+    series.select(TRIP, "second", "speed", "accx").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -220,6 +219,16 @@ def feature_table(spark: SparkSession, data_dir: str, split: str = "train",
     return trip_features(readings(spark, data_dir, SPLIT_TABLES[split]), compat)
 
 
+def trip_features_oversized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 43 feature columns (quirks kept) of recordings of which one may hold nearly all readings."""
+    return trip_features(readings(spark, data_dir, "readings_oversized"), compat=True)
+
+
+def denoised_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's speed per second, smoothed and carried over lost GPS signal."""
+    return kalman_speed(readings(spark, data_dir))
+
+
 def trip_features_distributed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 43 feature columns (quirks kept) with every trip on the distributed path.
 
