@@ -10,6 +10,7 @@ batch computation inside ``foreachBatch``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +47,9 @@ def run_stream_score(spark: SparkSession, folder: str, out_dir: str, model_path:
     source = spark.read.schema(READING_STREAM_SCHEMA).parquet(f"{folder}/{table}.parquet" if table else folder)
 
     def handle(closed: DataFrame, batch_id: int) -> None:
-        out = score_sessions(spark, closed, source, model)
+        out = score_sessions(spark, closed.persist(), source, model)
         out.write.mode("overwrite").parquet(f"{out_dir}/scores/batch={batch_id:012d}")
+        closed.unpersist()
 
     stream = reading_stream(spark, folder, table, max_files=files_per_batch)
     query = (session_profiles(stream).writeStream
@@ -56,6 +58,8 @@ def run_stream_score(spark: SparkSession, folder: str, out_dir: str, model_path:
     query.awaitTermination()
     try:
         return spark.read.parquet(f"{out_dir}/scores").drop("batch")
-    except Exception:
+    except AnalysisException as e:  # no session has closed yet
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame(
             [], "bookingID string, session_start timestamp, session_end timestamp, score double")

@@ -41,7 +41,8 @@ def test_kalman_filter_equals_the_recurrence_across_chunks(spark):
     expected = filtered(rows)
     assert len(got) == len(expected)
     for r in got:
-        assert tuple(r)[2:] == pytest.approx(expected[r.bookingID, r.second], rel=1e-12), r
+        for value, wanted in zip(tuple(r)[2:], expected[r.bookingID, r.second]):
+            assert value == wanted or value == pytest.approx(wanted, rel=1e-12), r
     assert {r.speed_est for r in got if r.bookingID == "still"} == {7.25}
 
 
