@@ -86,11 +86,15 @@ def cut_documents(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", text:
 
 def complete(room: int, counts: np.ndarray, sizes: np.ndarray) -> list[int]:
     """The pieces that waste least of ``room``, longest first."""
-    best: tuple[int, list[int]] = (room + 1, [])
+    best: tuple[int, list[tuple[int, int]]] = (room + 1, [])
     dead: set[tuple[int, int]] = set()
 
-    def search(left: int, below: int, taken: list[int]) -> bool:
-        """Try fillings whose next piece is at most ``below`` long; true once nothing is wasted."""
+    def search(left: int, below: int, taken: list[tuple[int, int]]) -> bool:
+        """Try fillings whose next pieces are shorter than ``below``; true once nothing is wasted.
+
+        Each step takes all pieces of one size at once, so that a filling has
+        few steps however many pieces it holds.
+        """
         nonlocal best
         if left < best[0]:
             best = left, taken[:]
@@ -98,20 +102,20 @@ def complete(room: int, counts: np.ndarray, sizes: np.ndarray) -> list[int]:
             return True
         if (left, below) in dead:
             return False
-        at = int(np.searchsorted(sizes, min(left, below), side="right")) - 1
+        at = int(np.searchsorted(sizes, min(left, below - 1), side="right")) - 1
         while at >= 0:  # longest first: the first way down is the best-fit filling
             size = int(sizes[at])
-            if counts[size] > taken.count(size):
-                taken.append(size)
-                if search(left - size, size, taken):
+            for times in range(min(int(counts[size]), left // size), 0, -1):
+                taken.append((size, times))
+                if search(left - size * times, size, taken):
                     return True
                 taken.pop()
             at -= 1
         dead.add((left, below))
         return False
 
-    search(room, room, [])
-    return best[1]
+    search(room, room + 1, [])
+    return [size for size, times in best[1] for _ in range(times)]
 
 
 def plan(counts: np.ndarray) -> list[tuple[int, list[int]]]:

@@ -102,6 +102,13 @@ def test_plan_needs_as_few_sequences_as_possible():
     assert packing.plan(np.zeros(11, np.int64)) == []
 
 
+def test_thousands_of_empty_texts_share_sequences(spark):
+    texts = spark.createDataFrame([(k, None if k % 2 else "") for k in range(3000)], "doc_id bigint, text string")
+    vocabulary = packing.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    places = {(r.sequence_id, r.offset) for r in packing.pack(packing.cut_documents(texts, vocabulary)).collect()}
+    assert places == {(k // 1024, k % 1024) for k in range(3000)}
+
+
 def test_top_rows_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(k, rng.integers(-9, 9, 8).tolist()) for k in range(700)] + [(700, None), (701, []), (None, [1] * 8), (0, None), (3, [9] * 8), (702, [4])]
