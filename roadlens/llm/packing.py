@@ -17,6 +17,7 @@ packed apart.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -24,6 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +37,7 @@ LENGTH, END = 1024, 2
 
 #: How byte-level vocabularies of this kind split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_GAP = re.compile(r"\s{1000}")
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -43,15 +46,32 @@ def read_vocabulary(path: str) -> bytes:
         return file.read()
 
 
+class Encoder:
+    """Token ids as ``tokenizers`` gives them for a vocabulary.
+
+    Most texts are encoded by ``tiktoken``, which gives the same ids several
+    times faster. It does not know special tokens and fails on very long runs
+    of white space, so ``tokenizers`` itself encodes the texts that have them.
+    """
+
+    def __init__(self, vocabulary: bytes):
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        byte_of = {chr(b): b for b in visible} | {chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in visible)}
+        parts = json.loads(vocabulary)
+        self.special = {t["content"] for t in parts["added_tokens"]}
+        ranks = {bytes(byte_of[c] for c in token): rank for token, rank in parts["model"]["vocab"].items() if token not in self.special}
+        self.fast = tiktoken.Encoding("documents", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.full = tokenizers.Tokenizer.from_buffer(vocabulary)
+
+    def encode(self, text: str) -> list[int]:
+        if any(token in text for token in self.special) or _LONG_GAP.search(text):
+            return self.full.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
+
 @lru_cache(maxsize=2)
-def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
-    """Build the tokenizer; its ids are those of the vocabulary, whose order is that of the merges."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    byte_of = {chr(b): b for b in visible} | {chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in visible)}
-    parts = json.loads(vocabulary)
-    special = {t["content"] for t in parts["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in parts["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("documents", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+def _encoder(vocabulary: bytes) -> Encoder:
+    return Encoder(vocabulary)
 
 
 def cut_documents(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", text: str = "text", length: int = LENGTH, end: int = END, with_ids: bool = True) -> DataFrame:
@@ -64,11 +84,11 @@ def cut_documents(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", text:
     schema = f"{key} {docs.schema[key].dataType.simpleString()}, piece int, start bigint, length bigint, ids_crc32 bigint, task int, nth bigint" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, task, seen = _encoding(vocabulary), TaskContext.get().partitionId(), np.zeros(length + 1, np.int64)
+        encoder, task, seen = _encoder(vocabulary), TaskContext.get().partitionId(), np.zeros(length + 1, np.int64)
         for batch in slices(batches, text):
             rows, owner = [], []
             for i, value in enumerate(batch.column(text).to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(value or ""), end], "<u4")
+                ids = np.array([*encoder.encode(value or ""), end], "<u4")
                 stop = (len(ids) - 1) % length + 1
                 begin = 0
                 while begin < len(ids):

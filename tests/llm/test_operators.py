@@ -102,6 +102,15 @@ def test_plan_needs_as_few_sequences_as_possible():
     assert packing.plan(np.zeros(11, np.int64)) == []
 
 
+def test_token_ids_of_special_tokens_and_long_gaps():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, expected = packing.Encoder(packing.read_vocabulary(path)), tokenizers.Tokenizer.from_file(path)
+    assert encoder.encode("a<|endoftext|>b") == [64, 50256, 65]
+    for text in ("one <|endoftext|> two", " " * 1_000_000 + "word", "\n" * 999 + "word", "a\u3000" * 2000, "ab" * 5000):
+        assert encoder.encode(text) == expected.encode(text, add_special_tokens=False).ids
+
+
 def test_thousands_of_empty_texts_share_sequences(spark):
     texts = spark.createDataFrame([(k, None if k % 2 else "") for k in range(3000)], "doc_id bigint, text string")
     vocabulary = packing.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
