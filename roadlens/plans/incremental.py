@@ -10,6 +10,7 @@ names itself under its state folder are replaced.
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,53 +58,69 @@ def speed_profile_upsert(spark: SparkSession, data_dir: str, state_dir: str | No
     """Per-trip speed summary maintained from daily arrival batches.
 
     Batches are the UTC dates of ``recv_ts``, oldest first, late rows
-    included. Each batch appends its per-(trip, second) partial sums to a
-    state log, recomputes the summary of the trips it touched from their
-    state rows, and upserts them: the new version is the previous one without
-    those trips plus their new rows.
+    included; rows without an arrival time are a batch of their own. Each
+    batch stores its per-(trip, second) partial sums, recomputes the summary
+    of the trips it touched from their stored rows, and upserts them: the new
+    version is the previous one without those trips plus their new rows.
+
+    The log holds the number of rows of each batch and a digest of them. A
+    batch that has changed since, because readings were added or the table
+    was written anew, is done again and replaces its former partial sums; so
+    the summary always equals that of all rows now in the table. Each batch
+    writes to a new folder, which its log entry names.
     """
-    state_dir = state_dir or work_dir(spark, "speed_profile", source=data_dir)
+    state_dir = f"{state_dir or work_dir(spark, 'speed_profile', source=data_dir)}/by_day"
     rows = readings(spark, data_dir, keep_times=True).where(F.col(TRIP).isNotNull())
-    rows = rows.withColumn("batch", utc_date("recv_ts").cast("string"))
-    batches = [r["batch"] for r in rows.select("batch").distinct().orderBy("batch").collect()]
+    digest = F.sum(F.xxhash64(TRIP, "second", "speed", "recv_ts").cast("decimal(20,0)"))
+    days = rows.groupBy(F.coalesce(utc_date("recv_ts").cast("string"), F.lit("undated")).alias("day"))
+    present = {r["day"]: f"{r['n']}:{r['digest']}" for r in
+               days.agg(F.count(F.lit(1)).alias("n"), digest.alias("digest")).collect()}
     done = BatchLog(spark, state_dir)
-    finished = done.finished()
-    version = finished[-1][1] if finished else 0
-    seen = {b for b, _ in finished}
-    for batch in (b for b in batches if b and b not in seen):
-        day = int(datetime.fromisoformat(batch).replace(tzinfo=timezone.utc).timestamp())
-        begin, end = (F.timestamp_seconds(F.lit(t)) for t in (day, day + 86400))
-        arrived = (F.col("recv_ts") >= begin) & (F.col("recv_ts") < end)
+    version, table_dir = 0, ""
+    stored: dict[str, tuple[str, str]] = {}  # the state of each day when it was last done, and its folder
+    for batch, version in done.finished():
+        day, mark, table_dir = batch.split()
+        stored[day] = mark, table_dir
+    for day in sorted(present.keys() | stored.keys()):
+        mark, (old_mark, old_dir) = present.get(day, "gone"), stored.get(day, ("", ""))
+        if mark == old_mark:
+            continue
+        arrived = F.col("recv_ts").isNull()
+        if day != "undated":
+            begin = int(datetime.fromisoformat(day).replace(tzinfo=timezone.utc).timestamp())
+            first, end = (F.timestamp_seconds(F.lit(t)) for t in (begin, begin + 86400))
+            arrived = (F.col("recv_ts") >= first) & (F.col("recv_ts") < end)
         part = (rows.where(arrived).groupBy(TRIP, "second")
                 .agg(F.count(F.lit(1)).alias("rows"),
                      F.sum(clip("speed", SPEED_LOW, SPEED_HIGH)).alias("speed_sum"),
                      F.max("recv_ts").alias("last_recv")))
-        part.write.mode("overwrite").parquet(f"{state_dir}/partials/batch={batch}")
-        partials = spark.read.parquet(f"{state_dir}/partials")
-        partials = partials.where(F.col("batch") <= batch)
-        changed = partials.where(F.col("batch") == batch).select(TRIP).distinct()
+        new_dir = uuid.uuid4().hex
+        part.write.parquet(f"{state_dir}/{new_dir}/partials")
+        stored[day] = mark, new_dir
+        touched = [f"{state_dir}/{d}/partials" for d in (old_dir, new_dir) if d]
+        changed = spark.read.parquet(*touched).select(TRIP).distinct()
+        partials = spark.read.schema(part.schema).parquet(*(f"{state_dir}/{d}/partials" for _, d in stored.values()))
         merged = (partials.join(changed, TRIP, "left_semi")
                   .groupBy(TRIP, "second").agg(F.sum("rows").alias("rows"),
                                                F.sum("speed_sum").alias("speed_sum"),
                                                F.max("last_recv").alias("last_recv")))
-        fresh = merged.groupBy(TRIP).agg(
+        table = fresh = merged.groupBy(TRIP).agg(
             F.sum("rows").alias("n_rows"), F.count("second").alias("n_seconds"),
             F.max("second").alias("travel_sec"),
             (F.sum("speed_sum") / F.sum("rows")).alias("speed_avg"),
             F.max("last_recv").alias("last_recv"))
-        table = fresh
         if version:
-            previous = spark.read.parquet(f"{state_dir}/summary/v={version}")
+            previous = spark.read.parquet(f"{state_dir}/{table_dir}/summary")
             table = previous.join(changed, TRIP, "left_anti").unionByName(fresh)
-        version += 1
-        table.write.mode("overwrite").parquet(f"{state_dir}/summary/v={version}")
-        done.record(batch, version)
-        log.info("speed profile batch %s upserted as version %d", batch, version)
+        table.write.parquet(f"{state_dir}/{new_dir}/summary")
+        version, table_dir = version + 1, new_dir
+        done.record(f"{day} {mark} {new_dir}", version)
+        log.info("speed profile batch %s upserted as version %d", day, version)
     if not version:
         empty = "bookingID string, n_rows bigint, n_seconds bigint, travel_sec double, " \
                 "speed_avg double, last_recv timestamp"
         return spark.createDataFrame([], empty)
-    out = spark.read.parquet(f"{state_dir}/summary/v={version}")
+    out = spark.read.parquet(f"{state_dir}/{table_dir}/summary")
     return out.select(TRIP, F.col("n_rows").cast("long"), F.col("n_seconds").cast("long"),
                       "travel_sec", "speed_avg", "last_recv")
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from roadlens.plans import incremental, streams, telemetry
 
-from helpers import assert_frames_equal, data_dir
+from roadlens.plans.incremental_sql import SPEED_PROFILE_UPSERT_SQL
+
+from helpers import assert_frames_equal, data_dir, duck
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +36,20 @@ def test_waves_equal_one_run(spark, waves):
         assert series.count() == series.select("bookingID", "second").distinct().count()
     once = streams.stream_dedupe(spark, data_dir("sf0.001"))
     assert_frames_equal(series.toPandas(), once.toPandas())
+
+
+def test_speed_profile_follows_a_growing_and_a_rewritten_table(spark, tmp_path):
+    """Made-up readings: the newest day grows after a run, then other rows take the place of all."""
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/readings.parquet").limit(40)
+    rows = rows.withColumn("second", F.monotonically_increasing_id().cast("double")).localCheckpoint()
+    noon, evening = (F.lit(f"2026-03-02 {hour}:00:00").cast("timestamp") for hour in (12, 20))
+    steps = [("append", rows.where("second < 20").withColumn("recv_ts", noon)),
+             ("append", rows.where("second >= 20").withColumn("recv_ts", evening)),
+             ("overwrite", rows.where("second >= 10").withColumns({"recv_ts": noon, "speed": F.lit(3.0)})),
+             ("append", rows.where("second < 5").withColumn("recv_ts", F.lit(None).cast("timestamp")))]
+    for mode, part in steps:
+        part.coalesce(1).write.mode(mode).parquet(f"{tmp_path}/readings.parquet")
+        got = incremental.speed_profile_upsert(spark, str(tmp_path), f"{tmp_path}/state").toPandas()
+        with duck(str(tmp_path)) as con:
+            con.execute(f"CREATE OR REPLACE VIEW readings AS SELECT * FROM '{tmp_path}/readings.parquet/*.parquet'")
+            assert_frames_equal(got, con.execute(SPEED_PROFILE_UPSERT_SQL).df())
