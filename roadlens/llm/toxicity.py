@@ -1,10 +1,11 @@
 """Score texts for abuse by a learned lexicon that also catches misspelled terms.
 
 The lexicon holds the words, and the beginnings shared by several words, that
-labelled toxic texts use and others do not. It is kept as a trie; the trie is
-intersected with a Levenshtein automaton, which gives one table of states that
-accepts every term and every spelling one edit away. All words of a batch walk
-through that table together, letter by letter.
+labelled toxic texts use and others do not. A word is one edit away from a
+term if leaving out one letter of either, or the same letter of both, makes them
+equal. So the lexicon keeps hashes of its terms and of what is left of each
+without one letter; its size grows with the letters of its terms. The same hashes
+are found for all words of a batch with array operations.
 
 What surrounds a found term decides what it means: the words near it may put
 it in quotation marks. A logistic model, fitted on the labelled texts, weighs
@@ -27,10 +28,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.tokens import ALPHANUMERIC, Words, slices, split_words, text_buffer, with_columns
+from roadlens.llm.tokens import _LOWER, ALPHANUMERIC, Words, mix, slices, split_words, text_buffer, with_columns
 
-#: Labelled texts to learn from, and lexicon entries to keep.
-SAMPLE_ROWS, MAX_TERMS = 20_000, 400
+#: Labelled texts to learn from, and how many toxic ones of them a term must stand in.
+SAMPLE_ROWS, LEAST_TEXTS = 20_000, 3
 #: Letters of the shortest term, and of the shortest one that may be misspelled.
 SHORTEST, SHORTEST_MISSPELLED = 4, 5
 #: Words on either side of a term among which quotation marks count.
@@ -38,17 +39,13 @@ CONTEXT = 6
 
 #: Digits and signs that stand in for letters.
 _STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
-_OTHER, _SKIP = 27, 28
-_SYMBOL = np.full(256, _OTHER, np.int64)
-for _k in range(26):
-    _SYMBOL[[0x41 + _k, 0x61 + _k]] = _k + 1
+_FOLDED = _LOWER.copy()
 for _digit, _letter in _STAND_INS.items():
-    _SYMBOL[ord(_digit)] = ord(_letter) - 0x60
-_SYMBOL[0x80:0xC0] = _SKIP  # the later bytes of a letter outside ASCII
-
-
-def _symbols(term: str) -> tuple[int, ...]:
-    return tuple(int(s) for s in _SYMBOL[np.frombuffer(term.encode(), np.uint8)] if s != _SKIP)
+    _FOLDED[ord(_digit)] = ord(_letter)
+#: Hashes are polynomials in this odd number, whose inverse modulo 2^64 moves letters up by one place.
+_BASE = 0xD6E8FEB86659FD93
+_INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
+_PLACE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _text_words(texts: pa.Array, toxic: np.ndarray) -> Iterator[tuple[set[str], bool]]:
@@ -64,18 +61,17 @@ def _text_words(texts: pa.Array, toxic: np.ndarray) -> Iterator[tuple[set[str],
             yield {raw[a:b].decode() for a, b in zip(words.start[low:high].tolist(), words.end[low:high].tolist(), strict=True) if b - a <= 64}, bool(toxic[k + i])
 
 
-def learn_terms(texts: pa.Array, toxic: np.ndarray, least_share: float = 0.01, purity: float = 0.95, most: int = MAX_TERMS) -> list[tuple[str, bool]]:
+def learn_terms(texts: pa.Array, toxic: np.ndarray, least: int = LEAST_TEXTS, purity: float = 0.95) -> list[tuple[str, bool]]:
     """Terms of toxic texts as (letters, open end); an open end stands for any continuation.
 
-    A term stands in at least ``least_share`` of the toxic texts. Clean texts
-    are only searched for what toxic texts have often, which keeps counts small.
+    A term stands in at least ``least`` toxic texts. Clean texts are only
+    searched for what toxic texts have as often, which keeps counts small.
     """
     bad: Counter = Counter()
     count = [0, 0]
     for words, label in _text_words(texts.filter(pa.array(toxic > 0)), toxic[toxic > 0]):
         count[label] += 1
         bad.update(w for w in words if len(w) >= SHORTEST)
-    least = max(3, least_share * count[True])
     begins: Counter = Counter()
     kinds: Counter = Counter()
     size, open_ = SHORTEST, [*bad.items()]
@@ -107,82 +103,91 @@ def learn_terms(texts: pa.Array, toxic: np.ndarray, least_share: float = 0.01, p
             found[stem, True] = begins[stem]
         elif pure(n, good[word]):
             found[word, False] = n
-    return sorted(found, key=lambda t: (-found[t], t))[:most]
+    return sorted(found, key=lambda t: (-found[t], t))
+
+
+class Letters:
+    """The letters of some words, with hashes of what stands before each and of the word without it."""
+
+    def __init__(self, words: Words, which: np.ndarray, most: int):
+        """Only the first ``most`` bytes of the words at the positions ``which`` are looked at."""
+        size = np.minimum(words.end[which] - words.start[which], most)
+        first = np.cumsum(size) - size
+        at = np.repeat(words.start[which] - first, size) + np.arange(size.sum())
+        data = words.data[at]
+        begins = (data & 0xC0) != 0x80
+        letter = np.cumsum(begins) - 1  # the letter that each byte belongs to
+        code = _FOLDED[data[begins]].astype(np.uint64)
+        for k in (1, 2, 3):  # the later bytes of a letter outside ASCII
+            later = np.flatnonzero(begins[:-k]) if len(data) > k else np.zeros(0, np.int64)
+            later = later[letter[later + k] == letter[later]]
+            code[letter[later]] |= data[later + k].astype(np.uint64) << np.uint64(8 * k)
+        self.word = np.repeat(np.arange(len(which)), size)[begins]
+        self.count = np.bincount(self.word, minlength=len(which))
+        start = np.cumsum(self.count) - self.count
+        self.place = np.arange(len(code)) - start[self.word]
+        powers = np.full(int(self.count.max(initial=0)) + 1, _BASE, np.uint64)
+        powers[0] = 1
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(code) * np.cumprod(powers)[self.place], dtype=np.uint64)])
+        before = sums[start]
+        self.whole = sums[start + self.count] - before
+        self.through = sums[1:] - before[self.word]
+        self.without = sums[:-1] - before[self.word] + (self.whole[self.word] - self.through) * _INVERSE
+        self.changed = mix(self.without + self.place.astype(np.uint64) * _PLACE)  # equal for words that differ in this letter
+
+
+class Hashes:
+    """A set of hashes with the terms that they stand for."""
+
+    def __init__(self, hashes: np.ndarray, terms: np.ndarray):
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.terms = hashes[order], terms[order]
+        bits = max(12, int(len(hashes)).bit_length() + 4)
+        self.shift = np.uint64(64 - bits)
+        self.likely = np.zeros(1 << bits, bool)  # tells most other hashes apart at once
+        self.likely[self.hashes >> self.shift] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``hashes`` that are in the set, each with every term that it stands for."""
+        at = np.flatnonzero(self.likely[hashes >> self.shift])
+        low = np.searchsorted(self.hashes, hashes[at])
+        count = np.searchsorted(self.hashes, hashes[at], side="right") - low
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        return np.repeat(at, count), self.terms[np.repeat(low, count) + nth]
 
 
 class Lexicon:
-    """All terms and their one-edit spellings as one table of states."""
+    """All terms and their one-edit spellings."""
 
     def __init__(self, terms: list[tuple[str, bool]], strict: frozenset[int] = frozenset()):
         """``strict`` are the positions of terms that count only as they are spelled, as open-ended ones always do."""
-        children: list[dict[int, int]] = [{}]
-        ends: dict[int, bool] = {}
-        loose: dict[int, int] = {}
-        for k, (term, open_end) in enumerate(terms):
-            node = 0
-            for s in _symbols(term):
-                if s not in children[node]:
-                    children[node][s] = len(children)
-                    children.append({})
-                node = children[node][s]
-            ends[node] = ends.get(node, False) or open_end
-            if not open_end and k not in strict and len(term) >= SHORTEST_MISSPELLED:
-                loose[node] = k
-        leads = [node in loose for node in range(len(children))]
-        for node in reversed(range(len(children))):
-            leads[node] |= any(leads[c] for c in children[node].values())
-
-        def close(pairs: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
-            """Add what a left-out letter reaches; drop misspellings that lead to no term that may have one."""
-            more = pairs | {(c, 1) for node, edits in pairs if not edits and node for c in children[node].values()}
-            return frozenset(p for p in more if (not p[1] or leads[p[0]]) and not (p[1] and (p[0], 0) in more))
-
-        def step(pairs: frozenset[tuple[int, int]], symbol: int) -> frozenset[tuple[int, int]]:
-            out = set()
-            for node, edits in pairs:
-                if symbol in children[node]:
-                    out.add((children[node][symbol], edits))
-                if not edits and node:  # a first letter is taken to be right
-                    out.add((node, 1))
-                    out.update((c, 1) for c in children[node].values())
-            return close(out)
-
-        def verdict(pairs: frozenset[tuple[int, int]], whole: bool) -> int:
-            """-1 for a term as spelled, 1 + its position for a misspelled one, 0 for none."""
-            if any(not e and n in ends and (whole or ends[n]) for n, e in pairs):
-                return -1
-            return max((1 + loose[n] for n, e in pairs if e and whole and n in loose), default=0)
-
-        start = close({(0, 0)})
-        number, queue, rows = {frozenset(): 0, start: 1}, [start], {0: [0] * 29}
-        for state in queue:
-            row = []
-            for symbol in range(28):
-                after = step(state, symbol)
-                if after not in number:
-                    number[after] = len(number)
-                    queue.append(after)
-                row.append(number[after])
-            rows[number[state]] = [*row, number[state]]
-        self.next = np.array([rows[k] for k in range(len(number))], np.int32)
-        by_number = sorted(number, key=number.__getitem__)
-        self.at_end = np.array([verdict(s, True) for s in by_number], np.int32)
-        self.on_the_way = np.array([verdict(s, False) for s in by_number], np.int32)
-
-    def find(self, words: Words) -> np.ndarray:
-        """For each word -1 if it is a term, 1 + a term's position if it is one edit away from it, else 0."""
-        out = np.zeros(len(words.start), np.int32)
-        which, at, end = np.arange(len(words.start)), words.start, words.end
-        state = np.ones(len(which), np.int32)
-        while len(which):
-            state = self.next[state, _SYMBOL[words.data[at]]]
-            at = at + 1
-            done = at == end
-            seen = np.where(done, self.at_end[state], self.on_the_way[state])
-            out[which] = seen
-            going = ~done & (state > 0) & (seen == 0)
-            which, at, end, state = which[going], at[going], end[going], state[going]
-        return out
+        words = split_words(pa.array([term for term, _ in terms], pa.string()), ALPHANUMERIC)
+        self.most = int((words.end - words.start).max(initial=0)) + 4  # with room for one more letter
+        own = Letters(words, np.arange(len(terms)), self.most)
+        open_end = np.array([o for _, o in terms], bool)
+        loose = ~open_end & (own.count >= SHORTEST_MISSPELLED)
+        loose[list(strict)] = False
+        position, letters = np.arange(len(terms)), loose[own.word]
+        self.closed = Hashes(own.whole[~open_end], position[~open_end])
+        self.open = Hashes(own.whole[open_end], position[open_end])
+        self.loose = Hashes(own.whole[loose], position[loose])
+        self.shorter = Hashes(own.without[letters], own.word[letters])
+        self.changed = Hashes(own.changed[letters], own.word[letters])
+
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words that are terms as spelled; and those one edit away from a term, with each such term."""
+        size = words.end - words.start
+        which = np.flatnonzero(size >= SHORTEST)
+        letters = Letters(words, which, self.most + 1)
+        complete = size[which] <= self.most  # others are longer than any term with one more letter
+        exact = np.zeros(len(which), bool)
+        exact[letters.word[self.open.find(letters.through)[0]]] = True
+        exact[self.closed.find(letters.whole)[0]] = True
+        shorter, changed, longer = self.shorter.find(letters.whole), self.changed.find(letters.changed), self.loose.find(letters.without)
+        near = np.concatenate([shorter[0], letters.word[changed[0]], letters.word[longer[0]]])
+        terms = np.concatenate([shorter[1], changed[1], longer[1]])
+        kept = complete[near] & ~exact[near]
+        return which[exact], which[near[kept]], terms[kept]
 
 
 _MARK = re.compile('["“”„«»]')
@@ -198,7 +203,7 @@ def features(column: pa.Array, lexicon: Lexicon) -> np.ndarray:
     words = split_words(column, ALPHANUMERIC)
     out = np.zeros((len(column), 2))
     _, at = text_buffer(column)
-    for h in np.flatnonzero(lexicon.find(words)):
+    for h in np.union1d(*lexicon.find(words)[:2]):
         i = words.row[h]
         first, last = max(words.bounds[i], h - CONTEXT), min(words.bounds[i + 1] - 1, h + CONTEXT)
         low = at[i] if first == words.bounds[i] else words.end[first - 1]
@@ -214,10 +219,8 @@ class Model:
     def __init__(self, texts: pa.Array, toxic: np.ndarray, ridge: float = 0.1):
         parts = [(texts.slice(k, 1000), toxic[k : k + 1000]) for k in range(0, len(texts), 1000)]
         terms = learn_terms(texts, toxic)
-        self.lexicon, strict = Lexicon(terms), set()
-        while found := self._misspelled_in_clean(parts):
-            strict |= found
-            self.lexicon = Lexicon(terms, frozenset(strict))
+        self.lexicon = Lexicon(terms)
+        self.lexicon = Lexicon(terms, self._misspelled_in_clean(parts))
         x = np.concatenate([np.zeros((0, 2)), *(features(column, self.lexicon) for column, _ in parts)])
         x = np.column_stack([np.ones(len(x)), x])
         self.weights = np.zeros(3)
@@ -228,13 +231,14 @@ class Model:
         if not toxic.any():
             self.weights = np.array([-1.0, 0, 0])
 
-    def _misspelled_in_clean(self, parts: list[tuple[pa.Array, np.ndarray]]) -> set[int]:
-        """Positions of terms that clean texts seem to misspell; a word near several names one of them."""
+    def _misspelled_in_clean(self, parts: list[tuple[pa.Array, np.ndarray]]) -> frozenset[int]:
+        """Positions of terms that clean texts seem to misspell."""
         out: set[int] = set()
         for column, toxic in parts:
             words = split_words(column, ALPHANUMERIC)
-            out.update((self.lexicon.find(words)[toxic[words.row] == 0] - 1).tolist())
-        return {k for k in out if k >= 0}
+            _, near, terms = self.lexicon.find(words)
+            out.update(terms[toxic[words.row[near]] == 0].tolist())
+        return frozenset(out)
 
     def score(self, column: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-self.weights[0] - features(column, self.lexicon) @ self.weights[1:]))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlens.llm import decontaminate, extract, language, near, packing, repeats, topk, toxicity, url_rules, warc
+from roadlens.llm.tokens import ALPHANUMERIC, split_words
 
 WORDS = [f"w{k}" for k in range(300)]
 DOCS = "doc_id bigint, text string, n_words string, grp int"
@@ -162,6 +163,28 @@ def test_toxicity_catches_misspellings_and_leaves_quotations():
     assert (toxicity.Model(pa.array(clean), np.zeros(200)).score(pa.array(clean)) < 0.5).all()
 
 
+def test_terms_match_one_edit_at_every_letter():
+    lexicon = toxicity.Lexicon([("numbskull", False), ("дурачок", False), ("clod", False), ("blockh", True)])
+
+    def found(texts):
+        words = split_words(pa.array(texts), ALPHANUMERIC)
+        return {texts[words.row[k]] for part in lexicon.find(words)[:2] for k in part}
+
+    for term, other in (("numbskull", "x"), ("дурачок", "ы"), ("numbskull", "é")):
+        places = range(len(term))
+        near = [term, *(term[:k] + other + term[k + 1 :] for k in places), *(term[:k] + term[k + 1 :] for k in places), *(term[:k] + other + term[k:] for k in [*places, len(term)])]
+        assert found(near) == set(near)
+    assert found(["CL0D", "blockhouse", "blockh"]) == {"CL0D", "blockhouse", "blockh"}
+    assert not found(["clo", "clot", "xblockh", "umbskul", "xnumbskullx", "numbskullxx", "подарок", "numbksull", "", "numbskull" * 9])
+
+
+def test_rare_terms_are_learned():
+    """Made-up insults, each in 3 of 1500 toxic texts."""
+    insults = ["".join(random.Random(k).choices("bcdfghjklm", k=12)) for k in range(500)]
+    texts = pa.array([f"{_sentence(k, 9)} {insults[k % 500]}" for k in range(1500)] + [_sentence(k, 9) for k in range(1500)])
+    assert {term for term, _ in toxicity.learn_terms(texts, np.repeat([1.0, 0.0], 1500))} == set(insults)
+
+
 def test_language(spark):
     texts = {"aa": ["the cat and the other cat with them"] * 20, "bb": ["der hund und die andere katze mit ihnen"] * 20}
     model = language.CodeLengths(texts)
