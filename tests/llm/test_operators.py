@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlens.llm import decontaminate, extract, language, near, packing, repeats, topk, toxicity, url_rules, warc
-from roadlens.llm.tokens import ALPHANUMERIC, split_words
+from roadlens.llm.tokens import ALPHANUMERIC, split_words, text_buffer
 
 WORDS = [f"w{k}" for k in range(300)]
 DOCS = "doc_id bigint, text string, n_words string, grp int"
@@ -194,6 +194,29 @@ def test_language(spark):
     assert {r.lang_pred for r in language.name_language(rows, language.CodeLengths({})).collect()} == {"und"}
 
 
+def test_many_languages_keep_long_contexts_and_rare_letters():
+    """Made-up languages: some differ only in what follows three letters, others only in rare letters."""
+    texts = {f"l{k:02}": ["".join(random.Random(k).choices([chr(c) for c in range(0x21, 0x7F)], k=5000))] for k in range(30)}
+    texts |= {"x": ["xabc yabd "] * 50, "y": ["xabd yabc "] * 50, "p": ["\u1200\u1201 "] * 3, "q": ["\u1202\u1203 "] * 3}
+    model = language.CodeLengths(texts)
+
+    def measure(values):
+        return model.measure(*text_buffer(pa.array(values)))
+
+    samples = ["xabc yabd", "xabd yabc", "\u1200\u1201", "\u1202\u1203"]
+    assert [model.languages[k] for k in measure(samples).argmin(axis=1)] == ["x", "y", "p", "q"]
+    for before in ("", "x", "xa", "xab", "yab ", "zzz", "\n\n\n"):
+        ends = np.array([[*before.encode(), b] for b in range(256)], np.uint8)
+        ends[0x41:0x5B, -1] = 0xFF  # capitals count as small letters, so their own bytes are as rare as one that no text has
+        whole = model.measure(ends.ravel(), np.arange(257) * ends.shape[1])
+        assert np.allclose(np.exp2(measure([before]) - whole).sum(axis=0), 1, atol=1e-3)  # the context spends its whole chance
+
+
+def test_every_language_is_drawn(spark):
+    rows = spark.range(1200).selectExpr("repeat(concat('text ', id, ' '), 200) AS text", "concat('l', id % 20) AS lang")
+    assert len(language.learn(rows, sample_bytes=1000).languages) == 20
+
+
 def test_url_rules(spark):
     rules = [url_rules.PrefixRule("org", "/", "allow"), url_rules.PrefixRule("a.org", "/x", "block")]
     urls = ["http://A.org/x1?q", "http://b.a.org/y", "https://ba.org/x", "http://a.org", "a.org/x", None]
