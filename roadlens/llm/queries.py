@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import decontaminate, extract, language, near, packing, repeats, topk, toxicity, url_rules, warc
+from roadlens.llm import decontaminate, extract, infill, language, near, packing, phrases, repeats, shards, topk, toxicity, url_rules, warc
 from roadlens.session import shared_dir
 
 
@@ -113,3 +113,34 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the size of its set of five-word shingles, and the group of near duplicates it belongs to."""
     return near.link_near(_table(spark, data_dir, "documents"))
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how it is rearranged for fill-in-the-middle training, with digests of the new text and of the text restored from it."""
+    moved = infill.fill_in_middle(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    restored = infill.restore(F.col("infill"), F.col("form"))
+    digests = [F.sha2(c.cast("binary"), 256).alias(f"{name}_sha256") for name, c in (("output", F.col("infill")), ("restored", restored))]
+    return moved.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def best_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: the 2000 pairs and triples of words that belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+#: Storage shards that the documents are spread over.
+SHARDS = 40
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its shard and place there, and the shard that it would be in if there were one more."""
+    text, tree, key = F.coalesce("text", F.lit("")), shards.regular_tree(SHARDS), F.col("doc_id")
+    rows = _table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        shards.shard_of(key, tree).alias("shard"),
+        shards.shard_of(key, shards.grow(tree, SHARDS)).alias("grown_shard"),
+    )
+    return shards.number_within(rows, "shard").select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
