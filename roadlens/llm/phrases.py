@@ -5,15 +5,16 @@ scores a * a / (l * r) millionths, over its worst cut. Phrases that mostly
 occur inside a longer one are left out, and each language keeps its best.
 
 Most triples can't be among the best, so the search grows them best-first.
-Words and pairs are counted once. A triple that starts with the pair (u, v)
+Words and pairs are counted once, by their hashes first, so that only frequent
+ones are ever spelled out. A triple that starts with the pair (u, v)
 scores at most count(u, v) / count(u), which is known by then. A floor is set
 for each language at the score of a high-ranking pair, and only pairs whose
 bound or own score reaches it are grown, in one pass over the texts. All phrases
 above the floor are then settled, ties included. Languages with too few of them
 go on with a lower floor, until all are settled or every pair has been grown.
 
-Which pairs to grow travels to the tasks as bitmaps over their hashes, whose
-size is fixed. A pair that shares its bit with another is grown for nothing,
+Which phrases to look at travels to the tasks as bitmaps over their hashes, whose
+size is fixed. A phrase that shares its bit with another is looked at for nothing,
 which costs time and changes no result.
 
 Defined cases: a null text has no words, and a null language is ``und``.
@@ -37,7 +38,7 @@ from roadlens.llm.tokens import byte_class, hash_spans, mix, run_hashes, slices,
 BREAKS = byte_class([*b".,;:!?", *range(0x0A, 0x0E)])
 WORD = ~(BREAKS | byte_class(b" \t"))
 #: Texts are counted in slices of about this many bytes.
-SLICE = 1 << 23
+SLICE = 1 << 22
 #: Bits in each bitmap of pairs: 2^25, which is 4 MB.
 BITS = 25
 #: Bits in one row of Spark's bitmap functions.
@@ -104,19 +105,39 @@ def _counted(docs: DataFrame, count: Callable[[Slice], Iterable[pa.RecordBatch]]
     return found.where(F.col("n") >= least)
 
 
-def count_pairs(docs: DataFrame, least: int) -> DataFrame:
+def frequent_hashes(docs: DataFrame, least: int) -> np.ndarray:
+    """A bitmap of the words and word pairs that occur at least ``least`` times.
+
+    Phrases with equal hashes are counted as one, so a count can only be too
+    high, and no frequent phrase is missed.
+    """
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most=SLICE):
+            part = Slice(batch)
+            for size in (1, 2):
+                keys, whole = part.runs(size)
+                keys, n = np.unique(keys[whole], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["pair", "n"])
+
+    found = docs.mapInArrow(work, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    return _bitmap(found.where(F.col("n") >= least))
+
+
+def count_pairs(docs: DataFrame, frequent: np.ndarray, least: int) -> DataFrame:
     """Words and word pairs that occur at least ``least`` times, and the number of words of each language."""
 
     def count(part: Slice) -> Iterator[pa.RecordBatch]:
         yield part.words_by_language()
         for size in (1, 2):
-            yield part.count(size, *part.runs(size))
+            keys, whole = part.runs(size)
+            yield part.count(size, keys, whole & _has(frequent, keys))
 
     return _counted(docs, count, least)
 
 
 def _bitmap(pairs: DataFrame) -> np.ndarray:
-    """One bit for each of the 2 ** BITS shares of hashes, set where a pair falls into the share."""
+    """One bit for each of the 2 ** BITS shares of hashes, set where one of ``pairs`` falls into the share."""
     share = F.shiftrightunsigned("pair", 64 - BITS)
     rows = pairs.groupBy(F.shiftright(share, 15).cast("int").alias("k")).agg(F.bitmap_construct_agg(share % _ROW).alias("bits")).collect()
     out = np.zeros((1 << BITS) // 8, np.uint8)
@@ -195,7 +216,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", count:
     number of words of the language.
     """
     docs = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    counts = count_pairs(docs, least).checkpoint()
+    counts = count_pairs(docs, frequent_hashes(docs, least), least).checkpoint()
     pairs = _score_pairs(counts).checkpoint()
     frequent, todo, rank, settled = _bitmap(pairs), pairs, 2 * count, []
     while not todo.isEmpty():
