@@ -103,6 +103,12 @@ def table_version(spark: SparkSession, data_dir: str, *names: str) -> str:
     return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:16]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of part files."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

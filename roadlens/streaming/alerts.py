@@ -15,10 +15,11 @@ from roadlens.operators.labels import attach_labels
 from roadlens.operators.model import TreeParams, fit, load_model, save_model, score
 from roadlens.operators.trees import Trees
 from roadlens.schema import SPEED_HIGH, SPEED_LOW, TRIP
-from roadlens.streaming.dedupe import unusable
-from roadlens.streaming.io import reading_stream, start_append
-from roadlens.streaming.sessions import WATERMARK
+from roadlens.streaming.dedupe import WATERMARK, unusable
+from roadlens.streaming.io import read_sink, reading_stream, start_append
+from roadlens.streaming.landing import DAY, day_of, land, landed, landed_stream
 
+ALERTS = "bookingID string, window_start timestamp, n_rows bigint, score double, alert boolean"
 WINDOW = "5 minutes"
 ALERT_ABOVE = 0.5
 PARAMS = TreeParams(max_depth=4, learning_rate=0.1, rounds=60)
@@ -58,14 +59,22 @@ def window_alerts(stream: DataFrame, model: Trees) -> DataFrame:
     return scored.select(TRIP, "window_start", "n_rows", "score", (F.col("score") > ALERT_ABOVE).alias("alert"))
 
 
-def run_danger_alerts(spark: SparkSession, folder: str, out_dir: str, model: Trees, table: str | None = None,
-                      files_per_batch: int | None = None) -> DataFrame:
-    """Process the readings available in ``folder`` and return every window scored so far.
+def run_danger_alerts(spark: SparkSession, folder: str, out_dir: str, model: Trees, table: str | None = None) -> DataFrame:
+    """Take in the readings available in ``folder``; return every window so far, the open ones as they stand.
 
-    Late readings and those without trip id go to ``quarantine`` under
-    ``out_dir``. A later run goes on where this one stopped.
+    Windows are stored once they have closed. Those of the last hour are still
+    open; they start after every stored one, so they are scored from the landed
+    readings taken since. Late readings and those without trip id go to
+    ``quarantine`` under ``out_dir``. A later run goes on where this one stopped.
     """
-    stream = reading_stream(spark, folder, table, max_files=files_per_batch)
-    for name, rows in (("quarantine", stream.where(unusable())), ("alerts", window_alerts(stream, model))):
-        start_append(rows, f"{out_dir}/{name}", f"{out_dir}/_checkpoints/{name}").awaitTermination()
-    return spark.read.parquet(f"{out_dir}/alerts")
+    readings = land(reading_stream(spark, folder, table), out_dir)
+    if landed(spark, readings).isEmpty():
+        return spark.createDataFrame([], ALERTS)
+    path = f"{out_dir}/alerts"
+    start_append(window_alerts(landed_stream(spark, readings), model), path, f"{out_dir}/_checkpoints/alerts").awaitTermination()
+    closed = read_sink(spark, path, ALERTS)
+    rows = landed(spark, readings)
+    since = closed.agg((F.max("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("t")).select("t", day_of("t").alias("day")).first()
+    if since["t"] is not None:
+        rows = rows.where((F.col(DAY) >= since["day"]) & (F.col("event_ts") >= since["t"]))
+    return closed.unionByName(window_alerts(rows, model))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.schema import LABEL_SCHEMA, READING_SCHEMA, TIME_COLUMNS
+from roadlens.session import is_folder, table_path
 from roadlens.sources.telemetry import check_header
 
 # The reading layout plus the arrival timestamps (a new schema; the shared one
@@ -23,9 +25,9 @@ def table_source(spark: SparkSession, reader, folder: str, table: str | None):
     """The reader and path that stream one table, stored as a single file or as a folder of parts."""
     if not table:
         return reader, folder
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
-    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
-        return reader, f"{folder}/{table}.parquet"
+    path = table_path(folder, table)
+    if is_folder(spark, path):
+        return reader, path
     return reader.option("pathGlobFilter", f"{table}.parquet"), folder
 
 
@@ -54,6 +56,16 @@ def label_stream(spark: SparkSession, folder: str, table: str | None = None,
     return reader.parquet(path)
 
 
+def read_sink(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table that a stream writes; empty while the stream has written nothing."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def batch_folder_writer(path: str):
     """foreachBatch function writing each micro-batch to ``path/batch=<id>``.
 
@@ -85,10 +97,11 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def start_append(df: DataFrame, path: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Append a stream to a parquet table (exactly-once file sink)."""
+def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                 by: Sequence[str] = ()) -> StreamingQuery:
+    """Append a stream to a parquet table (exactly-once file sink), partitioned by the columns ``by``."""
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
+    writer = writer.partitionBy(*by) if by else writer
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

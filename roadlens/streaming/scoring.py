@@ -1,16 +1,12 @@
-"""Streaming scoring: score a trip's session with the saved model when it closes.
+"""Score a driving session with the saved model when it closes.
 
-The session query emits each closed session once (see ``sessions``). For the
-sessions a micro-batch closes, the job reads their readings back from the
-stream's own source files (file-source input is immutable, so it doubles as
-the landing table), computes the full feature rows per session, and applies
-the model. Row-based lags cannot run on a stream, so the features are a
-batch computation inside ``foreachBatch``.
+The features need each session's rows in order, which a stream can't give. They
+are computed in one go from the landed readings of the sessions that a
+micro-batch closes (see ``sessions``).
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,48 +14,23 @@ from roadlens.operators.model import feature_matrix, load_model, score
 from roadlens.operators.trees import Trees
 from roadlens.plans.features import trip_features
 from roadlens.schema import READING_COLUMNS, TRIP
-from roadlens.streaming.dedupe import unusable
-from roadlens.streaming.io import READING_STREAM_SCHEMA, reading_stream
-from roadlens.streaming.sessions import session_profiles
+from roadlens.streaming.io import reading_stream
+from roadlens.streaming.sessions import SESSIONS, follow_sessions
 
-SESSION_KEY = "_session_key"
+SCORES = SESSIONS + ", score double"
 
 
-def score_sessions(spark: SparkSession, closed: DataFrame, source: DataFrame,
-                   model: Trees) -> DataFrame:
-    """Scores of closed sessions from their on-time readings in ``source``."""
-    keys = closed.select(TRIP, "session_start", "session_end").withColumn(
-        SESSION_KEY, F.concat_ws("@", TRIP, F.col("session_start").cast("string")))
-    rows = (source.where(~unusable()).alias("r")
-            .join(keys.alias("k"), TRIP)
-            .where(F.col("r.event_ts").between(F.col("k.session_start"), F.col("k.session_end"))))
-    per_session = rows.select(F.col(SESSION_KEY).alias(TRIP), *READING_COLUMNS[1:])
-    features = trip_features(per_session, compat=True).withColumn("label", F.lit(0.0))
-    scored = score(model, feature_matrix(features)).select(
-        F.col(TRIP).alias(SESSION_KEY), "score")
-    return keys.join(scored, SESSION_KEY).select(TRIP, "session_start", "session_end", "score")
+def score_sessions(rows: DataFrame, model: Trees) -> DataFrame:
+    """One score per session, as if each were a trip of its own; ``rows`` are readings with their session."""
+    session = F.to_json(F.struct(F.col(TRIP).alias("trip"), F.unix_micros("session_start").alias("start"), F.unix_micros("session_end").alias("end")))
+    features = trip_features(rows.select(session.alias(TRIP), *READING_COLUMNS[1:]), compat=True)
+    scored = score(model, feature_matrix(features.withColumn("label", F.lit(0.0))))
+    key = F.from_json(TRIP, "trip string, start bigint, end bigint")
+    return scored.select(key.alias("key"), "score").select(
+        F.col("key.trip").alias(TRIP), F.timestamp_micros("key.start").alias("session_start"), F.timestamp_micros("key.end").alias("session_end"), "score")
 
 
-def run_stream_score(spark: SparkSession, folder: str, out_dir: str, model_path: str,
-                     table: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Score the sessions closed by the readings available in ``folder``."""
+def run_stream_score(spark: SparkSession, folder: str, out_dir: str, model_path: str, table: str | None = None) -> DataFrame:
+    """The score of every driving session in the readings of ``folder``."""
     model = load_model(spark, model_path)
-    source = spark.read.schema(READING_STREAM_SCHEMA).parquet(f"{folder}/{table}.parquet" if table else folder)
-
-    def handle(closed: DataFrame, batch_id: int) -> None:
-        out = score_sessions(spark, closed.persist(), source, model)
-        out.write.mode("overwrite").parquet(f"{out_dir}/scores/batch={batch_id:012d}")
-        closed.unpersist()
-
-    stream = reading_stream(spark, folder, table, max_files=files_per_batch)
-    query = (session_profiles(stream).writeStream
-             .outputMode("append").option("checkpointLocation", f"{out_dir}/_checkpoints/score")
-             .foreachBatch(handle).trigger(availableNow=True).start())
-    query.awaitTermination()
-    try:
-        return spark.read.parquet(f"{out_dir}/scores").drop("batch")
-    except AnalysisException as e:  # no session has closed yet
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame(
-            [], "bookingID string, session_start timestamp, session_end timestamp, score double")
+    return follow_sessions(spark, reading_stream(spark, folder, table), out_dir, lambda rows: score_sessions(rows, model), SCORES)

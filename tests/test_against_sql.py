@@ -58,6 +58,7 @@ CASES = [
     (inc.speed_profile_upsert, inc_sql.SPEED_PROFILE_UPSERT_SQL),
     (inc.label_table_merge, inc_sql.LABEL_TABLE_MERGE_SQL),
     (st.stream_dedupe, st_sql.STREAM_DEDUPE_SQL),
+    (st.stream_trip_profile, st_sql.STREAM_TRIP_PROFILE_SQL),
     (st.stream_label_merge, st_sql.STREAM_LABEL_MERGE_SQL),
     (st.stream_label_conflicts, st_sql.STREAM_LABEL_CONFLICTS_SQL),
 ]

@@ -86,21 +86,20 @@ def test_unreported_trips_match_sql(spark, monkeypatch):
 
 
 def test_window_alerts_are_emitted_once_and_equal_the_batch_answer(spark, tmp_path, monkeypatch):
+    """Made-up readings of two trips, with a late row and one without trip, that arrive in three parts."""
     monkeypatch.setattr(alerts, "PARAMS", TreeParams(learning_rate=0.3, rounds=5))
-    # Made-up readings: two trips, one late row, one without trip, and a last row that moves the time on.
-    at = "timestamp'2026-03-01 10:00:00' + make_interval(0, 0, 0, 0, 0, 0, {})"
-    measures = "cast(id % 13 as double) as {}"
+    at = "timestamp'2026-03-01 22:00:00' + make_interval(0, 0, 0, 0, 0, 0, {})"
     names = ["accuracy", "bearing", "accx", "accy", "accz", "gyrox", "gyroy", "gyroz", "second", "speed"]
-    rows = spark.range(900).selectExpr("if(id = 5, null, if(id % 2 = 0, 'a', 'b')) as bookingID", *[measures.format(n) for n in names],
-                                       f"{at.format('id')} as event_ts", f"{at.format('if(id = 7, 9000, id)')} as recv_ts")
+    rows = spark.range(900).selectExpr("if(id = 5, null, if(id % 2 = 0, 'a', 'b')) as bookingID", *[f"cast(id % 13 as double) as {n}" for n in names],
+                                       f"{at.format('id * 15')} as event_ts", f"{at.format('if(id = 7, 9000, id * 15)')} as recv_ts", "id")
     folder, out = str(tmp_path / "in"), str(tmp_path / "out")
-    rows.coalesce(1).write.parquet(f"{folder}/part=0")
     labels = spark.createDataFrame([("a", 1), ("b", 0)], "bookingID string, label int")
     model = alerts.train_window_model(spark, rows, labels, str(tmp_path / "model"))
-    for day in (1, 2):
-        late = rows.limit(1).withColumns({"event_ts": F.expr(f"event_ts + interval {day} days"), "recv_ts": F.expr(f"event_ts + interval {day + 1} days")})
-        late.coalesce(1).write.parquet(f"{folder}/part={day}")
-        got = alerts.run_danger_alerts(spark, folder, out, model, files_per_batch=1)
-    expected = alerts.window_alerts(rows, model)
-    assert got.count() == 6 and spark.read.parquet(f"{out}/quarantine").count() == 4
-    assert_frames_equal(got.toPandas(), expected.toPandas())
+    for part in range(3):
+        rows.where(f"id div 300 = {part}").drop("id").write.mode("append").parquet(folder)
+        got = alerts.run_danger_alerts(spark, folder, out, model)
+        expected = alerts.window_alerts(rows.where(f"id < {300 * part + 300}"), model)
+        assert_frames_equal(got.toPandas(), expected.toPandas())
+    stored = spark.read.parquet(f"{out}/alerts")
+    assert 0 < stored.count() == stored.select("bookingID", "window_start").distinct().count() < got.count()
+    assert spark.read.parquet(f"{out}/quarantine").count() == 2

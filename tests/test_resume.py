@@ -41,7 +41,7 @@ def test_waves_equal_one_run(spark, waves):
 def test_speed_profile_follows_a_growing_and_a_rewritten_table(spark, tmp_path):
     """Made-up readings: the newest day grows after a run, then other rows take the place of all."""
     rows = spark.read.parquet(f"{data_dir('sf0.001')}/readings.parquet").limit(40)
-    rows = rows.withColumn("second", F.monotonically_increasing_id().cast("double")).localCheckpoint()
+    rows = rows.withColumn("second", F.monotonically_increasing_id().cast("double")).checkpoint()
     noon, evening = (F.lit(f"2026-03-02 {hour}:00:00").cast("timestamp") for hour in (12, 20))
     steps = [("append", rows.where("second < 20").withColumn("recv_ts", noon)),
              ("append", rows.where("second >= 20").withColumn("recv_ts", evening)),
