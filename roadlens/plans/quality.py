@@ -28,12 +28,12 @@ def telemetry_ingest(spark: SparkSession, data_dir: str, split: str = "train",
     status = F.when(F.col(TRIP).isNull(), F.lit("quarantined")).otherwise(F.lit("clean"))
     path = f"{out_dir or work_dir(spark, 'ingest', source=data_dir)}/{split}"
     raw.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
-    counts = {r["status"]: r["count"]
-              for r in spark.read.parquet(path).groupBy("status").count().collect()}
+    written = spark.read.schema(raw.withColumn("status", status).schema).parquet(path)
+    counts = {r["status"]: r["count"] for r in written.groupBy("status").count().collect()}
     clean, quarantined = counts.get("clean", 0), counts.get("quarantined", 0)
     log.info("ingest %s: %d rows read, %d clean, %d quarantined",
              split, clean + quarantined, clean, quarantined)
-    return spark.read.schema(raw.schema).parquet(f"{path}/status=clean").select(*READING_COLUMNS)
+    return written.where(F.col("status") == "clean").select(*READING_COLUMNS)
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from roadlens.operators.labels import attach_labels
 from roadlens.operators.model import TreeParams, fit, load_model, save_model, score
 from roadlens.operators.trees import Trees
 from roadlens.schema import SPEED_HIGH, SPEED_LOW, TRIP
+from roadlens.sources.stored import read_stored
 from roadlens.streaming.dedupe import WATERMARK, unusable
-from roadlens.streaming.io import read_sink, reading_stream, start_append
+from roadlens.streaming.io import reading_stream, start_append
 from roadlens.streaming.landing import DAY, day_of, land, landed, landed_stream
 
 ALERTS = "bookingID string, window_start timestamp, n_rows bigint, score double, alert boolean"
@@ -72,7 +73,7 @@ def run_danger_alerts(spark: SparkSession, folder: str, out_dir: str, model: Tre
         return spark.createDataFrame([], ALERTS)
     path = f"{out_dir}/alerts"
     start_append(window_alerts(landed_stream(spark, readings), model), path, f"{out_dir}/_checkpoints/alerts").awaitTermination()
-    closed = read_sink(spark, path, ALERTS)
+    closed = read_stored(spark, path, ALERTS)
     rows = landed(spark, readings)
     since = closed.agg((F.max("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("t")).select("t", day_of("t").alias("day")).first()
     if since["t"] is not None:

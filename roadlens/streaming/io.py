@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,16 +55,6 @@ def label_stream(spark: SparkSession, folder: str, table: str | None = None,
     return reader.parquet(path)
 
 
-def read_sink(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """The table that a stream writes; empty while the stream has written nothing."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def batch_folder_writer(path: str):
     """foreachBatch function writing each micro-batch to ``path/batch=<id>``.
 

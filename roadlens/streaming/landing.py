@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadlens.sources.stored import read_stored
 from roadlens.streaming.dedupe import unusable
-from roadlens.streaming.io import READING_STREAM_SCHEMA, read_sink, start_append
+from roadlens.streaming.io import READING_STREAM_SCHEMA, start_append
 
 DAY = "event_day"
 LANDED_SCHEMA = T.StructType([*READING_STREAM_SCHEMA.fields, T.StructField(DAY, T.DateType())])
@@ -42,7 +43,7 @@ def land(stream: DataFrame, out_dir: str) -> str:
 
 def landed(spark: SparkSession, folder: str, days: list[date] | None = None) -> DataFrame:
     """Landed readings, of the given days only if there are any given; other days are not opened."""
-    rows = read_sink(spark, folder, LANDED_SCHEMA)
+    rows = read_stored(spark, folder, LANDED_SCHEMA)
     return rows if days is None else rows.where(F.col(DAY).isin(days) if days else F.lit(False))
 
 

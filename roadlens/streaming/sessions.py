@@ -25,8 +25,9 @@ from pyspark.sql.streaming import StatefulProcessor
 
 from roadlens.functions import clip
 from roadlens.schema import SPEED_HIGH, SPEED_LOW, TRIP
+from roadlens.sources.stored import read_stored
 from roadlens.streaming.dedupe import WATERMARK
-from roadlens.streaming.io import batch_folder_writer, read_sink, reading_stream
+from roadlens.streaming.io import batch_folder_writer, reading_stream
 from roadlens.streaming.landing import DAY, day_of, land, landed, landed_stream
 
 #: Microseconds without readings after which a session is over.
@@ -176,7 +177,7 @@ def follow_sessions(spark: SparkSession, stream: DataFrame, out_dir: str, comput
         return spark.createDataFrame([], schema)
     start_sessions(spark, folder, out_dir, compute).awaitTermination()
     still_open = open_sessions(spark, f"{out_dir}/_checkpoints/sessions").checkpoint()
-    done = read_sink(spark, f"{out_dir}/sessions", schema).drop("batch")
+    done = read_stored(spark, f"{out_dir}/sessions", schema).drop("batch")
     return done.unionByName(compute(session_readings(spark, folder, still_open)).select(done.columns))
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from roadlens.plans import incremental, streams, telemetry
+from roadlens.plans import incremental, quality, streams, telemetry
 
 from roadlens.plans.incremental_sql import SPEED_PROFILE_UPSERT_SQL
+from roadlens.sources.trip_table import TripTable
 
 from helpers import assert_frames_equal, data_dir, duck
 
@@ -53,3 +54,35 @@ def test_speed_profile_follows_a_growing_and_a_rewritten_table(spark, tmp_path):
         with duck(str(tmp_path)) as con:
             con.execute(f"CREATE OR REPLACE VIEW readings AS SELECT * FROM '{tmp_path}/readings.parquet/*.parquet'")
             assert_frames_equal(got, con.execute(SPEED_PROFILE_UPSERT_SQL).df())
+
+
+def test_features_follow_a_rewritten_table_and_older_arrivals(spark, tmp_path):
+    """Readings that arrive with older times, that vanish, or that replace all others."""
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/readings.parquet").where("bookingID <> '4294967311'")
+    old = F.col("recv_ts") < rows.agg(F.percentile(F.unix_micros("recv_ts"), 0.4).alias("t")).select(F.timestamp_micros(F.col("t").cast("bigint"))).scalar()
+    steps = [("overwrite", rows.where(~old)), ("append", rows.where(old)), ("overwrite", rows.where("second % 3 <> 0")), ("overwrite", rows.limit(50)), ("overwrite", rows.limit(0))]
+    for mode, part in steps:
+        part.coalesce(2).write.mode(mode).parquet(f"{tmp_path}/readings.parquet")
+        got = incremental.trip_feature_upsert(spark, str(tmp_path), state_dir=f"{tmp_path}/state")
+        assert_frames_equal(got.toPandas(), telemetry.feature_table(spark, str(tmp_path), "train", compat=True).where("bookingID IS NOT NULL").toPandas())
+
+
+def test_an_update_of_one_trip_rewrites_one_bucket(spark, tmp_path):
+    table = TripTable(spark, str(tmp_path), "bookingID string, n bigint", buckets=8)
+    rows = spark.range(100).selectExpr("CAST(id AS STRING) AS bookingID", "id AS n")
+    table.replace(rows.select("bookingID"), rows, {"step": 1})
+    before, one = dict(table.folders), rows.where("n = 7")
+    table.replace(one.select("bookingID"), one.withColumn("n", F.lit(-1).cast("bigint")), {"step": 2})
+    assert sum(before[k] != table.folders[k] for k in before) == 1
+    again = TripTable(spark, str(tmp_path), "bookingID string, n bigint", buckets=8)
+    assert again.progress == {"step": 2} and {r.n for r in again.read().collect()} == {*range(100), -1} - {7}
+    again.replace(rows.select("bookingID"), rows.limit(0), {})
+    assert again.read().count() == 0 == TripTable(spark, str(tmp_path), "bookingID string, n bigint", buckets=8).read().count()
+
+
+def test_ingest_of_no_rows_and_of_rows_without_trip(spark, tmp_path):
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/readings.parquet").limit(5)
+    for part in (rows.limit(0), rows.withColumn("bookingID", F.lit(None).cast("string"))):
+        part.write.mode("overwrite").parquet(f"{tmp_path}/readings.parquet")
+        assert quality.telemetry_ingest(spark, str(tmp_path), out_dir=f"{tmp_path}/out").count() == 0
+        assert spark.read.schema("bookingID string, status string").parquet(f"{tmp_path}/out/train").count() == part.count()
