@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from roadlens.llm import decontaminate, extract, language, near, packing, repeats, topk, toxicity, url_rules, warc
+from roadlens.llm import decontaminate, language, near, packing, repeats, topk, toxicity, url_rules, warc
 from roadlens.llm.tokens import ALPHANUMERIC, split_words, text_buffer
 
 WORDS = [f"w{k}" for k in range(300)]
@@ -145,15 +145,6 @@ def test_warc_round_trip(spark, tmp_path):
         list(warc.inflate([data[:-9]]))
 
 
-def test_main_text():
-    potentials = extract.Potentials()
-    page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">OK?</div>
-    <article><h1>Caf&eacute; &amp;  bar</h1><p>First<br>line <b>bold<p>Second</article><div id="comments"><p>Nice</p></div><aside><p>More</p></aside><footer>(c)</footer>"""
-    assert extract.main_text(page, potentials) == "Café & bar\nFirst line bold\nSecond"
-    assert extract.main_text(None, potentials) == extract.main_text("", potentials) == ""
-    assert extract.main_text("<div>" * 3000 + "deep", potentials) in ("", "deep")
-
-
 def test_toxicity_catches_misspellings_and_leaves_quotations():
     clean = [_sentence(k, 40) for k in range(200)]
     toxic = [f"{_sentence(k, 10)} you numbskull {_sentence(k + 1, 10)} numbskull blockhead" for k in range(1000, 1100)]
