@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -76,16 +77,53 @@ def prefix_rule(url: Column, rules: Sequence[PrefixRule]) -> Column:
     return F.array_max(F.filter(listed, lambda r: F.startswith(path_of(url), r["path"])))
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> list[dict]:
+def _telling_tokens(baskets: DataFrame, min_support: float) -> list[str]:
+    """Frequent tokens of ``baskets`` (tokens, verdict), those that shift the verdict most first.
+
+    Of tokens that always stand together, one is enough: they have equal counts
+    and equal sums of the hashes of their rows.
+    """
+    shares = {r["verdict"]: r["count"] for r in baskets.groupBy("verdict").count().collect()}
+    row = F.xxhash64(F.monotonically_increasing_id()).cast("decimal(20, 0)")
+    each = baskets.select(row.alias("row"), "verdict", F.explode("tokens").alias("token"))
+    counts = [F.count_if(F.col("verdict") == v).alias(f"n{k}") for k, v in enumerate(shares)]
+    found = each.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("row").alias("rows"), *counts)
+    groups: dict[tuple, tuple] = {}
+    for r in found.where(F.col("n") >= min_support * sum(shares.values())).collect():
+        shift = max(r[f"n{k}"] / r["n"] / share for k, share in enumerate(shares.values()))
+        one = (-shift, -r["n"], r["token"])
+        groups[r["n"], r["rows"]] = min(one, groups.get((r["n"], r["rows"]), one))
+    return [token for _, _, token in sorted(groups.values())]
+
+
+def _needed(rules: list[dict]) -> list[dict]:
+    """Rules that can win: where another needs fewer tokens and is at least as sure and as common, it always wins."""
+    known = {tuple(r["tokens"]): (r["confidence"], r["support"]) for r in rules}
+
+    def beaten(rule: dict) -> bool:
+        own, rank = rule["tokens"], (rule["confidence"], rule["support"])
+        return any(known.get(part, (0, 0)) >= rank for size in range(1, len(own)) for part in combinations(own, size))
+
+    return [r for r in rules if not beaten(r)]
+
+
+def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, tokens_per_url: int = 8, sample_rows: int = 200_000) -> list[dict]:
     """Token sets of ``labelled`` (url, verdict) that decide the verdict.
 
-    At most about 1 / ``min_support`` tokens are frequent enough for each part
-    of a URL, which bounds the rules whatever the number of URLs.
+    Rules are learned from about ``sample_rows`` URLs, each of which stands for
+    the ``tokens_per_url`` of its frequent tokens that shift the verdict most.
+    So there are at most 2 ** tokens_per_url / min_support rules, whatever the
+    number of URLs and however many names their queries have.
     """
-    baskets = labelled.select(F.concat(_tokens(F.col("url")), F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items")).where("items IS NOT NULL")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    baskets = labelled.select(_tokens(F.col("url")).alias("tokens"), "verdict").where("tokens IS NOT NULL AND verdict IS NOT NULL")
+    baskets = baskets.where(F.rand(5) < sample_rows / max(1, baskets.count())).checkpoint()
+    order = {token: {"place": k, "token": token} for k, token in enumerate(_telling_tokens(baskets, min_support))}
+    places = F.from_json(F.lit(json.dumps(order)), "map<string, struct<place int, token string>>")
+    best = F.slice(F.array_sort(F.array_compact(F.transform("tokens", lambda t: F.try_element_at(places, t)))), 1, tokens_per_url)
+    items = baskets.select(F.concat(best["token"], F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     found = model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit("verdict:"))).collect()
-    return [{"confidence": r.confidence, "support": r.support, "verdict": r.consequent[0].removeprefix("verdict:"), "tokens": sorted(r.antecedent)} for r in found]
+    return _needed([{"confidence": r.confidence, "support": r.support, "verdict": r.consequent[0].removeprefix("verdict:"), "tokens": sorted(r.antecedent)} for r in found])
 
 
 def judge(
