@@ -1,11 +1,10 @@
 """Score texts for abuse by a learned lexicon that also catches misspelled terms.
 
 The lexicon holds the words, and the beginnings shared by several words, that
-labelled toxic texts use and others do not. A word is one edit away from a
-term if leaving out one letter of either, or the same letter of both, makes them
-equal. So the lexicon keeps hashes of its terms and of what is left of each
-without one letter; its size grows with the letters of its terms. The same hashes
-are found for all words of a batch with array operations.
+labelled toxic texts use and others do not. It is a trie. A Levenshtein
+automaton, which allows one letter to be changed, added or left out, walks it
+together with the words of a batch of texts. These form a trie too, so words
+that begin alike are followed only once.
 
 What surrounds a found term decides what it means: the words near it may put
 it in quotation marks. A logistic model, fitted on the labelled texts, weighs
@@ -25,13 +24,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.tokens import _LOWER, ALPHANUMERIC, Words, mix, slices, split_words, text_buffer, with_columns
+from roadlens.llm.tokens import _LOWER, ALPHANUMERIC, Words, hash_spans, slices, split_words, text_buffer, with_columns
 
-#: Labelled texts to learn from, and how many toxic ones of them a term must stand in.
-SAMPLE_ROWS, LEAST_TEXTS = 20_000, 3
+#: Labelled texts to learn from, the bytes they may have in all, and how many toxic ones of them a term must stand in.
+SAMPLE_ROWS, SAMPLE_BYTES, LEAST_TEXTS = 20_000, 128 << 20, 3
 #: Letters of the shortest term, and of the shortest one that may be misspelled.
 SHORTEST, SHORTEST_MISSPELLED = 4, 5
 #: Words on either side of a term among which quotation marks count.
@@ -42,10 +41,8 @@ _STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 _FOLDED = _LOWER.copy()
 for _digit, _letter in _STAND_INS.items():
     _FOLDED[ord(_digit)] = ord(_letter)
-#: Hashes are polynomials in this odd number, whose inverse modulo 2^64 moves letters up by one place.
-_BASE = 0xD6E8FEB86659FD93
-_INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
-_PLACE = np.uint64(0x9E3779B97F4A7C15)
+#: Stands for every letter that no term has.
+_OTHER = 0xFFFF
 
 
 def _text_words(texts: pa.Array, toxic: np.ndarray) -> Iterator[tuple[set[str], bool]]:
@@ -106,88 +103,140 @@ def learn_terms(texts: pa.Array, toxic: np.ndarray, least: int = LEAST_TEXTS, pu
     return sorted(found, key=lambda t: (-found[t], t))
 
 
-class Letters:
-    """The letters of some words, with hashes of what stands before each and of the word without it."""
-
-    def __init__(self, words: Words, which: np.ndarray, most: int):
-        """Only the first ``most`` bytes of the words at the positions ``which`` are looked at."""
-        size = np.minimum(words.end[which] - words.start[which], most)
-        first = np.cumsum(size) - size
-        at = np.repeat(words.start[which] - first, size) + np.arange(size.sum())
-        data = words.data[at]
-        begins = (data & 0xC0) != 0x80
-        letter = np.cumsum(begins) - 1  # the letter that each byte belongs to
-        code = _FOLDED[data[begins]].astype(np.uint64)
-        for k in (1, 2, 3):  # the later bytes of a letter outside ASCII
-            later = np.flatnonzero(begins[:-k]) if len(data) > k else np.zeros(0, np.int64)
-            later = later[letter[later + k] == letter[later]]
-            code[letter[later]] |= data[later + k].astype(np.uint64) << np.uint64(8 * k)
-        self.word = np.repeat(np.arange(len(which)), size)[begins]
-        self.count = np.bincount(self.word, minlength=len(which))
-        start = np.cumsum(self.count) - self.count
-        self.place = np.arange(len(code)) - start[self.word]
-        powers = np.full(int(self.count.max(initial=0)) + 1, _BASE, np.uint64)
-        powers[0] = 1
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(code) * np.cumprod(powers)[self.place], dtype=np.uint64)])
-        before = sums[start]
-        self.whole = sums[start + self.count] - before
-        self.through = sums[1:] - before[self.word]
-        self.without = sums[:-1] - before[self.word] + (self.whole[self.word] - self.through) * _INVERSE
-        self.changed = mix(self.without + self.place.astype(np.uint64) * _PLACE)  # equal for words that differ in this letter
-
-
-class Hashes:
-    """A set of hashes with the terms that they stand for."""
-
-    def __init__(self, hashes: np.ndarray, terms: np.ndarray):
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.terms = hashes[order], terms[order]
-        bits = max(12, int(len(hashes)).bit_length() + 4)
-        self.shift = np.uint64(64 - bits)
-        self.likely = np.zeros(1 << bits, bool)  # tells most other hashes apart at once
-        self.likely[self.hashes >> self.shift] = True
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``hashes`` that are in the set, each with every term that it stands for."""
-        at = np.flatnonzero(self.likely[hashes >> self.shift])
-        low = np.searchsorted(self.hashes, hashes[at])
-        count = np.searchsorted(self.hashes, hashes[at], side="right") - low
-        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        return np.repeat(at, count), self.terms[np.repeat(low, count) + nth]
+def _letters(words: Words, which: np.ndarray, most: int) -> np.ndarray:
+    """The first ``most`` letters of some words, a row for each word, filled up with zeros."""
+    size = np.minimum(words.end[which] - words.start[which], 4 * most)
+    first = np.cumsum(size) - size
+    data = words.data[np.repeat(words.start[which] - first, size) + np.arange(size.sum())]
+    begins = (data & 0xC0) != 0x80
+    letter = np.cumsum(begins) - 1  # the letter that each byte belongs to
+    code = _FOLDED[data[begins]].astype(np.uint32)
+    for k in (1, 2, 3):  # the later bytes of a letter outside ASCII
+        later = np.flatnonzero(begins[:-k]) if len(data) > k else np.zeros(0, np.int64)
+        later = later[letter[later + k] == letter[later]]
+        code[letter[later]] |= data[later + k].astype(np.uint32) << np.uint32(8 * k)
+    row = np.repeat(np.arange(len(which)), size)[begins]
+    count = np.bincount(row, minlength=len(which))
+    place = np.arange(len(code)) - (np.cumsum(count) - count)[row]
+    out = np.zeros((len(which), most), np.uint32)
+    kept = place < most
+    out[row[kept], place[kept]] = code[kept]
+    return out
+
+
+def _ranges(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from ``first`` on, ``count`` of them, with the range that each belongs to."""
+    owner = np.repeat(np.arange(len(first)), count)
+    return np.arange(len(owner)) + np.repeat(first - np.cumsum(count) + count, count), owner
+
+
+class Trie:
+    """Words as a tree of letters; node 0 is the root, and children are in order of their letters.
+
+    ``order`` lists the given rows as the tree has them: the words below a node
+    stand at ``low`` to ``high``, those that end there first, ``ends`` of them.
+    """
+
+    def __init__(self, letters: np.ndarray):
+        count, depth = letters.shape
+        self.order = np.argsort(np.ascontiguousarray(letters.astype(">u2")).view(f"S{2 * depth}").ravel(), kind="stable") if count else np.zeros(0, np.int64)
+        rows = np.concatenate([letters[self.order], np.zeros((count, 1), letters.dtype)], axis=1)
+        low, high, letter, parent = [np.zeros(1, np.int64)], [np.full(1, count)], [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
+        ends, new, above, nodes = [np.full(1, (rows[:, 0] == 0).sum())], np.zeros(count, bool), np.zeros(count, np.int64), 1
+        new[:1] = True
+        for k in range(depth):
+            new[1:] |= rows[1:, k] != rows[:-1, k]
+            at = np.flatnonzero(new & (rows[:, k] > 0))
+            own = np.cumsum(new & (rows[:, k] > 0)) - 1
+            inside = rows[:, k] > 0
+            size = np.bincount(own[inside], minlength=len(at))
+            low.append(at)
+            high.append(at + size)
+            letter.append(rows[at, k].astype(np.int64))
+            parent.append(above[at])
+            ends.append(np.bincount(own[inside & (rows[:, k + 1] == 0)], minlength=len(at)))
+            above = own + nodes
+            nodes += len(at)
+        self.low, self.high, self.letter, self.ends = (np.concatenate(x) for x in (low, high, letter, ends))
+        up = np.concatenate(parent)
+        self.edges = (up[1:] << 16) | self.letter[1:]  # in ascending order
+        self.children = np.bincount(up[1:], minlength=nodes)
+        self.first = np.cumsum(self.children) - self.children + 1
+
+    def step(self, node: np.ndarray, letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The child by a letter, and whether there is one."""
+        if not len(self.edges):
+            return node, np.zeros(len(node), bool)
+        edge = (node << 16) | letter
+        at = np.minimum(np.searchsorted(self.edges, edge), len(self.edges) - 1)
+        return at + 1, self.edges[at] == edge
+
+
+def walk(terms: Trie, words: Trie) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Run the automaton over both trees: yields pairs of nodes that spell the same, with the edits used (0 or 1)."""
+    t, w, edits = (np.zeros(1, np.int64) for _ in range(3))
+    while len(t):
+        yield t, w, edits
+        below, i = _ranges(terms.first[t], terms.children[t])
+        same, there = words.step(w[i], terms.letter[below])
+        steps = [(below[there], same[there], edits[i][there])]
+        free = edits == 0
+        t, w = t[free], w[free]
+        below, i = _ranges(terms.first[t], terms.children[t])
+        beside, j = _ranges(words.first[w], words.children[w])
+        steps += [(below, w[i], np.ones(len(below), np.int64)), (t[j], beside, np.ones(len(beside), np.int64))]  # a letter left out, or added
+        beside, j = _ranges(words.first[w[i]], words.children[w[i]])
+        changed = terms.letter[below[j]] != words.letter[beside]
+        steps.append((below[j][changed], beside[changed], np.ones(changed.sum(), np.int64)))
+        t, w, edits = (np.concatenate(x) for x in zip(*steps, strict=True))
 
 
 class Lexicon:
-    """All terms and their one-edit spellings."""
+    """All terms as a trie, with what each of them allows."""
 
     def __init__(self, terms: list[tuple[str, bool]], strict: frozenset[int] = frozenset()):
         """``strict`` are the positions of terms that count only as they are spelled, as open-ended ones always do."""
         words = split_words(pa.array([term for term, _ in terms], pa.string()), ALPHANUMERIC)
-        self.most = int((words.end - words.start).max(initial=0)) + 4  # with room for one more letter
-        own = Letters(words, np.arange(len(terms)), self.most)
-        open_end = np.array([o for _, o in terms], bool)
-        loose = ~open_end & (own.count >= SHORTEST_MISSPELLED)
+        self.most = max((len(term) for term, _ in terms), default=0) + 2  # with room for one more letter, and to see that a word goes on
+        letters = _letters(words, np.arange(len(terms)), self.most)
+        self.alphabet = np.unique(np.append(letters, 0))[: _OTHER - 1]
+        self.trie = Trie(self._numbered(letters))
+        self.open = np.array([o for _, o in terms], bool)[self.trie.order]
+        loose = ~np.array([o for _, o in terms], bool) & ((letters > 0).sum(axis=1) >= SHORTEST_MISSPELLED)
         loose[list(strict)] = False
-        position, letters = np.arange(len(terms)), loose[own.word]
-        self.closed = Hashes(own.whole[~open_end], position[~open_end])
-        self.open = Hashes(own.whole[open_end], position[open_end])
-        self.loose = Hashes(own.whole[loose], position[loose])
-        self.shorter = Hashes(own.without[letters], own.word[letters])
-        self.changed = Hashes(own.changed[letters], own.word[letters])
+        self.loose = loose[self.trie.order]
+
+    def _numbered(self, letters: np.ndarray) -> np.ndarray:
+        """Letters by their place in the alphabet of the terms."""
+        at = np.minimum(np.searchsorted(self.alphabet, letters), len(self.alphabet) - 1)
+        return np.where(self.alphabet[at] == letters, at, _OTHER)
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words that are terms as spelled; and those one edit away from a term, with each such term."""
-        size = words.end - words.start
-        which = np.flatnonzero(size >= SHORTEST)
-        letters = Letters(words, which, self.most + 1)
-        complete = size[which] <= self.most  # others are longer than any term with one more letter
-        exact = np.zeros(len(which), bool)
-        exact[letters.word[self.open.find(letters.through)[0]]] = True
-        exact[self.closed.find(letters.whole)[0]] = True
-        shorter, changed, longer = self.shorter.find(letters.whole), self.changed.find(letters.changed), self.loose.find(letters.without)
-        near = np.concatenate([shorter[0], letters.word[changed[0]], letters.word[longer[0]]])
-        terms = np.concatenate([shorter[1], changed[1], longer[1]])
-        kept = complete[near] & ~exact[near]
-        return which[exact], which[near[kept]], terms[kept]
+        which = np.flatnonzero(words.end - words.start >= SHORTEST)
+        _, first, own = np.unique(hash_spans(words.data, words.start[which], words.end[which]), return_index=True, return_inverse=True)
+        trie = Trie(self._numbered(_letters(words, which[first], self.most)))
+        exact, near = np.zeros(len(first), bool), [np.zeros((2, 0), np.int64)]
+        for t, w, edits in walk(self.trie, trie):
+            ends = self.trie.ends[t] > 0
+            t, w, edits = t[ends], w[ends], edits[ends]
+            term, i = _ranges(self.trie.low[t], self.trie.ends[t])
+            begins = self.open[term] & (edits[i] == 0)
+            exact[_ranges(trie.low[w[i]][begins], (trie.high - trie.low)[w[i]][begins])[0]] = True
+            whole = ~self.open[term] & (edits[i] == 0)
+            exact[_ranges(trie.low[w[i]][whole], trie.ends[w[i]][whole])[0]] = True
+            close = self.loose[term] & (edits[i] == 1)
+            word, j = _ranges(trie.low[w[i]][close], trie.ends[w[i]][close])
+            near.append(np.stack([word, term[close][j]]))
+        word, term = np.unique(np.concatenate(near, axis=1), axis=1)
+        word, term = word[~exact[word]], term[~exact[word]]
+        place = np.empty(len(first), np.int64)
+        place[trie.order] = np.arange(len(first))
+        place = place[own]  # of each word in the tree
+        several = np.bincount(word, minlength=len(first))
+        found = np.flatnonzero(several[place])
+        pair, i = _ranges((np.cumsum(several) - several)[place[found]], several[place[found]])
+        return which[exact[place]], which[found[i]], self.trie.order[term[pair]]
 
 
 _MARK = re.compile('["“”„«»]')
@@ -244,11 +293,19 @@ class Model:
         return 1 / (1 + np.exp(-self.weights[0] - features(column, self.lexicon) @ self.weights[1:]))
 
 
-def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", rows: int = SAMPLE_ROWS, seed: int = 7) -> Model:
-    """Fit on about ``rows`` of the documents that ``labels`` (key, toxic) covers."""
-    labels = labels.select(key, "toxic").where(F.col("toxic").isNotNull() & F.col(key).isNotNull())
-    sample = labels.where(F.rand(seed) < rows / max(1, labels.count()))
-    found = docs.select(key, text).join(F.broadcast(sample), key).select(F.coalesce(text, F.lit("")).alias("text"), F.col("toxic").cast("double")).toArrow()
+def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", rows: int = SAMPLE_ROWS, most_bytes: int = SAMPLE_BYTES, seed: int = 7) -> Model:
+    """Fit on about ``rows`` of the documents that ``labels`` (key, toxic) covers, with ``most_bytes`` of text at most.
+
+    Documents that would take more than a hundredth of these bytes are not
+    learned from, so a few very long ones can't crowd out the rest.
+    """
+    labels = labels.select(key, F.col("toxic").cast("double")).where(F.col("toxic").isNotNull() & F.col(key).isNotNull())
+    sample = F.broadcast(labels.where(F.rand(seed) < rows / max(1, labels.count())))
+    texts = docs.select(key, F.coalesce(text, F.lit("")).alias("text")).where(F.octet_length("text") <= most_bytes // 100)
+    sizes = texts.select(key, F.octet_length("text").alias("size")).join(sample, key)
+    seen = F.sum("size").over(Window.orderBy(F.xxhash64(key)))  # over the sample only
+    chosen = sizes.select(key, "toxic", seen.alias("seen")).where(F.col("seen") <= most_bytes).select(key, "toxic").distinct()
+    found = texts.join(F.broadcast(chosen), key).select("text", "toxic").toArrow()
     return Model(pa.chunked_array(found.column("text").chunks, pa.string()).combine_chunks(), found.column("toxic").to_numpy())
 
 
