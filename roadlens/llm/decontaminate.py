@@ -4,9 +4,10 @@ Every benchmark item is cut into windows of ``window`` words. Of the k-grams
 inside a window only the one with the smallest hash is kept as a fingerprint,
 so two texts that share a window always share a fingerprint. Document
 fingerprints that meet a benchmark fingerprint are extended to the windows
-around them, which are then compared in full. A benchmark is worked on in
-blocks of bounded size; only one block at a time travels to the tasks, however
-large the benchmark is.
+around them, which are then compared in full. The fingerprints of the whole
+benchmark travel to every task, in blocks of bounded size; so the benchmark has
+to fit into a task's memory a few times over, while the documents may be as many
+as they like.
 
 Defined cases: a null or wordless document has no hits; a wordless item is
 never found; an item shorter than a window is one window of its own length;

@@ -31,6 +31,8 @@ from roadlens.llm.tokens import _LOWER, ALPHANUMERIC, Words, hash_spans, slices,
 
 #: Labelled texts to learn from, the bytes they may have in all, and how many toxic ones of them a term must stand in.
 SAMPLE_ROWS, SAMPLE_BYTES, LEAST_TEXTS = 20_000, 128 << 20, 3
+#: Share of the words of one frequency that may be terms by mere luck.
+MOST_LUCKY = 0.2
 #: Letters of the shortest term, and of the shortest one that may be misspelled.
 SHORTEST, SHORTEST_MISSPELLED = 4, 5
 #: Words on either side of a term among which quotation marks count.
@@ -61,13 +63,16 @@ def _text_words(texts: pa.Array, toxic: np.ndarray) -> Iterator[tuple[set[str],
 def learn_terms(texts: pa.Array, toxic: np.ndarray, least: int = LEAST_TEXTS, purity: float = 0.95) -> list[tuple[str, bool]]:
     """Terms of toxic texts as (letters, open end); an open end stands for any continuation.
 
-    A term stands in at least ``least`` toxic texts. Clean texts are only
-    searched for what toxic texts have as often, which keeps counts small.
+    A term stands in at least ``least`` toxic texts. A rare word may stand in
+    toxic texts only by luck; words of a frequency at which this explains more
+    than a fifth of them are left out. Clean texts are only searched for what
+    toxic texts have, which keeps counts small.
     """
     bad: Counter = Counter()
-    count = [0, 0]
+    count, used = [0, 0], [0, 0]
     for words, label in _text_words(texts.filter(pa.array(toxic > 0)), toxic[toxic > 0]):
         count[label] += 1
+        used[label] += len(words)
         bad.update(w for w in words if len(w) >= SHORTEST)
     begins: Counter = Counter()
     kinds: Counter = Counter()
@@ -84,21 +89,27 @@ def learn_terms(texts: pa.Array, toxic: np.ndarray, least: int = LEAST_TEXTS, pu
     good_begins: Counter = Counter()
     for words, label in _text_words(texts.filter(pa.array(toxic == 0)), toxic[toxic == 0]):
         count[label] += 1
+        used[label] += len(words)
         for word in words:
+            if word in bad:
+                good[word] += 1
             for size in range(SHORTEST, len(word) + 1):
                 if word[:size] not in begins:
                     break
                 good_begins[word[:size]] += 1
-            else:
-                good[word] += 1
     share = max(1.0, count[True] / max(1, count[False]))
     pure = lambda n, clean: n >= least and n >= purity * (n + clean * share)
+    lucky, chance = set(), used[True] / max(1, sum(used))
+    times, toxic_only = Counter(n + good[w] for w, n in bad.items()), Counter(n for w, n in bad.items() if not good[w])
+    for n, own in toxic_only.items():  # of words in n texts, some of them toxic, so many would be in toxic ones only
+        if times[n] * chance**n / (1 - (1 - chance) ** n) > MOST_LUCKY * own:
+            lucky.add(n)
     found: dict[tuple[str, bool], int] = {}
     for word, n in bad.items():
         stem = next((b for k in range(SHORTEST, len(word)) if kinds[b := word[:k]] >= 8 and pure(begins[b], good_begins[b])), None)
         if stem:
             found[stem, True] = begins[stem]
-        elif pure(n, good[word]):
+        elif pure(n, good[word]) and n not in lucky:
             found[word, False] = n
     return sorted(found, key=lambda t: (-found[t], t))
 
