@@ -20,6 +20,7 @@ from roadlens.plans import labels as lab
 from roadlens.plans import labels_sql as lab_sql
 from roadlens.plans import quality as qa
 from roadlens.plans import quality_sql as qa_sql
+from roadlens.plans import review, review_sql
 from roadlens.plans import streams as st
 from roadlens.plans import streams_sql as st_sql
 from roadlens.plans import telemetry as tel
@@ -55,6 +56,7 @@ CASES = [
     (qa.telemetry_ingest, qa_sql.TELEMETRY_INGEST_SQL),
     (qa.late_readings, qa_sql.LATE_READINGS_SQL),
     (qa.telemetry_quality_report, qa_sql.TELEMETRY_QUALITY_REPORT_SQL),
+    (review.harsh_moments_job, review_sql.HARSH_MOMENTS_SQL),
     (inc.speed_profile_upsert, inc_sql.SPEED_PROFILE_UPSERT_SQL),
     (inc.label_table_merge, inc_sql.LABEL_TABLE_MERGE_SQL),
     (st.stream_dedupe, st_sql.STREAM_DEDUPE_SQL),
