@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.operators.trees import Trees, grow
+from roadlens.operators.trees import WALK_ROWS, Trees, grow
 from roadlens.schema import MODEL_FEATURES, TRIP
 
 # Labelled trips that one fit learns from; of more, a random sample is taken.
@@ -82,6 +82,7 @@ def fit_many(spark: SparkSession, rows: pa.Table, grid: Sequence[TreeParams], fo
     """Fit each of ``grid`` without each of ``folds``, one fit per task: grid_index, fold, model."""
     x, y = _values(rows.column("raw_features")), rows.column("label").to_numpy()
     fold = rows.column("fold").to_numpy() if "fold" in rows.column_names else np.full(len(y), -1)
+    weight = rows.column("weight").to_numpy() if "weight" in rows.column_names else np.ones(len(y))
     tasks = [(i, f) for f in folds for i in range(len(grid))]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,18 +90,37 @@ def fit_many(spark: SparkSession, rows: pa.Table, grid: Sequence[TreeParams], fo
             for task in batch.column("id").to_pylist():
                 i, f = tasks[task]
                 kept = fold != f if f is not None else slice(None)
-                model = grow(x[kept], y[kept], **asdict(grid[i])).pack()
+                model = grow(x[kept], y[kept], **asdict(grid[i]), counts=weight[kept]).pack()
                 yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([f], pa.int32()), pa.array([model], pa.binary())], ["grid_index", "fold", "model"])
 
     return spark.range(0, len(tasks), 1, len(tasks)).mapInArrow(run, "grid_index int, fold int, model binary")
 
 
 def fit(design: DataFrame, params: TreeParams) -> Trees:
-    """Train on a design matrix (``raw_features``, ``label``)."""
-    fitted = fit_many(design.sparkSession, training_rows(design), [params], [None])
+    """Train on a design matrix (``raw_features``, ``label``); a trip counts by its ``weight`` if there is that column."""
+    extra = ["weight"] if "weight" in design.columns else []
+    fitted = fit_many(design.sparkSession, training_rows(design, *extra), [params], [None])
     return Trees.unpack(bytes(fitted.first()["model"]))
 
 
+def fit_groups(design: DataFrame, group: str, params: TreeParams, seed: int = 1021) -> DataFrame:
+    """One model for each value of the integer column ``group``, each fitted by a task of its own: grid_index, fold, model.
+
+    A group without both labels gets no model. Of a group with more than
+    ``MAX_FIT_ROWS`` trips a random sample is taken.
+    """
+    sizes = design.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).where("_n > 0")
+    rows = design.join(sizes, group).where(F.rand(seed) * F.col("_n") < MAX_FIT_ROWS).select(group, TRIP, "raw_features", "label")
+
+    def run(trips: pa.Table) -> pa.Table:
+        trips = trips.sort_by(TRIP)
+        y, fold = trips.column("label").to_numpy(), trips.column(group)[:1]
+        models = [grow(_values(trips.column("raw_features")), y, **asdict(params)).pack()] if len(set(y)) == 2 else []
+        return pa.table({"grid_index": pa.array([0] * len(models), pa.int32()), "fold": fold[: len(models)], "model": pa.array(models, pa.binary())})
+
+    return rows.groupBy(group).applyInArrow(run, "grid_index int, fold int, model binary")
+
+
 def score(model: Trees, design: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Trip id, integer label, the ``extra`` columns and the predicted probability of label 1."""
 
@@ -115,6 +135,66 @@ def score(model: Trees, design: DataFrame, extra: Sequence[str] = ()) -> DataFra
     return rows.mapInArrow(run, schema)
 
 
+def node_means(model: Trees, design: DataFrame) -> np.ndarray:
+    """For each node of each tree, the mean output over the trips of ``design`` that reach it.
+
+    The trips are counted by leaf where they lie; only the counts, as many as
+    the model has leaves, are brought together. A node that no trip reaches
+    takes the plain mean of what lies below it.
+    """
+    shape = model.feature.shape
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = np.zeros(shape[0] * shape[1], np.int64)
+        for batch in batches:
+            x = _values(batch.column("raw_features"))
+            for begin in range(0, len(x), WALK_ROWS):
+                *_, leaf = model.walk(x[begin : begin + WALK_ROWS])
+                reached += np.bincount((leaf + np.arange(shape[0]) * shape[1]).ravel(), minlength=len(reached))
+        at = np.flatnonzero(reached)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(reached[at], pa.int64())], ["leaf", "trips"])
+
+    counted = design.select("raw_features").mapInArrow(run, "leaf bigint, trips bigint").groupBy("leaf").agg(F.sum("trips").alias("trips")).toArrow()
+    trips = np.zeros(shape[0] * shape[1])
+    trips[counted.column("leaf").to_numpy()] = counted.column("trips").to_numpy()
+    trips, mean = trips.reshape(shape), model.value.copy()
+    for k in range(shape[1] // 2 - 1, -1, -1):
+        inner, left, right = model.feature[:, k] >= 0, 2 * k + 1, 2 * k + 2
+        both = trips[:, left] + trips[:, right]
+        share = np.where(both > 0, trips[:, left] / np.maximum(both, 1), 0.5)
+        mean[:, k] = np.where(inner, share * mean[:, left] + (1 - share) * mean[:, right], mean[:, k])
+        trips[:, k] = np.where(inner, both, trips[:, k])
+    return mean
+
+
+def credits(model: Trees, means: np.ndarray, design: DataFrame) -> DataFrame:
+    """Trip id, score and, for each feature, how much it moved the score's log-odds away from the mean trip's.
+
+    On a trip's way through a tree, every change of the node mean is credited
+    to the feature that was tested there.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = np.arange(len(model.feature))
+        for whole in batches:
+            for begin in range(0, len(whole), WALK_ROWS):
+                batch = whole.slice(begin, WALK_ROWS)
+                x = _values(batch.column("raw_features"))
+                credit, before = np.zeros(x.shape), None
+                for node in model.walk(x):
+                    if before is not None:
+                        row, t = np.nonzero(node != before)
+                        tested = model.feature[t, before[row, t]]
+                        moved = means[t, node[row, t]] - means[t, before[row, t]]
+                        credit += np.bincount(row * x.shape[1] + tested, moved, minlength=x.size).reshape(x.shape)
+                    before = node
+                chance = 1 / (1 + np.exp(-model.value[tree, before].sum(axis=1)))
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(credit.ravel()), x.shape[1]).cast(pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([batch.column(TRIP), pa.array(chance), lists], [TRIP, "score", "credits"])
+
+    return design.select(TRIP, "raw_features").mapInArrow(run, f"{TRIP} string, score double, credits array<double>")
+
+
 def score_folds(models: DataFrame, design: DataFrame, points: int) -> DataFrame:
     """Score every trip with the models that were fitted without its fold, one for each of ``points``: grid_index, fold, label, score."""
     parts = F.lit(max(1, -(-design.count() // SCORE_ROWS)))

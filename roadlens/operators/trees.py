@@ -9,12 +9,15 @@ model lie in four arrays in which the children of node k are 2k + 1 and 2k + 2.
 from __future__ import annotations
 
 import io
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 #: Value ranges that a feature is cut into, and the weight that shrinks leaves.
 BINS, SHRINK = 64, 1.0
+#: Rows that are sent down all trees at once.
+WALK_ROWS = 1000
 
 
 @dataclass
@@ -26,20 +29,25 @@ class Trees:
     missing_left: np.ndarray
     value: np.ndarray
 
+    def walk(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Node of each row in each tree, from the roots down until every row stands at a leaf; NaN is a missing value."""
+        tree, node = np.arange(len(self.feature)), np.zeros((len(rows), len(self.feature)), np.int64)
+        yield node
+        while True:
+            feature = self.feature[tree, node]
+            if (feature < 0).all():
+                return
+            seen = np.take_along_axis(rows, np.maximum(feature, 0), axis=1)
+            left = np.where(np.isnan(seen), self.missing_left[tree, node], seen < self.threshold[tree, node])
+            node = np.where(feature < 0, node, 2 * node + np.where(left, 1, 2))
+            yield node
+
     def probability(self, x: np.ndarray) -> np.ndarray:
-        """Chance of label 1 for each row; NaN is a missing value."""
+        """Chance of label 1 for each row."""
         out, tree = np.zeros(len(x)), np.arange(len(self.feature))
-        for begin in range(0, len(x), 1000):
-            rows = x[begin : begin + 1000]
-            node = np.zeros((len(rows), len(tree)), np.int64)
-            while True:
-                feature = self.feature[tree, node]
-                if (feature < 0).all():
-                    break
-                seen = np.take_along_axis(rows, np.maximum(feature, 0), axis=1)
-                left = np.where(np.isnan(seen), self.missing_left[tree, node], seen < self.threshold[tree, node])
-                node = np.where(feature < 0, node, 2 * node + np.where(left, 1, 2))
-            out[begin : begin + 1000] = 1 / (1 + np.exp(-self.value[tree, node].sum(axis=1)))
+        for begin in range(0, len(x), WALK_ROWS):
+            *_, leaf = self.walk(x[begin : begin + WALK_ROWS])
+            out[begin : begin + WALK_ROWS] = 1 / (1 + np.exp(-self.value[tree, leaf].sum(axis=1)))
         return out
 
     def pack(self) -> bytes:
@@ -67,9 +75,9 @@ def _binned(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def grow(
     x: np.ndarray, y: np.ndarray, max_depth: int, subsample: float, colsample_bytree: float, colsample_bylevel: float,
-    learning_rate: float, rounds: int, min_child_weight: float, seed: int,
+    learning_rate: float, rounds: int, min_child_weight: float, seed: int, counts: np.ndarray | float = 1.0,
 ) -> Trees:
-    """Fit trees to rows ``x`` with labels 0 and 1; the same seed gives the same trees."""
+    """Fit trees to rows ``x`` with labels 0 and 1, each counted ``counts`` times; the same seed gives the same trees."""
     rng, (code, edges) = np.random.default_rng(seed), _binned(x)
     width, nodes = x.shape[1], 2 ** (max_depth + 1) - 1
     trees = Trees(np.full((rounds, nodes), -1, np.int16), np.zeros((rounds, nodes)), np.zeros((rounds, nodes), bool), np.zeros((rounds, nodes)))
@@ -78,7 +86,7 @@ def grow(
     for t in range(rounds):
         chance = 1 / (1 + np.exp(-margin))
         drawn = rng.random(len(y)) < subsample if subsample < 1 else np.ones(len(y), bool)
-        slope, weight = np.where(drawn, chance - y, 0), np.where(drawn, chance * (1 - chance), 0)
+        slope, weight = np.where(drawn, counts * (chance - y), 0), np.where(drawn, counts * chance * (1 - chance), 0)
         for_tree = rng.choice(width, share(colsample_bytree, width), replace=False)
         node, open_ = np.zeros(len(y), np.int64), np.arange(len(y))
         for _ in range(max_depth):

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.operators.hot import group_percentiles
-from roadlens.operators.model import TreeParams, feature_matrix, fit_many, score, training_rows
+from roadlens.operators.model import TreeParams, credits, feature_matrix, fit_many, node_means, score, training_rows
 from roadlens.operators.splits import stratified_folds
 from roadlens.operators.trees import Trees
 from roadlens.plans.features import per_second_steps
-from roadlens.plans.modelling import FOLDS, SEED, labelled_features
-from roadlens.plans.telemetry import readings
-from roadlens.schema import ORDER, TRIP
+from roadlens.plans.modelling import FOLDS, SEED, labelled_features, saved_model
+from roadlens.plans.telemetry import feature_table, readings
+from roadlens.schema import MODEL_FEATURES, ORDER, TRIP
 from roadlens.session import work_dir
 
 HARSH_P = 0.99  # a second is harsh if its force is above this share of all seconds of all trips
@@ -74,3 +74,26 @@ def label_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     audited = audit_labels(labelled_features(spark, data_dir)).checkpoint()
     audited.where("doubtful").write.mode("overwrite").parquet(work_dir(spark, "label_audit", source=data_dir))
     return audited
+
+
+def score_reasons(model: Trees, trained_on: DataFrame, trips: DataFrame) -> DataFrame:
+    """What every feature did to every trip's danger score, the strongest first.
+
+    ``trained_on`` and ``trips`` are design matrices. ``base`` is where the
+    mean training trip stands; it and a trip's contributions, all in log-odds
+    of danger, add up to the trip's score. A feature that no tree tests on the
+    trip's way contributes nothing.
+    """
+    means = node_means(model, trained_on)
+    found = credits(model, means, trips)
+    each = [F.struct(F.lit(f).alias("feature"), F.col("credits")[i].alias("contribution")) for i, f in enumerate(MODEL_FEATURES)]
+    strongest = F.array_sort(F.transform(F.array(*each), lambda r: F.struct((-F.abs(r["contribution"])).alias("_size"), r["feature"].alias("feature"), r["contribution"].alias("contribution"))))
+    ranked = found.select(TRIP, "score", F.posexplode(strongest).alias("at", "r"))
+    return ranked.select(TRIP, "r.feature", "score", F.lit(float(means[:, 0].sum())).alias("base"), "r.contribution", (F.col("at") + 1).cast("int").alias("rank"))
+
+
+def score_reasons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features behind the saved model's score of every hold-out trip."""
+    model = saved_model(spark, data_dir)
+    trips = feature_table(spark, data_dir, "test").where(F.col(TRIP).isNotNull()).withColumn("label", F.lit(None))
+    return score_reasons(model, feature_matrix(labelled_features(spark, data_dir)), feature_matrix(trips))
