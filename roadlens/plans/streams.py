@@ -10,6 +10,7 @@ from roadlens.plans.telemetry import readings
 from roadlens.session import is_folder, table_path, table_version, work_dir
 from roadlens.streaming.alerts import run_danger_alerts, train_window_model
 from roadlens.streaming.dedupe import run_stream_dedupe
+from roadlens.streaming.labelled import follow_tables
 from roadlens.streaming.labels import run_label_conflicts, run_label_merge
 from roadlens.streaming.scoring import run_stream_score
 from roadlens.streaming.sessions import run_trip_profiles
@@ -56,6 +57,14 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stream_score(spark, data_dir, _progress(spark, data_dir, "stream_score", "readings"), model_path(spark, data_dir), table="readings")
 
 
+def stream_labelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling dataset as it grows: training trips join it when their label arrives."""
+    progress = _progress(spark, data_dir, "stream_labelled_trips", "readings")
+    if not is_folder(spark, table_path(data_dir, "label_arrivals")):
+        progress += "/" + table_version(spark, data_dir, "label_arrivals")
+    return follow_tables(spark, data_dir, progress, "readings", "label_arrivals")
+
+
 def stream_danger_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of hold-out trips for every five minutes under way, by a model of such windows of labelled trips."""
     model = train_window_model(spark, readings(spark, data_dir, keep_times=True), resolved_labels(spark, data_dir), artifact(spark, data_dir, "window_model"))
