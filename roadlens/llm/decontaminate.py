@@ -2,12 +2,13 @@
 
 Every benchmark item is cut into windows of ``window`` words. Of the k-grams
 inside a window only the one with the smallest hash is kept as a fingerprint,
-so two texts that share a window always share a fingerprint. Document
-fingerprints that meet a benchmark fingerprint are extended to the windows
-around them, which are then compared in full. The fingerprints of the whole
-benchmark travel to every task, in blocks of bounded size; so the benchmark has
-to fit into a task's memory a few times over, while the documents may be as many
-as they like.
+so two texts that share a window always share a fingerprint. Spark joins the
+fingerprints of documents and benchmark, and compares the windows around those
+that meet; the windows found are then merged to passages.
+
+Both sides may be as large as they like. Only a bit map of fixed size, which
+tells most fingerprints that no item has, goes to every task that reads
+documents. It keeps the join small; the join alone decides.
 
 Defined cases: a null or wordless document has no hits; a wordless item is
 never found; an item shorter than a window is one window of its own length;
@@ -18,6 +19,7 @@ of the same name.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,129 +27,125 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.tokens import ALPHANUMERIC, Words, cover, list_column, run_hashes, run_starts, slices, split_words, with_columns
+from roadlens.llm.tokens import ALPHANUMERIC, run_hashes, run_starts, slices, split_words, with_columns
+from roadlens.session import shared_dir
 
 #: Words in a window, and in a fingerprint.
 WINDOW, GRAM = 10, 5
-#: Bytes of benchmark text in one block; its fingerprints take a few times as much memory.
-BLOCK_BYTES = 8 << 20
-
-_RESULT = {"n_words": "bigint", "hit_starts": "array<int>", "hit_ends": "array<int>", "hit_items": "array<string>"}
-
-
-def _minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Smallest of each ``width`` consecutive values."""
-    out = hashes[: len(hashes) - width + 1].copy()
-    for k in range(1, width):
-        np.minimum(out, hashes[k : k + len(out)], out=out)
-    return out
-
-
-class Fingerprints:
-    """Windows of one block of benchmark items, found through their winnowed k-grams."""
-
-    def __init__(self, item_ids: list[str], texts: list[str | None], window: int = WINDOW, gram: int = GRAM):
-        self.window, self.gram, self.item_ids = window, min(gram, window), np.array(item_ids, dtype=object)
-        words = split_words(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True)
-        hashes, sizes = words.hashes(), np.diff(words.bounds)
-        self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for length in sorted({min(int(n), window) for n in sizes if n}):
-            at = np.flatnonzero(run_starts(words, length))
-            if length < window:
-                at = at[sizes[words.row[at]] == length]
-            seen, items = run_hashes(hashes, length)[at], words.row[at]
-            order = np.argsort(seen, kind="stable")
-            self.windows[length] = seen[order], items[order]
-        self.kept = np.zeros(0, np.uint64)
-        if window in self.windows:
-            self.kept = np.unique(self._winnowed(hashes)[run_starts(words, window)])
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.kept >> np.uint64(44)] = True
-
-    def _winnowed(self, hashes: np.ndarray) -> np.ndarray:
-        """The fingerprint of the window that starts at each word."""
-        return _minima(run_hashes(hashes, self.gram), self.window - self.gram + 1)
-
-    def _candidates(self, words: Words, hashes: np.ndarray, length: int) -> np.ndarray:
-        """Starts of the windows to compare: those around a shared fingerprint, or all of a short item's length."""
-        if len(hashes) < length:
-            return np.zeros(0, np.int64)
-        if length < self.window:
-            return np.flatnonzero(run_starts(words, length))
-        fingerprints = self._winnowed(hashes)
-        at = np.flatnonzero(self.maybe[fingerprints >> np.uint64(44)] & run_starts(words, length))
-        return at[np.isin(fingerprints[at], self.kept)]
-
-    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and lengths of the found windows, and the (text, item) pairs they show."""
-        hashes, starts, lengths, pairs = words.hashes(), [], [], [np.zeros((2, 0), np.int64)]
-        for length, (known, items) in self.windows.items():
-            at = self._candidates(words, hashes, length)
-            if not len(at):
-                continue
-            seen = run_hashes(hashes, length)[at]
-            low, high = np.searchsorted(known, seen), np.searchsorted(known, seen, side="right")
-            hit = high > low
-            at, low, count = at[hit], low[hit], (high - low)[hit]
-            starts.append(at)
-            lengths.append(np.full(len(at), length))
-            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            pairs.append(np.unique(np.stack([np.repeat(words.row[at], count), items[np.repeat(low, count) + nth]]), axis=1))
-        texts, found = np.concatenate(pairs, axis=1)
-        none = np.zeros(0, np.int64)
-        return np.concatenate([none, *starts]), np.concatenate([none, *lengths]), texts, found
-
-
-def _mark(batch: pa.RecordBatch, block: Fingerprints, text: str) -> pa.RecordBatch:
-    """Add the hits of one benchmark block to those that the rows already carry."""
-    words = split_words(batch.column(text), ALPHANUMERIC, lower=True)
-    starts, lengths, texts, items = block.find(words)
-    before, after = batch.column("hit_starts"), batch.column("hit_ends")
-    shift = np.repeat(words.bounds[:-1], before.value_lengths().to_numpy(zero_copy_only=False))
-    old = before.flatten().to_numpy(zero_copy_only=False) + shift
-    starts, lengths = np.concatenate([starts, old]), np.concatenate([lengths, after.flatten().to_numpy(zero_copy_only=False) + shift - old])
-    hit = cover(starts.astype(np.int64), lengths.astype(np.int64), len(words.row))
-    edge = np.ones(len(hit), bool)
-    edge[1:] = words.row[1:] != words.row[:-1]
-    first = np.flatnonzero(hit & (edge | ~np.roll(hit, 1)))
-    last = np.flatnonzero(hit & (np.roll(edge, -1) | ~np.roll(hit, -1))) + 1
-    row = words.row[first]
-    spans = np.bincount(row, minlength=len(batch))
-    names = [list(dict.fromkeys(x)) for x in batch.column("hit_items").to_pylist()] if len(texts) else None
-    for t, i in zip(texts, items, strict=True):
-        if block.item_ids[i] not in names[t]:
-            names[t].append(block.item_ids[i])
-    return with_columns(
-        batch,
-        n_words=pa.array(np.diff(words.bounds), pa.int64()),
-        hit_starts=list_column(pa.array(first - words.bounds[row], pa.int32()), spans),
-        hit_ends=list_column(pa.array(last - words.bounds[row], pa.int32()), spans),
-        hit_items=batch.column("hit_items") if names is None else pa.array(names, pa.list_(pa.string())),
-    )
-
-
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[Fingerprints]:
-    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = max(1, -(-size // block_bytes))
-    for k in range(count):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k).collect()
-        yield Fingerprints([r.item_id for r in rows], [r.text for r in rows])
-
-
-def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+#: Leading bits of a fingerprint that the bit map tells apart; it has two to this power bits.
+MAP_BITS = 22
+
+_KEY = "length int, fingerprint bigint, window bigint"
+
+
+def _keys(hashes: np.ndarray, length: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprint and hash of the run of ``length`` words that starts at each word; a short run is its own fingerprint."""
+    whole = run_hashes(hashes, length)
+    if length < window:
+        return whole, whole
+    grams = run_hashes(hashes, min(GRAM, window))
+    least = grams[: len(whole)].copy()
+    for k in range(1, len(grams) - len(whole) + 1):
+        np.minimum(least, grams[k : k + len(whole)], out=least)
+    return least, whole
+
+
+def _rows(length: int, at: np.ndarray, keys: tuple[np.ndarray, np.ndarray], **columns: pa.Array) -> pa.RecordBatch:
+    fingerprint, whole = (pa.array(k[at].view(np.int64)) for k in keys)
+    return pa.RecordBatch.from_pydict({"length": pa.array(np.full(len(at), length), pa.int32()), "fingerprint": fingerprint, "window": whole, **columns})
+
+
+def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The windows of all benchmark items, with their fingerprints."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = split_words(batch.column("text"), ALPHANUMERIC, lower=True)
+            hashes, sizes = words.hashes(), np.diff(words.bounds)
+            for length in np.unique(np.minimum(sizes[sizes > 0], window)).tolist():
+                at = np.flatnonzero(run_starts(words, length))
+                if length < window:
+                    at = at[sizes[words.row[at]] == length]
+                yield _rows(length, at, _keys(hashes, length, window), item_id=batch.column("item_id").take(pa.array(words.row[at])))
+
+    named = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
+    return named.mapInArrow(cut, f"{_KEY}, item_id string").distinct()
+
+
+def _bit_map(windows: DataFrame) -> bytes:
+    """A map with the bit of every fingerprint's leading ``MAP_BITS`` bits set."""
+    bit = F.shiftrightunsigned("fingerprint", 64 - MAP_BITS).alias("bit")
+    words = windows.select(bit).groupBy(F.expr("bit DIV 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS INT)))").alias("bits")).toArrow()
+    out = np.zeros(2**MAP_BITS // 64, np.int64)
+    out[words.column("at").to_numpy()] = words.column("bits").to_numpy()
+    return out.tobytes()
+
+
+def _candidates(docs: DataFrame, text: str, windows: DataFrame, window: int) -> DataFrame:
+    """The runs of words of ``docs`` whose fingerprint an item may have, by the digest of their text."""
+    lengths, packed = sorted(r[0] for r in windows.select("length").distinct().collect()), _bit_map(windows)
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little").astype(bool)
+        for batch in slices(batches):
+            words = split_words(batch.column("text"), ALPHANUMERIC, lower=True)
+            hashes = words.hashes()
+            for length in lengths:
+                if len(hashes) < length:
+                    continue
+                keys = _keys(hashes, length, window)
+                at = np.flatnonzero(known[keys[0] >> np.uint64(64 - MAP_BITS)] & run_starts(words, length))
+                row = words.row[at]
+                yield _rows(length, at, keys, digest=batch.column("digest").take(pa.array(row)), start=pa.array(at - words.bounds[row], pa.int32()))
+
+    return docs.select(F.md5(text).alias("digest"), F.col(text).alias("text")).mapInArrow(find, f"{_KEY}, digest string, start int")
+
+
+def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the found windows of each text, which may overlap, to separate passages."""
+    for batch in batches:
+        starts, ends = [], []
+        for spans in batch.column("spans"):
+            start, length = (spans.values.field(name).to_numpy() for name in ("start", "length"))
+            order = np.argsort(start, kind="stable")
+            start, end = start[order], np.maximum.accumulate((start + length)[order])
+            apart = start[1:] > end[:-1]
+            starts.append(start[np.r_[True, apart]])
+            ends.append(end[np.r_[apart, True]])
+        lists = [pa.array(x, pa.list_(pa.int32())) for x in (starts, ends)]
+        yield pa.RecordBatch.from_arrays([batch.column("digest"), *lists, batch.column("items")], ["digest", "starts", "ends", "items"])
+
+
+def _count_words(docs: DataFrame, text: str) -> DataFrame:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            words = split_words(batch.column(text), ALPHANUMERIC)
+            yield with_columns(batch, n_words=pa.array(np.diff(words.bounds), pa.int64()))
+
+    out = docs.withColumn("n_words", F.lit(0).cast("bigint"))
+    return out.mapInArrow(count, out.schema)
+
+
+def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
     """Mark the words of ``docs`` that stand in a window of a benchmark item.
 
     Returns every row of ``docs`` with ``n_words``, the half-open word ranges
     ``hit_starts`` to ``hit_ends``, and ``hit_items``, the ids of the items
     found in it. Words are runs of letters and digits, compared without case.
-    """
-    out = docs.withColumns({name: (F.array() if "array" in kind else F.lit(0)).cast(kind) for name, kind in _RESULT.items()})
-    for block in _blocks(items, block_bytes):
 
-        def mark(batches: Iterable[pa.RecordBatch], block: Fingerprints = block) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, text):
-                yield _mark(batch, block, text)
-
-        out = out.mapInArrow(mark, out.schema)
-    return out
+    What is found is written to the shared folder by the digest of the text, so
+    that Spark knows its size when it joins it with the documents: as long as
+    little is found, no document is shuffled.
+    """
+    spark, folder = docs.sparkSession, f"{shared_dir(docs.sparkSession)}/passages-{uuid.uuid4().hex}"
+    item_windows(items, window).write.parquet(f"{folder}/windows")
+    windows = spark.read.parquet(f"{folder}/windows")
+    met = _candidates(docs, text, windows, window).join(windows, ["length", "fingerprint", "window"])
+    found = met.groupBy("digest").agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("item_id").alias("items"))
+    found.mapInArrow(_merge, "digest string, starts array<int>, ends array<int>, items array<string>").write.parquet(f"{folder}/found")
+
+    counted = _count_words(docs, text)
+    joined = counted.select(F.struct("*").alias("doc"), F.md5(text).alias("digest")).join(spark.read.parquet(f"{folder}/found"), "digest", "left")
+    results = {"hit_starts": "starts", "hit_ends": "ends", "hit_items": "items"}
+    kept = [F.col("doc")[c].alias(c) for c in counted.columns if c not in results]
+    return joined.select(*kept, *[F.coalesce(F.col(c), F.array().cast("array<string>" if c == "items" else "array<int>")).alias(name) for name, c in results.items()])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import random
 
 import numpy as np
@@ -73,13 +74,45 @@ def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
 def test_benchmark_passages(spark, docs):
     passage = _sentence(1, 120).split()[50:60]
     items = spark.createDataFrame([(1, " ".join(passage).upper()), (1, None), (2, ""), (3, "one, two!"), (None, "one")], "item_id int, text string")
-    whole, blocks = (decontaminate.find_passages(docs, items, block_bytes=size) for size in (1 << 20, 10))
-    found = {r.doc_id: r for r in whole.collect()}
+    found = {r.doc_id: r for r in decontaminate.find_passages(docs, items).collect()}
     assert found[5].hit_starts == [50] and found[5].hit_ends == [60] and found[5].hit_items == ["1"]
     assert found[3].hit_items == found[4].hit_items == ["3"]
     assert not found[0].hit_items and found[0].n_words == 0 and found[0].grp == 7
-    plain = lambda df: sorted((str(r.doc_id), r.hit_starts, r.hit_ends, sorted(r.hit_items)) for r in df.collect())
-    assert plain(whole) == plain(blocks)
+
+
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_benchmark_passages_equal_a_plain_search(spark, broadcast):
+    """Made-up texts of few different words, so that windows overlap, repeat and stand in several items."""
+    rng, words = np.random.default_rng(5), ["a", "B", "c7", "é", "dd"]
+    draw = lambda n: " ".join(rng.choice(words[: int(rng.integers(2, 6))], n))
+    items = [(k, draw(int(rng.integers(0, 16)))) for k in range(25)] + [(3, draw(14)), (None, "a a"), (99, None)]
+    texts = [draw(int(rng.integers(0, 90))) for _ in range(60)]
+    texts += [f"x {items[5][1]}, {items[7][1]}!", None, "", " ?! ", *texts[:5], "q " * 3000 + items[9][1]]
+    split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    def plain(text):
+        own, hit, names = split(text), set(), set()
+        for name, item in items:
+            item = split(item)
+            size = min(10, len(item))
+            for k in range(len(item) - size + 1 if item and name is not None else 0):
+                for at in range(len(own) - size + 1):
+                    if own[at : at + size] == item[k : k + size]:
+                        hit.update(range(at, at + size))
+                        names.add(str(name))
+        return len(own), sorted(hit), sorted(names)
+
+    docs = spark.createDataFrame([(k, text, "kept", 1) for k, text in enumerate(texts)], "id int, text string, digest string, hit_items int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        got = decontaminate.find_passages(docs, spark.createDataFrame(items, "item_id int, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(got) == len(texts)
+    for r in got:
+        assert r.digest == "kept" and all(a > b for a, b in zip(r.hit_starts[1:], r.hit_ends))
+        assert (r.n_words, [k for a, b in zip(r.hit_starts, r.hit_ends) for k in range(a, b)], sorted(r.hit_items)) == plain(r.text)
 
 
 def test_packing_round_trip(docs):
