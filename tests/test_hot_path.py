@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadlens.operators.changes import lag_by_time, lag_by_time_distributed
-from roadlens.operators.hot import group_percentiles, lag_join, running, with_positions
+from roadlens.operators.hot import group_percentiles, lag_join, running, with_lags, with_positions
 from roadlens.plans.features import (
     per_second_steps, trip_features, trip_percentiles, windowed_trip_features,
 )
@@ -53,6 +53,16 @@ def test_lag_join_and_running_equal_windows(spark):
     assert_frames_equal(got.select(*cols).toPandas(), exp.select(*cols).toPandas())
 
 
+def test_lags_and_running_values_cross_blocks(spark):
+    df = with_positions(_rows(spark), ["bookingID"], ["second"], "seq", partitions=5)
+    got = running(with_lags(df, {5: ["x"], 1: ["x", "y"]}, block_rows=7), {"mx": ("max", F.col("x"))})
+    w = Window.partitionBy("bookingID").orderBy("second")
+    exp = df.withColumns({"_lag5_x": F.lag("x", 5).over(w), "_lag1_x": F.lag("x", 1).over(w), "_lag1_y": F.lag("y", 1).over(w),
+                          "mx": F.max("x").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))})
+    cols = ["bookingID", "seq", "_lag5_x", "_lag1_x", "_lag1_y", "mx"]
+    assert_frames_equal(got.select(*cols).toPandas(), exp.select(*cols).toPandas())
+
+
 def test_group_percentiles_equal_percentile(spark):
     df = with_positions(_rows(spark), ["bookingID"], ["second"], "seq", partitions=5)
     specs = {"x50": ("x", 0.5), "x03": ("x", 0.03), "x99": ("x", 0.99),

@@ -30,6 +30,11 @@ def labelled(spark):
     return labelled_features(spark, data_dir("sf0.01")).persist()
 
 
+def test_labelled_trips_do_not_go_back_to_the_readings(spark):
+    rows = labelled_features(spark, data_dir("sf0.01"))
+    assert rows.count() > 0 and not rows.inputFiles()
+
+
 def test_cross_validation_covers_every_trip_once_per_point(spark, labelled):
     grid = [FAST, replace(FAST, max_depth=2, subsample=0.5)]
     folds = cross_validate(spark, labelled, grid=grid, k=5).toPandas()
