@@ -18,6 +18,10 @@ from roadlens.operators.labels import normalized_feed
 from roadlens.schema import TRIP
 from roadlens.streaming.io import label_stream, latest_rows, start_update_log
 
+# Every batch visits all partitions of the state, so a batch for each file would
+# make tasks grow with the square of the feed. The result is the same either way.
+FILES_PER_BATCH = 1000
+
 
 def label_state(stream: DataFrame) -> DataFrame:
     feed = normalized_feed(stream)
@@ -28,7 +32,7 @@ def label_state(stream: DataFrame) -> DataFrame:
 
 
 def run_label_merge(spark: SparkSession, folder: str, out_dir: str,
-                    table: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                    table: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Merge the label files available in ``folder``; return the label table."""
     stream = label_stream(spark, folder, table, max_files=files_per_batch)
     query = start_update_log(label_state(stream), f"{out_dir}/updates",
@@ -74,7 +78,7 @@ def conflicts_of(state: DataFrame) -> DataFrame:
 
 
 def run_label_conflicts(spark: SparkSession, folder: str, out_dir: str,
-                        table: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                        table: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow the label files of ``folder``; return the trips in conflict so far."""
     stream = label_stream(spark, folder, table, max_files=files_per_batch)
     query = start_update_log(report_state(stream), f"{out_dir}/updates",

@@ -25,6 +25,8 @@ def test_conflicts_of_streamed_feed_files(spark, tmp_path):
         spark.createDataFrame(rows, LABEL_SCHEMA).coalesce(1).write.parquet(
             str(feed / f"{name}.parquet"))
     got = run_label_conflicts(spark, str(feed / "*.parquet"), str(tmp_path / "state"))
+    # All files at hand are taken in one batch.
+    assert len(list((tmp_path / "state" / "updates").glob("batch=*"))) == 1
     # Trip 1003 has one non-null report, so it is not in conflict.
     exp = pd.DataFrame(
         [("1001", 1, "f1", 2, 0, "f2", 2, 3),
