@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from roadlens.operators.metrics import roc_auc
 from roadlens.operators.model import TreeParams, feature_matrix, fit, load_model, save_model, score, split_counts
 from roadlens.operators.splits import stratified_split
+from roadlens.plans import modelling
 from roadlens.plans.modelling import (
     GRID_VALUES, auc_of, cross_validate, labelled_features, saved_model, summarize_selection,
 )
-from roadlens.schema import MODEL_FEATURES, TRIP
+from roadlens.plans.telemetry import feature_table
+from roadlens.schema import LABEL_SCHEMA, MODEL_FEATURES, READING_SCHEMA, TRIP
 
 from helpers import data_dir
 
@@ -117,3 +119,21 @@ def test_a_model_that_does_not_load_is_not_trained_again(spark, monkeypatch):
     monkeypatch.setattr("roadlens.plans.modelling.final_model_job", lambda *_: pytest.fail("trained again"))
     with pytest.raises(OSError, match="disk"):
         saved_model(spark, data_dir("sf0.01"))
+
+
+def test_trip_features_are_computed_once_until_the_readings_change(spark, tmp_path, monkeypatch):
+    def write(*seconds: int) -> None:
+        rows = spark.createDataFrame([(trip, *[float(s % 7)] * 8, float(s), 3.0) for trip in "ab" for s in seconds], READING_SCHEMA)
+        rows.write.mode("overwrite").parquet(f"{tmp_path}/readings.parquet")
+
+    computed = []
+    monkeypatch.setattr(modelling, "feature_table", lambda *a, **k: computed.append(a) or feature_table(*a, **k))
+    feed = [("a", 1, "f", 2), ("b", 0, "f", 3)]
+    spark.createDataFrame(feed, LABEL_SCHEMA).write.parquet(f"{tmp_path}/trip_labels.parquet")
+    write(*range(20))
+    for _ in range(2):
+        assert {(r[TRIP], r["label"], r["travel_sec"]) for r in labelled_features(spark, str(tmp_path)).collect()} == {("a", 1, 19.0), ("b", 0, 19.0)}
+    assert len(computed) == 1
+    write(*range(31))
+    assert {r["travel_sec"] for r in labelled_features(spark, str(tmp_path)).collect()} == {30.0}
+    assert len(computed) == 2
