@@ -12,7 +12,9 @@ from collections import Counter, defaultdict
 from statistics import fmean, stdev
 
 import pytest
+from pyspark.sql import functions as F
 
+from roadlens.operators.profile import quantile_columns
 from roadlens.plans.features import STEP_COLUMNS, per_second_steps, trip_features
 from roadlens.schema import FEATURE_COLUMNS, READING_COLUMNS, RUN_SIGNALS
 
@@ -153,3 +155,15 @@ def test_every_column_equals_plain_python(readings, compat, hot_rows):
     assert_rows_equal(got, {t: features(rows, compat) for t, rows in series.items()}, FEATURE_COLUMNS[1:])
     steps = {(r["bookingID"], r["seq"]): r for r in per_second_steps(frame, compat, hot_rows).collect()}
     assert_rows_equal(steps, {(t, r["seq"]): r for t, rows in series.items() for r in rows}, STEP_COLUMNS[1:])
+
+
+def test_percentiles_come_from_a_sorted_list_and_equal_the_exact_ones(spark):
+    values = {"many": [float(i * 37 % 101) / 3 for i in range(200)], "ties": [2.0, 2.0, None, 5.0, -1.5], "one": [4.25], "none": [None, None]}
+    rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v double")
+    probs = {"low": 0.03, "mid": 0.5, "high": 0.99}
+    got = rows.groupBy("k").agg(*quantile_columns("v", probs), *[F.percentile("v", p).alias(f"exact_{n}") for n, p in probs.items()])
+    for r in got.collect():
+        assert [r[n] for n in probs] == [r[f"exact_{n}"] for n in probs], r
+    # A map of all distinct values takes several times as long.
+    plan = rows.groupBy("k").agg(*quantile_columns("v", probs))._jdf.queryExecution().executedPlan().toString()
+    assert "percentile(" not in plan
