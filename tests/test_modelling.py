@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roadlens.operators import trees
 from roadlens.operators.metrics import roc_auc
 from roadlens.operators.model import TreeParams, feature_matrix, fit, load_model, save_model, score, split_counts
 from roadlens.operators.splits import stratified_split
@@ -137,3 +139,15 @@ def test_trip_features_are_computed_once_until_the_readings_change(spark, tmp_pa
     write(*range(31))
     assert {r["travel_sec"] for r in labelled_features(spark, str(tmp_path)).collect()} == {30.0}
     assert len(computed) == 2
+
+
+def test_many_rows_are_summed_for_two_columns_at_once(monkeypatch):
+    rng, rows, nodes, width = np.random.default_rng(3), 30_000, 3, trees.BINS + 1
+    code, at, value = rng.integers(0, width, (5, rows), np.uint8), rng.integers(0, nodes, rows), rng.normal(size=rows)
+    columns, plain, passes = np.array([0, 1, 4]), np.bincount, []
+    monkeypatch.setattr(trees.np, "bincount", lambda *a, **k: passes.append(1) or plain(*a, **k))
+    found, = trees._sums(code, columns, np.arange(rows), at, nodes, value)
+    assert len(passes) == 2
+    for k, column in enumerate(columns):
+        expected = plain(at * width + code[column], value, minlength=nodes * width).reshape(nodes, width)
+        assert np.allclose(found[:, k], expected, atol=1e-9)
