@@ -41,6 +41,20 @@ def test_positions_equal_row_number(spark):
     assert_frames_equal(got.select(*cols).toPandas(), exp.select(*cols).toPandas())
 
 
+def test_positions_of_few_groups_do_not_shuffle_the_rows_again(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for keys, small in ((["bookingID"], True), ([], False)):
+            got = with_positions(_rows(spark), keys, ["second", "x"], "seq", partitions=5, small=small)
+            plan = got._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" not in plan and "BroadcastExchange" in plan
+            exp = _rows(spark).withColumn("seq", F.row_number().over(Window.partitionBy(*keys).orderBy("second", "x")))
+            assert_frames_equal(got.select("second", "x", "seq").toPandas(), exp.select("second", "x", "seq").toPandas())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_lag_join_and_running_equal_windows(spark):
     df = with_positions(_rows(spark), ["bookingID"], ["second"], "seq", partitions=5)
     got = lag_join(df, ["x"], 3)
