@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions import clip
+from roadlens.operators.hot import BROADCAST_KEYS
 from roadlens.operators.labels import normalized_feed
 from roadlens.operators.quality import is_late
 from roadlens.plans.features import trip_features
@@ -56,6 +57,12 @@ def arrival_marks(rows: DataFrame, group: F.Column, columns: list[str]) -> dict[
     return {r["g"]: f"{r['n']}:{r['digest']}" for r in found}
 
 
+def rows_of(rows: DataFrame, trips: DataFrame) -> DataFrame:
+    """The rows of some trips, given once each; up to ``BROADCAST_KEYS`` trips are broadcast, so that no other rows are shuffled."""
+    few = trips.count() <= BROADCAST_KEYS
+    return rows.join(F.broadcast(trips) if few else trips, TRIP, "left_semi")
+
+
 def speed_profile_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-trip speed summary maintained from daily arrival batches.
 
@@ -92,7 +99,7 @@ def speed_profile_upsert(spark: SparkSession, data_dir: str, state_dir: str | No
         sums = spark.read.schema(part.schema).parquet(f"{state_dir}/sums")
         changed = sums.where(F.col("run").isin(run, old_run)).select(TRIP).distinct().checkpoint()
         partials = sums.where(F.col("run").isin([r for _, r in stored.values()]) & F.col(BUCKET).isin(table.touched(changed)))
-        merged = (partials.join(changed, TRIP, "left_semi")
+        merged = (rows_of(partials, changed)
                   .groupBy(TRIP, "second").agg(F.sum("rows").alias("rows"),
                                                F.sum("speed_sum").alias("speed_sum"),
                                                F.max("last_recv").alias("last_recv")))

@@ -86,3 +86,12 @@ def test_ingest_of_no_rows_and_of_rows_without_trip(spark, tmp_path):
         part.write.mode("overwrite").parquet(f"{tmp_path}/readings.parquet")
         assert quality.telemetry_ingest(spark, str(tmp_path), out_dir=f"{tmp_path}/out").count() == 0
         assert spark.read.schema("bookingID string, status string").parquet(f"{tmp_path}/out/train").count() == part.count()
+
+
+def test_few_changed_trips_are_picked_without_shuffling_all_rows(spark):
+    rows = spark.range(1000).select((F.col("id") % 50).cast("string").alias("bookingID"), "id").checkpoint()
+    trips = rows.where("bookingID < '2'").select("bookingID").distinct().checkpoint()
+    picked = incremental.rows_of(rows, trips)
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert sorted(r["id"] for r in picked.collect()) == [i for i in range(1000) if str(i % 50) < "2"]
